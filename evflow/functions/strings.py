@@ -48,9 +48,20 @@ def char_length(text: Column | str) -> Column:
 def java_string_hash(text: Column | str) -> Column:
     """Signed 32-bit ``h = 31*h + unit`` over the UTF-16 code units of text.
 
-    Evaluated in the JVM: the string is encoded as UTF-16BE, each 4-digit hex
-    group is one code unit, and the fold keeps ``h`` in [0, 2^32) before
-    converting to a signed int at the end. Null gives null, '' gives 0.
+    This is the JVM's own string hash, reached through ``reflect`` on
+    ``java.util.Objects.hashCode`` (JVM-side, no Python). Null gives null,
+    '' gives 0.
+    """
+    text = _c(text)
+    h = F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("int")
+    return F.when(text.isNotNull(), h)
+
+
+def java_string_hash_fold(text: Column | str) -> Column:
+    """The same hash as an explicit fold, for sessions that disallow
+    reflection: the string is encoded as UTF-16BE, each 4-digit hex group
+    is one code unit, and the fold keeps ``h`` in [0, 2^32) before
+    converting to a signed int at the end.
     """
     text = _c(text)
     hx = F.hex(F.encode(text, "UTF-16BE"))

@@ -10,7 +10,6 @@ range so that a hot user is spread over many tasks.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -19,6 +18,7 @@ from evflow.functions.time import floor_avg
 from evflow.operators.ordered import (DEFAULT_TIME_WIDTH_MS, drop_frame_columns,
                                       framed_rows, id_bucket, prefix_fold,
                                       previous_row, row_number_by_key, time_bucket)
+from evflow.operators.sequential import walk_sorted_groups
 from evflow.sources.tables import page_clicks
 
 HOUR_US = 3_600_000_000
@@ -422,19 +422,16 @@ _PV_SCHEMA = StructType([StructField("user_name", StringType()),
 def _periodic_deadlines(delay_ms: int):
     import numpy as np
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        ts = np.sort(group["ts"].to_numpy(dtype="int64"))
-        deadlines, counts = [], []
+    def run(key: tuple, cols: dict) -> list[tuple]:
+        ts = cols["ts"].astype("int64")
+        out = []
         i = 0
         while i < len(ts):
-            d = ts[i] + delay_ms
+            d = int(ts[i]) + delay_ms
             j = int(np.searchsorted(ts, d, side="right"))
-            deadlines.append(d)
-            counts.append(j)
+            out.append((key[0], key[1], d, j))
             i = j
-        return pd.DataFrame({"user_name": group["user_name"].iloc[0],
-                             "session_start_ms": int(ts[0]),
-                             "deadline": deadlines, "local_cnt": counts})
+        return out
     return run
 
 
@@ -444,8 +441,8 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
 
     A gap longer than the delay always re-arms, so each user's clicks split
     into independent runs at such gaps (found with skew-safe prefix folds).
-    Inside a run the arming chain is sequential and is walked per run with
-    a sorted array search; counts before the run come from a running sum
+    Inside a run the arming chain is sequential; runs are walked over sorted
+    partitions with a sorted array search; counts before the run come from a running sum
     over the per-run sizes.
     """
     clicks = (_clicks_with_user(spark, data_dir).where(F.col("ts").isNotNull())
@@ -459,8 +456,8 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
     runs = prefix_fold(prev, ["user_name"], order, bucket,
                        {"session_start_ms": ("max", starts)})
     runs = runs.select("user_name", "session_start_ms", "ts")
-    local = runs.groupBy("user_name", "session_start_ms").applyInPandas(
-        _periodic_deadlines(delay_ms), _PV_SCHEMA)
+    local = walk_sorted_groups(runs, ["user_name", "session_start_ms"], ["ts"],
+                               _periodic_deadlines(delay_ms), _PV_SCHEMA)
     sizes = runs.groupBy("user_name", "session_start_ms").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"))
     before = prefix_fold(sizes, ["user_name"], ["session_start_ms"],

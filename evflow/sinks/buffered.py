@@ -1,8 +1,8 @@
 """A sink that writes rows in fixed-size groups and survives restarts.
 
-Each micro-batch is handed to the executors; every task buffers its rows
-and writes them ``group_size`` at a time (one Parquet row group per write,
-one file per task and batch). A task flushes its final partial group when
+Each micro-batch is handed to the executors as Arrow batches; every task
+buffers its rows and writes them ``group_size`` at a time (one Parquet row
+group per group, one file per task and batch). A task flushes its final partial group when
 its input ends, so nothing stays pending across batches or stops. File
 names are derived from (batch id, partition id): when a stopped query is
 restarted from its checkpoint, Spark replays an uncommitted batch with the
@@ -13,77 +13,57 @@ ends with every row exactly once.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
-                               TimestampType)
-
-_ARROW = {LongType: pa.int64(), StringType: pa.string(), IntegerType: pa.int32(),
-          DoubleType: pa.float64(), BooleanType: pa.bool_(),
-          TimestampType: pa.timestamp("us", tz="UTC")}
-
-
-def _arrow_schema(df: DataFrame) -> pa.Schema:
-    return pa.schema([(f.name, _ARROW[type(f.dataType)]) for f in df.schema.fields])
-
-
-class GroupWriter:
-    """Per-task writer: buffers rows and writes full groups to one file."""
-
-    def __init__(self, root: str, batch_id: int, partition_id: int, schema: pa.Schema,
-                 group_size: int):
-        self.path = os.path.join(root, f"batch={batch_id:012d}",
-                                 f"part-{partition_id:05d}.parquet")
-        self.schema = schema
-        self.group_size = group_size
-        self.buffer: list[tuple] = []
-        self.writer: pq.ParquetWriter | None = None
-        self.groups = 0
-
-    def add(self, row: tuple) -> None:
-        self.buffer.append(row)
-        if len(self.buffer) >= self.group_size:
-            self.flush()
-
-    def flush(self) -> None:
-        if not self.buffer:
-            return
-        if self.writer is None:
-            os.makedirs(os.path.dirname(self.path), exist_ok=True)
-            self.writer = pq.ParquetWriter(self.path, self.schema)
-        cols = list(zip(*self.buffer))
-        arrays = [pa.array(list(c), type=f.type) for c, f in zip(cols, self.schema)]
-        self.writer.write_table(pa.Table.from_arrays(arrays, schema=self.schema))
-        self.groups += 1
-        self.buffer = []
-
-    def close(self) -> None:
-        self.flush()
-        if self.writer is not None:
-            self.writer.close()
-
-
-def write_groups(batch: DataFrame, root: str, batch_id: int, group_size: int = 10) -> None:
-    """Write one batch through per-task ``GroupWriter``s."""
-    ts_cols = [f.name for f in batch.schema.fields if isinstance(f.dataType, TimestampType)]
-    schema = _arrow_schema(batch)
-    plain = batch.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c)
-                           for c in batch.columns])
-
-    def run(rows: Iterable) -> None:
+
+def _write_task(root: str, batch_id: int, group_size: int):
+    """Per-task writer over Arrow batches: buffers rows and writes full
+    groups of ``group_size`` (one row group each) to one file, flushing a
+    final partial group when the task's input ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        writer = GroupWriter(root, batch_id, TaskContext.get().partitionId(), schema, group_size)
+        pid = TaskContext.get().partitionId()
+        path = os.path.join(root, f"batch={batch_id:012d}", f"part-{pid:05d}.parquet")
+        writer = None
+        pending = None
+        written = 0
+
+        def put(table: pa.Table) -> None:
+            nonlocal writer, written
+            if writer is None:
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                writer = pq.ParquetWriter(path, table.schema)
+            writer.write_table(table, row_group_size=group_size)
+            written += table.num_rows
+
         try:
-            for r in rows:
-                writer.add(tuple(r))
+            for rb in batches:
+                t = pa.Table.from_batches([rb])
+                pending = t if pending is None else pa.concat_tables([pending, t])
+                full = (pending.num_rows // group_size) * group_size
+                if full:
+                    put(pending.slice(0, full))
+                    pending = pending.slice(full)
+            if pending is not None and pending.num_rows:
+                put(pending)
         finally:
-            writer.close()
+            if writer is not None:
+                writer.close()
+        yield pa.RecordBatch.from_pydict({"rows": pa.array([written], pa.int64())})
+
+    return run
+
 
-    plain.foreachPartition(run)
+def write_groups(batch: DataFrame, root: str, batch_id: int, group_size: int = 10) -> int:
+    """Write one batch through the per-task group writers; returns the
+    number of rows written."""
+    counts = batch.mapInArrow(_write_task(root, batch_id, group_size), "rows bigint")
+    return int(counts.agg(F.sum("rows")).collect()[0][0] or 0)
 
 
 def buffered_sink_stream(df: DataFrame, root: str, checkpoint: str, group_size: int = 10,

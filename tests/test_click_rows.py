@@ -69,11 +69,13 @@ def event_text(u, r, ts):
     return f"Event{{user='{u}', url='{r}', timestamp={java_ts_text(ts)}}}"
 
 
-def test_string_hash_examples(spark):
-    from evflow.functions.strings import java_string_hash
+@pytest.mark.parametrize("variant", ["java_string_hash", "java_string_hash_fold"])
+def test_string_hash_examples(spark, variant):
+    from evflow.functions import strings
+    fn = getattr(strings, variant)
     df = spark.createDataFrame([("",), ("ab",), (None,), ("ø",), ("Mary",), ("Alice",),
                                 ("Bob",), ("x\U0001F600y",)], "s string")
-    got = [r[0] for r in df.select(java_string_hash("s")).collect()]
+    got = [r[0] for r in df.select(fn("s")).collect()]
     assert got == [0, 3105, None, 248, 2390779, 63350368, 66965, java_hash("x\U0001F600y")]
 
 
