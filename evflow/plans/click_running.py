@@ -458,8 +458,9 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
     runs = runs.select("user_name", "session_start_ms", "ts")
     local = walk_sorted_groups(runs, ["user_name", "session_start_ms"], ["ts"],
                                _periodic_deadlines(delay_ms), _PV_SCHEMA)
-    sizes = runs.groupBy("user_name", "session_start_ms").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"))
+    # The last deadline of a run covers every row of the run, so the run
+    # sizes come from the walk's own output (no second pass over the rows).
+    sizes = local.groupBy("user_name", "session_start_ms").agg(F.max("local_cnt").alias("n"))
     before = prefix_fold(sizes, ["user_name"], ["session_start_ms"],
                          time_bucket("session_start_ms", 3_600_000),
                          {"before": ("sum", F.col("n"))}, inclusive=False)

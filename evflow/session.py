@@ -41,18 +41,20 @@ def build_session(master: str | None = None, app_name: str = "evflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by spark.checkpoint.dir.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that cut lineage or write intermediate tables put them under this
-    folder so that every executor (and a restarted driver) can read them.
+    This is ``spark.checkpoint.dir`` as named by the cluster. Where the
+    session has none, a folder under the SQL warehouse (shared storage on a
+    cluster, like any managed table) is used and registered as the
+    checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and intermediate tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_evflow_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
