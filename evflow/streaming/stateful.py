@@ -64,8 +64,19 @@ class OrderedReleaseProcessor(StatefulProcessor):
                 self.pending.appendList(batch)
             for ts in set(int(t) for t in pdf["ts"]):
                 self.handle.registerTimer(ts)
+            for row in batch:
+                for t in self.extra_timers(row):
+                    self.handle.registerTimer(int(t))
         return iter([])
 
+    def extra_timers(self, row: tuple) -> list[int]:
+        """More event times at which this key must be woken up."""
+        return []
+
+    def advance(self, key, carry: list, limit: int) -> tuple[list, list[tuple]]:
+        """Called after every release, with event time at ``limit``."""
+        return carry, []
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         limit = expiredTimerInfo.getExpiryTimeInMs()
         names = [f.name for f in self.row_schema.fields]
@@ -73,16 +84,16 @@ class OrderedReleaseProcessor(StatefulProcessor):
         held = list(self.pending.get()) if self.pending.exists() else []
         ready = sorted((r for r in held if r[ts_i] <= limit), key=lambda r: (r[ts_i], r[id_i]))
         rest = [r for r in held if r[ts_i] > limit]
-        if not ready:
-            return iter([])
         carry = list(self.carry.get()) if self.carry.exists() else []
         out: list[tuple] = []
         for r in ready:
             carry, emitted = self.step(key, carry, r)
             out.extend(emitted)
+        carry, emitted = self.advance(key, carry, limit)
+        out.extend(emitted)
         if rest:
             self.pending.put(rest)
-        else:
+        elif ready:
             self.pending.clear()
         if carry:
             self.carry.put(carry)
@@ -128,3 +139,65 @@ def login_fail_stream(attempts: DataFrame, delay: str = "30 minutes") -> DataFra
         statefulProcessor=ConsecutiveFailures(), outputStructType=FAIL_MATCH,
         outputMode="Append", timeMode="EventTime")
     return matches
+
+
+ORDER_ROW = StructType([StructField("event_id", LongType()),
+                        StructField("user_id", StringType()),
+                        StructField("event_type", StringType()),
+                        StructField("ts", LongType())])
+
+ORDER_RESULT = StructType([
+    StructField("order_id", StringType()), StructField("user_id", StringType()),
+    StructField("create_event_id", LongType()), StructField("create_ts", LongType()),
+    StructField("status", StringType()), StructField("pay_event_id", LongType()),
+    StructField("pay_ts", LongType()), StructField("timeout_ts", LongType())])
+
+
+class PayWithin(OrderedReleaseProcessor):
+    """Creates wait for the first later pay of their order; a create whose
+    first later pay is not within ``within_ms`` (or that has none when event
+    time reaches ``create + within``) times out."""
+
+    row_schema = ORDER_ROW
+    carry_schema = ORDER_ROW
+    id_col = "event_id"
+    output_columns = [f.name for f in ORDER_RESULT.fields]
+
+    def __init__(self, within_ms: int = 900_000):
+        self.within_ms = within_ms
+
+    def extra_timers(self, row):
+        return [row[3] + self.within_ms] if row[2] == "create" else []
+
+    def _result(self, key, create, pay):
+        eid, user, _, ts = create
+        if pay is not None and pay[3] - ts < self.within_ms:
+            return (key[0], user, eid, ts, "paid", pay[0], pay[3], None)
+        return (key[0], user, eid, ts, "timeout", None, None, ts + self.within_ms)
+
+    def step(self, key, carry, row):
+        if row[2] == "create":
+            return carry + [row], []
+        if row[2] == "pay":
+            return [], [self._result(key, c, row) for c in carry]
+        return carry, []
+
+    def advance(self, key, carry, limit):
+        expired = [c for c in carry if c[3] + self.within_ms <= limit]
+        keep = [c for c in carry if c[3] + self.within_ms > limit]
+        return keep, [self._result(key, c, None) for c in expired]
+
+
+def order_timeout_stream(events: DataFrame, within_ms: int = 900_000,
+                         delay: str = "30 minutes") -> DataFrame:
+    """Streaming create/pay matching per order in event-time order; paid
+    creates and timeouts in one append stream (``status``)."""
+    spark = events.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    timed = (events.where(F.col("ts").isNotNull())
+             .withColumn("event_time", F.timestamp_millis("ts"))
+             .withWatermark("event_time", delay)
+             .select("order_id", "event_id", "user_id", "event_type", "ts", "event_time"))
+    return timed.groupBy("order_id").transformWithStateInPandas(
+        statefulProcessor=PayWithin(within_ms), outputStructType=ORDER_RESULT,
+        outputMode="Append", timeMode="EventTime")

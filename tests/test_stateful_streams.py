@@ -44,3 +44,20 @@ def test_login_fail_stream_equals_batch(spark, small_dir):
                                             "first_ts", "second_ts", "third_ts")
     expected = patterns.login_fail_triples(spark, small_dir)
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_order_timeout_stream_equals_batch(spark, small_dir):
+    from evflow.sources.tables import order_events
+    from evflow.streaming.stateful import order_timeout_stream
+    events = order_events(spark, small_dir)
+    work, src = _arrival_files(spark, events, "event_id")
+    # a far-future row (made up for the test) moves the watermark past every real row
+    sentinel = spark.createDataFrame(
+        [(1, "~sentinel", "~sentinel", "modify", 4102444800000, None)], events.schema)
+    sentinel.coalesce(1).write.mode("append").parquet(src)
+    stream = folder_stream(spark, src, "order_events", 1)
+    run_to_completion(order_timeout_stream(stream), os.path.join(work, "ck"),
+                      query_name="order_stream")
+    got = spark.table("order_stream")
+    expected = patterns.order_timeout_detection(spark, small_dir)
+    assert spark_rows(got) == spark_rows(expected)
