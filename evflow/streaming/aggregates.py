@@ -13,23 +13,31 @@ from pyspark.sql import functions as F
 
 def window_url_counts(events: DataFrame, size: str = "10 seconds",
                       slide: str | None = None, key: str = "url",
-                      time_col: str = "event_time") -> DataFrame:
-    """Rows per key and event-time window (needs a watermark on ``time_col``)."""
+                      time_col: str = "event_time", flatten: bool = True) -> DataFrame:
+    """Rows per key and event-time window (needs a watermark on ``time_col``).
+
+    With ``flatten`` the window becomes ``window_start``/``window_end``;
+    otherwise the ``window`` struct is kept (it carries the watermark, so a
+    chained aggregation can group by it).
+    """
     w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    counts = events.where(F.col(key).isNotNull()).groupBy(w.alias("w"), key).agg(
+    counts = events.where(F.col(key).isNotNull()).groupBy(w.alias("window"), key).agg(
         F.count(F.lit(1)).alias("cnt"))
-    return counts.select(key, "cnt", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"))
+    if not flatten:
+        return counts
+    return counts.select(key, "cnt", F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"))
 
 
 def window_top_n(counts: DataFrame, n: int, key: str = "url") -> DataFrame:
-    """Top ``n`` keys per window from a streaming window count (a second,
-    chained aggregation per window; ties by key ascending)."""
-    ranked = counts.groupBy("window_start", "window_end").agg(
+    """Top ``n`` keys per window from an unflattened streaming window count
+    (a second aggregation chained on the ``window`` column; ties by key)."""
+    ranked = counts.groupBy("window").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"),
                                                      F.col(key).alias("k")))), 1, n)
         .alias("top"))
-    return ranked.select("window_start", "window_end",
+    return ranked.select(F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"),
                          F.posexplode("top").alias("pos", "e")).select(
         "window_start", "window_end", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("e.k").alias(key), (-F.col("e.neg")).alias("cnt"))

@@ -130,3 +130,39 @@ def test_streaming_url_view_count_equals_batch(spark, small_dir):
     got_rows = spark_rows(got.where(F.col("window_end") <= F.lit("2026-05-05 23:00:00").cast(
         "timestamp")))
     assert got_rows == expected
+
+
+def test_streaming_sliding_top_urls_equals_batch(spark, small_dir):
+    from evflow.streaming.aggregates import run_to_completion
+    from evflow.streaming.jobs import sliding_top_urls_stream
+    from evflow.streaming.sources import folder_stream
+    work, src = _split_source(spark, small_dir)
+    # a far-future row (made up for the test) closes every real window
+    sentinel = spark.createDataFrame([(0, "sentinel", "/sentinel", 4102444800000, None)],
+                                     page_clicks(spark, small_dir).schema)
+    sentinel.coalesce(1).write.mode("append").parquet(src)
+    top = sliding_top_urls_stream(folder_stream(spark, src, "page_clicks", 1), delay="1 hour")
+    run_to_completion(top, os.path.join(work, "ck"), query_name="top_stream")
+    cut = F.lit("2026-05-05 23:00:00").cast("timestamp")
+    got = spark.table("top_stream").where(F.col("window_end") <= cut)
+    batch = click_windows.sliding_top_urls(spark, small_dir).where(F.col("window_end") <= cut)
+    assert spark_rows(got) == spark_rows(batch)
+
+
+def test_user_click_count_upserted_table(spark, small_dir):
+    from evflow.streaming.jobs import upsert_counts_to_table, user_click_count_stream
+    from evflow.streaming.sources import folder_stream
+    work, src = _split_source(spark, small_dir)
+    counts = user_click_count_stream(folder_stream(spark, src, "page_clicks", 1))
+    q = upsert_counts_to_table(counts, "user_click_counts_t", os.path.join(work, "ck"),
+                               available_now=True)
+    q.awaitTermination()
+    assert_same(spark.table("user_click_counts_t"), click_windows.USER_CLICK_COUNT_SQL, small_dir)
+
+
+def test_insert_into_table(spark, small_dir):
+    from evflow.sinks.tables import insert_into_table
+    counts = click_windows.user_click_count(spark, small_dir)
+    insert_into_table(counts, "user_click_count_final")
+    assert_same(spark.table("user_click_count_final"), click_windows.USER_CLICK_COUNT_SQL,
+                small_dir)
