@@ -30,16 +30,17 @@ def sliding_starts(ts_ms: Column | str, size_ms: int, slide_ms: int) -> Column:
     """Array of the starts of every sliding window holding ``ts_ms``.
 
     Windows start at every multiple of ``slide_ms``; each holds the times in
-    ``[start, start + size_ms)``.
+    ``[start, start + size_ms)``. The array is built from plain arithmetic
+    (no lambda), so it stays inside whole-stage code generation.
     """
     ts = _c(ts_ms)
     last = floor_to(ts, slide_ms)
     k = -(-size_ms // slide_ms)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                         lambda i: last - i.cast("bigint") * slide_ms)
+    starts = [last - i * slide_ms for i in range(k)]
     if size_ms % slide_ms:
-        starts = F.filter(starts, lambda s: s + size_ms > ts)
-    return starts
+        starts = [starts[0]] + [F.when(s + size_ms > ts, s) for s in starts[1:]]
+        return F.array_compact(F.array(*starts))
+    return F.array(*starts)
 
 
 def assign_tumbling(df: DataFrame, ts_ms: str, size_ms: int, name: str = START) -> DataFrame:
@@ -62,9 +63,8 @@ def assign_cumulating(df: DataFrame, ts_ms: str, step_ms: int, size_ms: int,
     ts = F.col(ts_ms)
     p = floor_to(ts, size_ms)
     k = -(-size_ms // step_ms)
-    ends = F.transform(F.sequence(F.lit(1), F.lit(k)),
-                       lambda i: F.least(p + i.cast("bigint") * step_ms, p + size_ms))
-    ends = F.array_distinct(F.filter(ends, lambda e: e > ts))
+    ends = [F.least(p + i * step_ms, p + size_ms) for i in range(1, k + 1)]
+    ends = F.array_compact(F.array(*[F.when(e > ts, e) for e in ends[:-1]], ends[-1]))
     return (df.withColumn(name_start, p)
             .withColumn(name_end, F.explode(ends)))
 
