@@ -13,7 +13,7 @@ from evflow.session import scratch_path
 from evflow.sinks.archive import archive_stream
 from evflow.sinks.buffered import buffered_sink_stream, read_groups
 from evflow.sinks.keyvalue import latest_per_key
-from evflow.sources.tables import page_clicks
+from evflow.sources.tables import SCHEMAS, page_clicks
 from evflow.streaming.sources import table_stream
 
 CLICK_COLUMNS = ["click_id", "user_name", "url", "ts", "ingest_ts"]
@@ -53,7 +53,7 @@ def buffered_click_sink(spark: SparkSession, data_dir: str, output: str | None =
     q = buffered_sink_stream(stream, output, output + "-checkpoint", group_size,
                              available_now=True)
     q.awaitTermination()
-    return read_groups(spark, output, CLICK_COLUMNS)
+    return read_groups(spark, output, SCHEMAS["page_clicks"])
 
 
 CLICK_ROWS_SQL = "SELECT click_id, user_name, url, ts, ingest_ts FROM page_clicks"

@@ -1,69 +1,80 @@
 """A sink that writes rows in fixed-size groups and survives restarts.
 
 Each micro-batch is handed to the executors as Arrow batches; every task
-buffers its rows and writes them ``group_size`` at a time (one Parquet row
-group per group, one file per task and batch). A task flushes its final partial group when
-its input ends, so nothing stays pending across batches or stops. File
-names are derived from (batch id, partition id): when a stopped query is
-restarted from its checkpoint, Spark replays an uncommitted batch with the
-same id and rows, and the replay rewrites the same files, so the target
-ends with every row exactly once.
+buffers its rows and appends them to its output ``group_size`` at a time
+(one write and flush per group), flushing a final partial group when its
+input ends, so nothing stays pending across batches or stops. The output
+is JSON Lines, one file per (batch id, partition id): a row-oriented format
+in which a small group is a natural append and which readers split freely.
+When a stopped query is restarted from its checkpoint, Spark replays an
+uncommitted batch with the same id and rows, and the replay rewrites the
+same files, so the target ends with every row exactly once.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
 
 def _write_task(root: str, batch_id: int, group_size: int):
-    """Per-task writer over Arrow batches: buffers rows and writes full
-    groups of ``group_size`` (one row group each) to one file, flushing a
-    final partial group when the task's input ends."""
+    """Per-task writer: buffer rows, append full groups, flush the rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
-        path = os.path.join(root, f"batch={batch_id:012d}", f"part-{pid:05d}.parquet")
-        writer = None
-        pending = None
-        written = 0
-
-        def put(table: pa.Table) -> None:
-            nonlocal writer, written
-            if writer is None:
+        path = os.path.join(root, f"batch={batch_id:012d}", f"part-{pid:05d}.jsonl")
+        fh = None
+        buffer: list[str] = []
+        rows = groups = 0
+
+        def flush() -> None:
+            nonlocal fh, buffer, groups
+            if not buffer:
+                return
+            if fh is None:
                 os.makedirs(os.path.dirname(path), exist_ok=True)
-                writer = pq.ParquetWriter(path, table.schema)
-            writer.write_table(table, row_group_size=group_size)
-            written += table.num_rows
+                fh = open(path, "w", encoding="utf-8")
+            fh.write("\n".join(buffer) + "\n")
+            fh.flush()
+            groups += 1
+            buffer = []
 
         try:
             for rb in batches:
-                t = pa.Table.from_batches([rb])
-                pending = t if pending is None else pa.concat_tables([pending, t])
-                full = (pending.num_rows // group_size) * group_size
-                if full:
-                    put(pending.slice(0, full))
-                    pending = pending.slice(full)
-            if pending is not None and pending.num_rows:
-                put(pending)
+                for rec in rb.to_pylist():
+                    buffer.append(json.dumps(rec, ensure_ascii=False))
+                    rows += 1
+                    if len(buffer) >= group_size:
+                        flush()
+            flush()
         finally:
-            if writer is not None:
-                writer.close()
-        yield pa.RecordBatch.from_pydict({"rows": pa.array([written], pa.int64())})
+            if fh is not None:
+                fh.close()
+        yield pa.RecordBatch.from_pydict({"partition": pa.array([pid], pa.int32()),
+                                          "rows": pa.array([rows], pa.int64()),
+                                          "groups": pa.array([groups], pa.int64())})
 
     return run
 
 
-def write_groups(batch: DataFrame, root: str, batch_id: int, group_size: int = 10) -> int:
-    """Write one batch through the per-task group writers; returns the
-    number of rows written."""
-    counts = batch.mapInArrow(_write_task(root, batch_id, group_size), "rows bigint")
-    return int(counts.agg(F.sum("rows")).collect()[0][0] or 0)
+def write_groups(batch: DataFrame, root: str, batch_id: int,
+                 group_size: int = 10) -> list[tuple[int, int, int]]:
+    """Write one batch through the per-task group writers; returns
+    ``(partition, rows, groups)`` per task. Timestamps are stored as epoch
+    microseconds."""
+    plain = batch.select(*[F.unix_micros(f.name).alias(f.name)
+                           if isinstance(f.dataType, TimestampType) else F.col(f.name)
+                           for f in batch.schema.fields])
+    stats = plain.mapInArrow(_write_task(root, batch_id, group_size),
+                             "partition int, rows bigint, groups bigint")
+    return [tuple(r) for r in stats.collect()]
 
 
 def buffered_sink_stream(df: DataFrame, root: str, checkpoint: str, group_size: int = 10,
@@ -81,6 +92,11 @@ def buffered_sink_stream(df: DataFrame, root: str, checkpoint: str, group_size:
     return writer.start()
 
 
-def read_groups(spark, root: str, columns: list[str]) -> DataFrame:
-    """Read back what the sink wrote."""
-    return spark.read.parquet(root).select(*columns)
+def read_groups(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Read back what the sink wrote, with the rows' original schema."""
+    stored = StructType([StructField(f.name, LongType() if isinstance(f.dataType, TimestampType)
+                                     else f.dataType) for f in schema.fields])
+    raw = spark.read.schema(stored).option("lineSep", "\n").json(os.path.join(root, "batch=*"))
+    return raw.select(*[F.timestamp_micros(f.name).alias(f.name)
+                        if isinstance(f.dataType, TimestampType) else F.col(f.name)
+                        for f in schema.fields])
