@@ -82,6 +82,11 @@ def buffered_sink_stream(df: DataFrame, root: str, checkpoint: str, group_size:
     """Start a streaming query that writes every micro-batch in groups."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch read from few files arrives in few partitions; spread it so
+        # every core buffers and writes its share.
+        parallelism = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < parallelism:
+            batch = batch.repartition(parallelism)
         write_groups(batch, root, batch_id, group_size)
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
