@@ -160,3 +160,17 @@ FROM a JOIN action_rules r ON a.prev_action = r.action1 AND a.action = r.action2
   AND r.valid_from <= a.ingest_ts
 WHERE a.rn > 1
 """
+
+
+def action_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each action follows each other action within a user's
+    arrival order (a behaviour transition table, the basis for choosing
+    behaviour rules). A user's first action has no predecessor and is not
+    counted; null actions are kept as their own value."""
+    pairs = action_pairs(spark, data_dir)
+    return pairs.groupBy("prev_action", "action").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+ACTION_TRANSITION_COUNTS_SQL = _PAIRS_SQL + """
+SELECT prev_action, action, count(*) AS cnt FROM a WHERE rn > 1 GROUP BY prev_action, action
+"""

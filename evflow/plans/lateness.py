@@ -152,3 +152,34 @@ f AS (SELECT url, ws, 0 AS firing_no, on_cnt AS cnt, false AS is_late FROM o
 SELECT url, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end,
        CAST(firing_no AS INTEGER) AS firing_no, cnt, is_late FROM f
 """
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of event time: how late clicks arrive (arrival time
+    minus event time), in the classes a watermark delay is chosen from:
+    within 1 s, 1 s to 70 s, over 70 s, and the largest delay in ms. Rows
+    without an event time are left out."""
+    clicks = page_clicks(spark, data_dir).where(F.col("ts").isNotNull())
+    delay_us = F.unix_micros("ingest_ts") - F.col("ts") * 1000
+    hour = F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000))
+    agg = clicks.groupBy(hour.alias("h")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(delay_us <= 1_000_000, 1)).alias("within_1s"),
+        F.count(F.when((delay_us > 1_000_000) & (delay_us <= 70_000_000), 1)).alias("within_70s"),
+        F.count(F.when(delay_us > 70_000_000, 1)).alias("over_70s"),
+        F.max(delay_us).alias("max_us"))
+    max_ms = (F.col("max_us") - F.pmod(F.col("max_us"), F.lit(1000))) / 1000
+    return agg.select(F.timestamp_millis("h").alias("window_start"), "rows", "within_1s",
+                      "within_70s", "over_70s", max_ms.cast("bigint").alias("max_delay_ms"))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+WITH c AS (SELECT ts - (((ts % 3600000) + 3600000) % 3600000) AS h,
+                  epoch_us(ingest_ts) - ts * 1000 AS d FROM page_clicks WHERE ts IS NOT NULL)
+SELECT epoch_ms(h) AS window_start, count(*) AS rows,
+       count(*) FILTER (WHERE d <= 1000000) AS within_1s,
+       count(*) FILTER (WHERE d > 1000000 AND d <= 70000000) AS within_70s,
+       count(*) FILTER (WHERE d > 70000000) AS over_70s,
+       CAST(floor(max(d) / 1000) AS BIGINT) AS max_delay_ms
+FROM c GROUP BY h
+"""

@@ -13,6 +13,7 @@ CASES = [
     (lateness.late_tolerant_url_count, lateness.LATE_TOLERANT_URL_COUNT_SQL),
     (lateness.too_late_clicks, lateness.TOO_LATE_CLICKS_SQL),
     (lateness.late_window_firings, lateness.LATE_WINDOW_FIRINGS_SQL),
+    (lateness.arrival_delay_profile, lateness.ARRIVAL_DELAY_PROFILE_SQL),
     (feed.parse_click_lines, feed.PARSE_CLICK_LINES_SQL),
     (feed.csv_table_scan, feed.CSV_TABLE_SCAN_SQL),
     (feed.click_csv_table_etl, feed.CLICK_CSV_TABLE_ETL_SQL),

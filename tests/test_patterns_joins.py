@@ -20,6 +20,7 @@ CASES = [
     (joins.full_history_join, joins.FULL_HISTORY_JOIN_SQL),
     (joins.behavior_rule_match, joins.BEHAVIOR_RULE_MATCH_SQL),
     (joins.behavior_rule_match_all, joins.BEHAVIOR_RULE_MATCH_ALL_SQL),
+    (joins.action_transition_counts, joins.ACTION_TRANSITION_COUNTS_SQL),
 ]
 
 
