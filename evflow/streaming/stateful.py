@@ -78,7 +78,11 @@ class OrderedReleaseProcessor(StatefulProcessor):
         return carry, []
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        limit = expiredTimerInfo.getExpiryTimeInMs()
+        # Every row at or before the watermark is final (later ones would be
+        # dropped as late), so release up to the watermark, not only to this
+        # timer; timers registered while firing then need no later batch.
+        limit = max(expiredTimerInfo.getExpiryTimeInMs(),
+                    timerValues.getCurrentWatermarkInMs())
         names = [f.name for f in self.row_schema.fields]
         ts_i, id_i = names.index("ts"), names.index(self.id_col)
         held = list(self.pending.get()) if self.pending.exists() else []
@@ -201,3 +205,181 @@ def order_timeout_stream(events: DataFrame, within_ms: int = 900_000,
     return timed.groupBy("order_id").transformWithStateInPandas(
         statefulProcessor=PayWithin(within_ms), outputStructType=ORDER_RESULT,
         outputMode="Append", timeMode="EventTime")
+
+
+class ArrivalFoldProcessor(StatefulProcessor):
+    """Fold each key's rows in arrival order (ascending ``id_col``).
+
+    Micro-batches arrive in order, so sorting each key's rows of a batch by
+    id and folding them onto the carried state reproduces the arrival
+    order. Subclasses define ``row_schema``, ``carry_schema``,
+    ``output_columns`` and ``step(key, carry, row)`` returning the new carry
+    (a list of tuples) and output tuples.
+    """
+
+    row_schema: StructType
+    carry_schema: StructType
+    id_col: str
+    output_columns: list[str]
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.carry = handle.getListState("carry", self.carry_schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        names = [f.name for f in self.row_schema.fields]
+        id_i = names.index(self.id_col)
+        batch = []
+        for pdf in rows:
+            batch.extend(tuple(None if pd.isna(v) else v for v in r)
+                         for r in pdf[names].itertuples(index=False))
+        batch.sort(key=lambda r: r[id_i])
+        carry = list(self.carry.get()) if self.carry.exists() else []
+        out: list[tuple] = []
+        for r in batch:
+            carry, emitted = self.step(key, carry, r)
+            out.extend(emitted)
+        if carry:
+            self.carry.put(carry)
+        else:
+            self.carry.clear()
+        if out:
+            yield pd.DataFrame.from_records(out, columns=self.output_columns)
+
+    def close(self) -> None:
+        pass
+
+
+CLICK_ROW = StructType([StructField("click_id", LongType()), StructField("url", StringType()),
+                        StructField("ts", LongType())])
+COUNTER = StructType([StructField("n", LongType()), StructField("total", LongType()),
+                      StructField("first_id", LongType())])
+
+COUNT_WINDOW_OUT = StructType([
+    StructField("user_name", StringType()), StructField("window_no", LongType()),
+    StructField("cnt", LongType()), StructField("first_click_id", LongType()),
+    StructField("last_click_id", LongType())])
+
+EVERY_N_OUT = StructType([StructField("user_name", StringType()),
+                          StructField("group_no", LongType()),
+                          StructField("avg_ts", LongType())])
+
+
+class CountWindow(ArrivalFoldProcessor):
+    """Fire for every ``size`` rows of a key; the carry is (rows so far,
+    unused, first id of the open window)."""
+
+    row_schema = CLICK_ROW
+    carry_schema = COUNTER
+    id_col = "click_id"
+    output_columns = [f.name for f in COUNT_WINDOW_OUT.fields]
+
+    def __init__(self, size: int = 10):
+        self.size = size
+
+    def step(self, key, carry, row):
+        n, _, first = carry[0] if carry else (0, 0, None)
+        n += 1
+        if (n - 1) % self.size == 0:
+            first = row[0]
+        out = []
+        if n % self.size == 0:
+            out.append((key[0], n // self.size, self.size, first, row[0]))
+        return [(n, 0, first)], out
+
+
+class EveryNAverage(ArrivalFoldProcessor):
+    """Integer mean ts of each consecutive group of ``size`` rows of a key
+    (rows without ts are not fed in); the carry is (rows, sum in group)."""
+
+    row_schema = CLICK_ROW
+    carry_schema = COUNTER
+    id_col = "click_id"
+    output_columns = [f.name for f in EVERY_N_OUT.fields]
+
+    def __init__(self, size: int = 5):
+        self.size = size
+
+    def step(self, key, carry, row):
+        n, total, _ = carry[0] if carry else (0, 0, None)
+        n += 1
+        total += row[2]
+        out = []
+        if n % self.size == 0:
+            out.append((key[0], n // self.size, total // self.size))
+            total = 0
+        return [(n, total, None)], out
+
+
+def _arrival_fold(clicks: DataFrame, processor, out_schema: StructType) -> DataFrame:
+    spark = clicks.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    rows = clicks.where(F.col("user_name").isNotNull()).select("user_name", "click_id", "url", "ts")
+    return rows.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=out_schema,
+        outputMode="Append", timeMode="None")
+
+
+def count_window_stream(clicks: DataFrame, size: int = 10) -> DataFrame:
+    """Streaming tumbling count window per user (arrival order)."""
+    return _arrival_fold(clicks, CountWindow(size), COUNT_WINDOW_OUT)
+
+
+def every_n_average_stream(clicks: DataFrame, size: int = 5) -> DataFrame:
+    """Streaming integer mean event time of every ``size`` clicks per user."""
+    return _arrival_fold(clicks.where(F.col("ts").isNotNull()), EveryNAverage(size), EVERY_N_OUT)
+
+
+PV_COUNTER = StructType([StructField("count", LongType()), StructField("deadline", LongType())])
+PV_OUT = StructType([StructField("user_name", StringType()), StructField("deadline", LongType()),
+                     StructField("cnt", LongType())])
+PV_ROW = StructType([StructField("click_id", LongType()), StructField("ts", LongType())])
+
+
+class PeriodicCount(OrderedReleaseProcessor):
+    """Cumulative count per key reported at a deadline armed ``delay_ms``
+    after a row; the first row after a report re-arms it."""
+
+    row_schema = PV_ROW
+    carry_schema = PV_COUNTER
+    id_col = "click_id"
+    output_columns = [f.name for f in PV_OUT.fields]
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = delay_ms
+
+    def step(self, key, carry, row):
+        count, deadline = carry[0] if carry else (0, None)
+        out = []
+        if deadline is not None and row[1] > deadline:
+            # The deadline passed before this row: report it first. (A timer
+            # registered while timers fire may run after later rows.)
+            out.append((key[0], deadline, count))
+            deadline = None
+        count += 1
+        if deadline is None:
+            deadline = row[1] + self.delay_ms
+            self.handle.registerTimer(int(deadline))
+        return [(count, deadline)], out
+
+    def advance(self, key, carry, limit):
+        if not carry:
+            return carry, []
+        count, deadline = carry[0]
+        if deadline is not None and deadline <= limit:
+            return [(count, None)], [(key[0], deadline, count)]
+        return carry, []
+
+
+def periodic_pv_stream(clicks: DataFrame, delay_ms: int = 10_000,
+                       watermark_delay: str = "30 minutes") -> DataFrame:
+    """Streaming periodic per-user cumulative counts with event-time timers."""
+    spark = clicks.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    timed = (clicks.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+             .withColumn("event_time", F.timestamp_millis("ts"))
+             .withWatermark("event_time", watermark_delay)
+             .select("user_name", "click_id", "ts", "event_time"))
+    return timed.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=PeriodicCount(delay_ms), outputStructType=PV_OUT,
+        outputMode="Append", timeMode="EventTime")

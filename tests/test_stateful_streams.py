@@ -61,3 +61,37 @@ def test_order_timeout_stream_equals_batch(spark, small_dir):
     got = spark.table("order_stream")
     expected = patterns.order_timeout_detection(spark, small_dir)
     assert spark_rows(got) == spark_rows(expected)
+
+
+def _click_files(spark, data_dir):
+    from evflow.sources.tables import page_clicks
+    return _arrival_files(spark, page_clicks(spark, data_dir), "click_id")
+
+
+def test_count_windows_stream_equal_batch(spark, small_dir):
+    from evflow.plans import click_running
+    from evflow.streaming.stateful import count_window_stream, every_n_average_stream
+    work, src = _click_files(spark, small_dir)
+    run_to_completion(count_window_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck1"), query_name="cw_stream")
+    assert spark_rows(spark.table("cw_stream")) == \
+        spark_rows(click_running.count_window(spark, small_dir))
+    run_to_completion(every_n_average_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck2"), query_name="e5_stream")
+    assert spark_rows(spark.table("e5_stream")) == \
+        spark_rows(click_running.every_five_avg_timestamp(spark, small_dir))
+
+
+def test_periodic_pv_stream_equals_batch(spark, small_dir):
+    from evflow.plans import click_running
+    from evflow.sources.tables import page_clicks
+    from evflow.streaming.stateful import periodic_pv_stream
+    work, src = _click_files(spark, small_dir)
+    # a far-future row (made up for the test) fires every real timer
+    sentinel = spark.createDataFrame([(1, "~sentinel", "/x", 4102444800000, None)],
+                                     page_clicks(spark, small_dir).schema)
+    sentinel.coalesce(1).write.mode("append").parquet(src)
+    run_to_completion(periodic_pv_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck"), query_name="pv_stream")
+    got = spark.table("pv_stream").where("user_name != '~sentinel'")
+    assert spark_rows(got) == spark_rows(click_running.periodic_user_pv(spark, small_dir))
