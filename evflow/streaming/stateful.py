@@ -69,6 +69,10 @@ class OrderedReleaseProcessor(StatefulProcessor):
                     self.handle.registerTimer(int(t))
         return iter([])
 
+    def order_key(self, ts_i: int, id_i: int):
+        """Release order of buffered rows: (time, id) unless overridden."""
+        return lambda r: (r[ts_i], r[id_i])
+
     def extra_timers(self, row: tuple) -> list[int]:
         """More event times at which this key must be woken up."""
         return []
@@ -86,7 +90,7 @@ class OrderedReleaseProcessor(StatefulProcessor):
         names = [f.name for f in self.row_schema.fields]
         ts_i, id_i = names.index("ts"), names.index(self.id_col)
         held = list(self.pending.get()) if self.pending.exists() else []
-        ready = sorted((r for r in held if r[ts_i] <= limit), key=lambda r: (r[ts_i], r[id_i]))
+        ready = sorted((r for r in held if r[ts_i] <= limit), key=self.order_key(ts_i, id_i))
         rest = [r for r in held if r[ts_i] > limit]
         carry = list(self.carry.get()) if self.carry.exists() else []
         out: list[tuple] = []
@@ -383,3 +387,95 @@ def periodic_pv_stream(clicks: DataFrame, delay_ms: int = 10_000,
     return timed.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=PeriodicCount(delay_ms), outputStructType=PV_OUT,
         outputMode="Append", timeMode="EventTime")
+
+
+PAY_ROW = StructType([StructField("rid", LongType()), StructField("side", LongType()),
+                      StructField("ts", LongType())])
+# Carry rows: kind 0/1 = pending app/gateway row (rid, ts); kind 2 = armed timer at ts.
+PAY_CARRY = StructType([StructField("kind", LongType()), StructField("rid", LongType()),
+                        StructField("ts", LongType())])
+RECONCILE_OUT = StructType([
+    StructField("order_id", StringType()), StructField("outcome", StringType()),
+    StructField("app_payment_id", LongType()), StructField("gateway_payment_id", LongType()),
+    StructField("app_ts", LongType()), StructField("gateway_ts", LongType())])
+
+
+class Reconcile(OrderedReleaseProcessor):
+    """Streaming two-sided reconciliation per order (see
+    ``evflow.operators.reconcile``): pending rows and armed timers live in
+    keyed state, rows are applied in (ts, side, id) order as the watermark
+    passes them, and a timer at T fires before any row later than T."""
+
+    row_schema = PAY_ROW
+    carry_schema = PAY_CARRY
+    id_col = "rid"
+    output_columns = [f.name for f in RECONCILE_OUT.fields]
+
+    def __init__(self, wait_ms: int = 5_000):
+        self.wait_ms = wait_ms
+
+    def _fire(self, key, pending, timers, until):
+        out = []
+        while timers and (until is None or timers[0] <= until):
+            timers.pop(0)
+            if 0 in pending:
+                rid, ts = pending.pop(0)
+                out.append((key[0], "missing_gateway", rid, None, ts, None))
+            if 1 in pending:
+                rid, ts = pending.pop(1)
+                out.append((key[0], "missing_app", None, rid, None, ts))
+        return out
+
+    @staticmethod
+    def _unpack(carry):
+        pending = {k: (rid, ts) for k, rid, ts in carry if k in (0, 1)}
+        timers = sorted(ts for k, _, ts in carry if k == 2)
+        return pending, timers
+
+    @staticmethod
+    def _pack(pending, timers):
+        return [(k, rid, ts) for k, (rid, ts) in pending.items()] + [(2, None, t) for t in timers]
+
+    def step(self, key, carry, row):
+        rid, side, ts = row
+        pending, timers = self._unpack(carry)
+        out = self._fire(key, pending, timers, ts - 1)
+        other = 1 - side
+        if other in pending:
+            orid, ots = pending.pop(other)
+            out.append((key[0], "matched", rid, orid, ts, ots) if side == 0 else
+                       (key[0], "matched", orid, rid, ots, ts))
+        else:
+            pending[side] = (rid, ts)
+            timers.append(ts + self.wait_ms)
+            timers.sort()
+            self.handle.registerTimer(int(ts + self.wait_ms))
+        return self._pack(pending, timers), out
+
+    def order_key(self, ts_i: int, id_i: int):
+        return lambda r: (r[2], r[1], r[0])
+
+    def advance(self, key, carry, limit):
+        pending, timers = self._unpack(carry)
+        out = self._fire(key, pending, timers, limit)
+        return self._pack(pending, timers), out
+
+
+def reconcile_stream(app: DataFrame, gateway: DataFrame, wait_ms: int = 5_000,
+                     delay: str = "30 minutes") -> DataFrame:
+    """Streaming reconciliation of app and gateway payment streams keyed by
+    order id (append mode). Pending rows and timers are checkpointed with
+    the query, so a restarted query resumes them."""
+    spark = app.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    a = app.where(F.col("ts").isNotNull()).select(
+        "order_id", F.col("app_payment_id").alias("rid"), F.lit(0).cast("bigint").alias("side"),
+        "ts")
+    g = gateway.where(F.col("ts").isNotNull()).select(
+        "order_id", F.col("gateway_payment_id").alias("rid"),
+        F.lit(1).cast("bigint").alias("side"), "ts")
+    rows = (a.unionByName(g).withColumn("event_time", F.timestamp_millis("ts"))
+            .withWatermark("event_time", delay))
+    return rows.groupBy("order_id").transformWithStateInPandas(
+        statefulProcessor=Reconcile(wait_ms), outputStructType=RECONCILE_OUT,
+        outputMode="Append", timeMode="EventTime")

@@ -95,3 +95,38 @@ def test_periodic_pv_stream_equals_batch(spark, small_dir):
                       os.path.join(work, "ck"), query_name="pv_stream")
     got = spark.table("pv_stream").where("user_name != '~sentinel'")
     assert spark_rows(got) == spark_rows(click_running.periodic_user_pv(spark, small_dir))
+
+
+def _payment_sources(spark, data_dir):
+    from evflow.sources.tables import app_payments, gateway_payments
+    app, gw = app_payments(spark, data_dir), gateway_payments(spark, data_dir)
+    work_a, src_a = _arrival_files(spark, app, "app_payment_id")
+    work_g, src_g = _arrival_files(spark, gw, "gateway_payment_id")
+    # far-future rows (made up for the test) fire every real timer
+    spark.createDataFrame([(1, "~sentinel", "app", 4102444800000, None)], app.schema) \
+        .coalesce(1).write.mode("append").parquet(src_a)
+    spark.createDataFrame([(1, "~sentinel", "third-party", "success", 4102444800000, None)],
+                          gw.schema).coalesce(1).write.mode("append").parquet(src_g)
+    return work_a, src_a, src_g
+
+
+def test_reconcile_stream_with_restart_equals_batch(spark, small_dir):
+    from evflow.plans import payments
+    from evflow.streaming.stateful import reconcile_stream
+    work, src_a, src_g = _payment_sources(spark, small_dir)
+    ck, out = os.path.join(work, "ck"), os.path.join(work, "out")
+
+    def start(available_now):
+        q = reconcile_stream(folder_stream(spark, src_a, "app_payments", 1),
+                             folder_stream(spark, src_g, "gateway_payments", 1))
+        w = (q.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ck))
+        return w.trigger(availableNow=True).start() if available_now else w.start()
+
+    first = start(False)
+    while first.lastProgress is None or first.lastProgress["batchId"] < 1:
+        first.awaitTermination(0.5)
+    first.stop()
+    start(True).awaitTermination()
+    got = spark.read.parquet(out).where("order_id != '~sentinel'")
+    assert spark_rows(got) == spark_rows(payments.payment_reconciliation(spark, small_dir))
