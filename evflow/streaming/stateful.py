@@ -479,3 +479,106 @@ def reconcile_stream(app: DataFrame, gateway: DataFrame, wait_ms: int = 5_000,
     return rows.groupBy("order_id").transformWithStateInPandas(
         statefulProcessor=Reconcile(wait_ms), outputStructType=RECONCILE_OUT,
         outputMode="Append", timeMode="EventTime")
+
+
+TIMER_OUT = StructType([StructField("user_name", StringType()), StructField("kind", StringType()),
+                        StructField("at_ms", LongType())])
+
+
+class FollowUpTimer(StatefulProcessor):
+    """An 'arrival' row per input row and an event-time timer ``delay_ms``
+    later; timers of one key at the same instant fire once."""
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            ts = [int(t) for t in pdf["ts"]]
+            for t in set(ts):
+                self.handle.registerTimer(t + self.delay_ms)
+            yield pd.DataFrame({"user_name": key[0], "kind": "arrival", "at_ms": ts})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"user_name": [key[0]], "kind": ["timer"],
+                            "at_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+
+    def close(self) -> None:
+        pass
+
+
+def event_time_timer_stream(clicks: DataFrame, delay_ms: int = 10_000,
+                            watermark_delay: str = "30 minutes") -> DataFrame:
+    """Streaming arrival records and per-user event-time follow-up timers."""
+    spark = clicks.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    timed = (clicks.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+             .withColumn("event_time", F.timestamp_millis("ts"))
+             .withWatermark("event_time", watermark_delay)
+             .select("user_name", "ts", "event_time"))
+    return timed.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=FollowUpTimer(delay_ms), outputStructType=TIMER_OUT,
+        outputMode="Append", timeMode="EventTime")
+
+
+PROFILE_OUT = StructType([
+    StructField("last_click_id", LongType()), StructField("user_name", StringType()),
+    StructField("history_len", LongType()), StructField("first_url", StringType()),
+    StructField("latest_ts", LongType()), StructField("count_text", StringType())])
+EVENT = StructType([StructField("click_id", LongType()), StructField("url", StringType()),
+                    StructField("ts", LongType())])
+
+
+class KeyedStateProfile(StatefulProcessor):
+    """The five keyed-state kinds, per click in arrival order: value state
+    (last event), list state (history), map state (count per user),
+    reducing state (first url with the newest time) and aggregating state
+    (count rendered as text)."""
+
+    def init(self, handle) -> None:
+        self.last = handle.getValueState("last", EVENT)
+        self.history = handle.getListState("history", EVENT)
+        self.counts = handle.getMapState("counts", "user string", "n long")
+        self.reduced = handle.getValueState(
+            "reduced", "url string, ts long")
+        self.aggregated = handle.getValueState("aggregated", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = []
+        for pdf in rows:
+            batch.extend(tuple(None if pd.isna(v) else v for v in r)
+                         for r in pdf[["click_id", "url", "ts"]].itertuples(index=False))
+        batch.sort(key=lambda r: r[0])
+        out = []
+        user = key[0]
+        n = self.counts.getValue((user,))[0] if self.counts.containsKey((user,)) else 0
+        agg = self.aggregated.get()[0] if self.aggregated.exists() else 0
+        reduced = self.reduced.get() if self.reduced.exists() else None
+        for r in batch:
+            self.last.update(r)
+            self.history.appendValue(r)
+            n += 1
+            agg += 1
+            reduced = (r[1], r[2]) if reduced is None else (reduced[0], r[2])
+            out.append((r[0], user, n, reduced[0], r[2], f"count: {agg}"))
+        if batch:
+            self.counts.updateValue((user,), (n,))
+            self.aggregated.update((agg,))
+            self.reduced.update(reduced)
+            yield pd.DataFrame.from_records(out, columns=[f.name for f in PROFILE_OUT.fields])
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_state_profile_stream(clicks: DataFrame) -> DataFrame:
+    """Streaming per-click keyed-state snapshots (arrival order)."""
+    spark = clicks.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    rows = clicks.where(F.col("user_name").isNotNull()).select("user_name", "click_id", "url", "ts")
+    return rows.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=KeyedStateProfile(), outputStructType=PROFILE_OUT,
+        outputMode="Append", timeMode="None")

@@ -130,3 +130,28 @@ def test_reconcile_stream_with_restart_equals_batch(spark, small_dir):
     start(True).awaitTermination()
     got = spark.read.parquet(out).where("order_id != '~sentinel'")
     assert spark_rows(got) == spark_rows(payments.payment_reconciliation(spark, small_dir))
+
+
+def test_event_time_timer_stream_equals_batch(spark, small_dir):
+    from evflow.plans import click_running
+    from evflow.sources.tables import page_clicks
+    from evflow.streaming.stateful import event_time_timer_stream
+    work, src = _click_files(spark, small_dir)
+    # a far-future row (made up for the test) fires every real timer
+    spark.createDataFrame([(1, "~sentinel", "/x", 4102444800000, None)],
+                          page_clicks(spark, small_dir).schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    run_to_completion(event_time_timer_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck"), query_name="timer_stream")
+    got = spark.table("timer_stream").where("user_name != '~sentinel'")
+    assert spark_rows(got) == spark_rows(click_running.event_time_timer(spark, small_dir))
+
+
+def test_keyed_state_profile_stream_equals_batch(spark, small_dir):
+    from evflow.plans import click_running
+    from evflow.streaming.stateful import keyed_state_profile_stream
+    work, src = _click_files(spark, small_dir)
+    run_to_completion(keyed_state_profile_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck"), query_name="profile_stream")
+    assert spark_rows(spark.table("profile_stream")) == \
+        spark_rows(click_running.keyed_state_profile(spark, small_dir))
