@@ -155,3 +155,30 @@ def test_keyed_state_profile_stream_equals_batch(spark, small_dir):
                       os.path.join(work, "ck"), query_name="profile_stream")
     assert spark_rows(spark.table("profile_stream")) == \
         spark_rows(click_running.keyed_state_profile(spark, small_dir))
+
+
+def test_stream_joins_equal_batch(spark, small_dir):
+    from evflow.plans import joins
+    from evflow.sources.tables import order_events, page_clicks
+    from evflow.streaming.joins import interval_join_stream, window_join_stream
+    work_c, src_c = _click_files(spark, small_dir)
+    work_o, src_o = _arrival_files(spark, order_events(spark, small_dir), "event_id")
+    # far-future rows (made up for the test) move both watermarks past all real rows
+    spark.createDataFrame([(1, "~s", "/x", 4102444800000, None)],
+                          page_clicks(spark, small_dir).schema) \
+        .coalesce(1).write.mode("append").parquet(src_c)
+    spark.createDataFrame([(1, "~s", "~s", "modify", 4102444800000, None)],
+                          order_events(spark, small_dir).schema) \
+        .coalesce(1).write.mode("append").parquet(src_o)
+    clicks = folder_stream(spark, src_c, "page_clicks", 1)
+    orders = folder_stream(spark, src_o, "order_events", 1)
+    pays = orders.where(F.col("event_type") == "pay")
+    run_to_completion(window_join_stream(pays, clicks), os.path.join(work_c, "ck1"),
+                      query_name="wj_stream")
+    assert spark_rows(spark.table("wj_stream")) == \
+        spark_rows(joins.window_join_clicks_orders(spark, small_dir))
+    creates = orders.where(F.col("event_type") == "create")
+    run_to_completion(interval_join_stream(creates, clicks), os.path.join(work_c, "ck2"),
+                      query_name="ij_stream")
+    assert spark_rows(spark.table("ij_stream")) == \
+        spark_rows(joins.interval_join_orders_clicks(spark, small_dir))
