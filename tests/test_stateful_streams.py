@@ -182,3 +182,19 @@ def test_stream_joins_equal_batch(spark, small_dir):
                       query_name="ij_stream")
     assert spark_rows(spark.table("ij_stream")) == \
         spark_rows(joins.interval_join_orders_clicks(spark, small_dir))
+
+
+def test_topic_etl_stream_equals_batch(spark, small_dir):
+    from evflow.plans import feed
+    from evflow.sources.tables import click_feed
+    from evflow.streaming.topic import topic_etl_stream
+    work, src = _arrival_files(spark, click_feed(spark, small_dir), "feed_id")
+    out, quarantine = os.path.join(work, "events"), os.path.join(work, "quarantine")
+    q = topic_etl_stream(folder_stream(spark, src, "click_feed", 1), out, quarantine,
+                         os.path.join(work, "ck"), available_now=True)
+    q.awaitTermination()
+    cols = ["kafka_partition", "kafka_offset", "value"]
+    assert spark_rows(spark.read.parquet(out).select(cols)) == \
+        spark_rows(feed.topic_click_etl(spark, small_dir))
+    assert spark_rows(spark.read.parquet(quarantine).select(cols)) == \
+        spark_rows(feed.topic_quarantine(spark, small_dir))
