@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evflow.functions.time import HOUR_MS, DAY_MS, floor_avg, truncate_to_second
+from evflow.functions.time import DAY_MS, HOUR_MS, floor_avg
 from evflow.operators.ranking import global_top_n, top_n
 from evflow.operators.windows import (START, assign_cumulating, assign_sliding,
                                       bounds, window_counts)

@@ -16,7 +16,6 @@ from evflow.sinks.keyvalue import latest_per_key
 from evflow.sources.tables import SCHEMAS, page_clicks
 from evflow.streaming.sources import table_stream
 
-CLICK_COLUMNS = ["click_id", "user_name", "url", "ts", "ingest_ts"]
 
 
 def click_text_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
