@@ -80,14 +80,29 @@ def java_string_hash_fold(text: Column | str) -> Column:
 
 def java_timestamp_text(ms: Column | str) -> Column:
     """UTC ``yyyy-MM-dd HH:mm:ss.f`` with trailing zeros of the fraction
-    removed but at least one digit kept; null gives 'null'."""
+    removed but at least one digit kept; null gives 'null'.
+
+    Built from integer day and time-of-day arithmetic on the epoch value,
+    so the text does not depend on the session time zone.
+    """
     ms = _c(ms)
+    day_ms = F.lit(86_400_000)
+    days = ((ms - F.pmod(ms, day_ms)) / day_ms).cast("int")
+    of_day = F.pmod(ms, day_ms)
+    secs = (of_day / 1000).cast("bigint")
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two((secs / 3600).cast("bigint")),
+                        two(F.pmod((secs / 60).cast("bigint"), F.lit(60))),
+                        two(F.pmod(secs, F.lit(60))))
     frac = F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0")
     frac = F.regexp_replace(frac, "0+\\z", "")
     frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    text = F.concat(F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd HH:mm:ss"),
+    text = F.concat(F.date_from_unix_date(days).cast("string"), F.lit(" "), clock,
                     F.lit("."), frac)
-    return F.coalesce(text, F.lit("null"))
+    return F.when(ms.isNull(), F.lit("null")).otherwise(text)
 
 
 def format_event(user: Column | str, url: Column | str, ts_ms: Column | str) -> Column:

@@ -172,3 +172,18 @@ def test_partition_placement(spark, small_dir):
     sizes = even.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()
     total = sum(r[1] for r in sizes)
     assert len(sizes) == 4 and all(abs(r[1] - total / 4) <= total * 0.05 for r in sizes)
+
+
+def test_format_event_ignores_session_time_zone(spark):
+    from evflow.functions.strings import format_event
+    df = spark.createDataFrame([("u", "/x", 1777852800617), ("v", "/y", -1777854160700)],
+                               "u string, r string, t bigint")
+    before = [r[0] for r in df.select(format_event("u", "r", "t")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [r[0] for r in df.select(format_event("u", "r", "t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert before[0] == "Event{user='u', url='/x', timestamp=2026-05-04 00:00:00.617}"
+    assert before[1] == f"Event{{user='v', url='/y', timestamp={java_ts_text(-1777854160700)}}}"
