@@ -351,10 +351,10 @@ def processing_time_window(spark: SparkSession, data_dir: str,
 
 
 PROCESSING_TIME_WINDOW_SQL = """
-SELECT user_name, date_trunc('hour', ingest_ts::TIMESTAMP) AS window_start,
-       date_trunc('hour', ingest_ts::TIMESTAMP) + INTERVAL 1 HOUR AS window_end, count(*) AS cnt
+SELECT user_name, epoch_ms(epoch_ms(ingest_ts) // 3600000 * 3600000) AS window_start,
+       epoch_ms(epoch_ms(ingest_ts) // 3600000 * 3600000 + 3600000) AS window_end, count(*) AS cnt
 FROM page_clicks WHERE user_name IS NOT NULL
-GROUP BY user_name, date_trunc('hour', ingest_ts::TIMESTAMP)
+GROUP BY user_name, epoch_ms(ingest_ts) // 3600000
 """
 
 # ------------------------------------------------------- grouped counts
