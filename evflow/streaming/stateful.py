@@ -582,3 +582,69 @@ def keyed_state_profile_stream(clicks: DataFrame) -> DataFrame:
     return rows.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=KeyedStateProfile(), outputStructType=PROFILE_OUT,
         outputMode="Append", timeMode="None")
+
+
+CHANGELOG_OUT = StructType([StructField("click_id", LongType()), StructField("op", StringType()),
+                            StructField("user_name", StringType()), StructField("cnt", LongType())])
+SLIDING_COUNT_OUT = StructType([
+    StructField("user_name", StringType()), StructField("at_click_id", LongType()),
+    StructField("cnt", LongType()), StructField("first_click_id", LongType())])
+ID_ROW = StructType([StructField("v", LongType())])
+
+
+class UrlCountChangelog(ArrivalFoldProcessor):
+    """Changelog of a per-key count of rows with a URL: '+I' on the key's
+    first row, then '-U'/'+U' whenever the count rises (retractions as
+    data). The carry is (rows, count)."""
+
+    row_schema = CLICK_ROW
+    carry_schema = COUNTER
+    id_col = "click_id"
+    output_columns = [f.name for f in CHANGELOG_OUT.fields]
+
+    def step(self, key, carry, row):
+        rows, n, _ = carry[0] if carry else (0, 0, None)
+        rows += 1
+        out = []
+        if row[1] is not None:
+            n += 1
+        if rows == 1:
+            out.append((row[0], "+I", key[0], n))
+        elif row[1] is not None:
+            out += [(row[0], "-U", key[0], n - 1), (row[0], "+U", key[0], n)]
+        return [(rows, n, None)], out
+
+
+class SlidingCountWindow(ArrivalFoldProcessor):
+    """Every ``slide``-th row of a key, the count of its last ``size`` rows
+    and the first id among them. The carry holds the last ``size - 1`` ids
+    and the row count (as a final id-less entry)."""
+
+    row_schema = CLICK_ROW
+    carry_schema = COUNTER
+    id_col = "click_id"
+    output_columns = [f.name for f in SLIDING_COUNT_OUT.fields]
+
+    def __init__(self, size: int = 10, slide: int = 2):
+        self.size, self.slide = size, slide
+
+    def step(self, key, carry, row):
+        n = carry[-1][0] if carry else 0
+        ids = [c[2] for c in carry[:-1]] if carry else []
+        n += 1
+        ids = (ids + [row[0]])[-self.size:]
+        out = []
+        if n % self.slide == 0:
+            out.append((key[0], row[0], len(ids), ids[0]))
+        keep = ids[-(self.size - 1):] if self.size > 1 else []
+        return [(0, 0, i) for i in keep] + [(n, 0, None)], out
+
+
+def click_changelog_stream(clicks: DataFrame) -> DataFrame:
+    """Streaming changelog of the per-user count of clicks with a URL."""
+    return _arrival_fold(clicks, UrlCountChangelog(), CHANGELOG_OUT)
+
+
+def sliding_count_window_stream(clicks: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    """Streaming sliding count window per user (arrival order)."""
+    return _arrival_fold(clicks, SlidingCountWindow(size, slide), SLIDING_COUNT_OUT)

@@ -198,3 +198,40 @@ def test_topic_etl_stream_equals_batch(spark, small_dir):
         spark_rows(feed.topic_click_etl(spark, small_dir))
     assert spark_rows(spark.read.parquet(quarantine).select(cols)) == \
         spark_rows(feed.topic_quarantine(spark, small_dir))
+
+
+def test_changelog_and_sliding_count_streams_equal_batch(spark, small_dir):
+    from evflow.plans import click_running
+    from evflow.streaming.stateful import click_changelog_stream, sliding_count_window_stream
+    work, src = _click_files(spark, small_dir)
+    run_to_completion(click_changelog_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck1"), query_name="changelog_stream")
+    assert spark_rows(spark.table("changelog_stream")) == \
+        spark_rows(click_running.click_changelog(spark, small_dir))
+    run_to_completion(sliding_count_window_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck2"), query_name="scw_stream")
+    assert spark_rows(spark.table("scw_stream")) == \
+        spark_rows(click_running.sliding_count_window(spark, small_dir))
+
+
+def test_text_and_csv_file_sources(spark, small_dir):
+    from evflow.sources.text import read_csv_table, read_csv_stream, read_text_stream
+    work = tempfile.mkdtemp(prefix="run-")
+    folder = os.path.join(work, "clicks")
+    os.makedirs(folder)
+    # the classic click file, with a space after each comma
+    lines = ["Mary, ./home, 1000", "Alice, ./cart, 2000", "Bob, ./prod?id=100, 3000",
+             "Bob, ./cart, 4000"]
+    with open(os.path.join(folder, "clicks.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    schema = "user_name string, url string, ts bigint"
+    table = read_csv_table(spark, folder, schema)
+    assert sorted(tuple(r) for r in table.collect()) == [
+        ("Alice", "./cart", 2000), ("Bob", "./cart", 4000), ("Bob", "./prod?id=100", 3000),
+        ("Mary", "./home", 1000)]
+    run_to_completion(read_csv_stream(spark, folder, schema), os.path.join(work, "ck1"),
+                      query_name="csv_stream")
+    assert spark.table("csv_stream").count() == 4
+    run_to_completion(read_text_stream(spark, folder), os.path.join(work, "ck2"),
+                      query_name="text_stream")
+    assert sorted(r[0] for r in spark.table("text_stream").collect()) == sorted(lines)
