@@ -648,3 +648,56 @@ def click_changelog_stream(clicks: DataFrame) -> DataFrame:
 def sliding_count_window_stream(clicks: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """Streaming sliding count window per user (arrival order)."""
     return _arrival_fold(clicks, SlidingCountWindow(size, slide), SLIDING_COUNT_OUT)
+
+
+ACTION_ROW = StructType([StructField("action_id", LongType()), StructField("action", StringType()),
+                         StructField("ingest_us", LongType())])
+ACTION_PAIR_OUT = StructType([
+    StructField("action_id", LongType()), StructField("user_id", StringType()),
+    StructField("prev_action", StringType()), StructField("action", StringType()),
+    StructField("ingest_us", LongType())])
+
+
+class PreviousAction(ArrivalFoldProcessor):
+    """Pairs each action with the key's previous action (value state)."""
+
+    row_schema = ACTION_ROW
+    carry_schema = ACTION_ROW
+    id_col = "action_id"
+    output_columns = [f.name for f in ACTION_PAIR_OUT.fields]
+
+    def step(self, key, carry, row):
+        out = [(row[0], key[0], carry[0][1], row[1], row[2])] if carry else []
+        return [row], out
+
+
+def action_pairs_stream(actions: DataFrame) -> DataFrame:
+    """Each action (except a user's first) with the previous action of the
+    same user in arrival order, as an append stream."""
+    spark = actions.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    rows = actions.select("user_id", "action_id", "action",
+                          F.unix_micros("ingest_ts").alias("ingest_us"))
+    pairs = rows.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=PreviousAction(), outputStructType=ACTION_PAIR_OUT,
+        outputMode="Append", timeMode="None")
+    return pairs.withColumn("ingest_ts", F.timestamp_micros("ingest_us")).drop("ingest_us")
+
+
+def rule_match_stream(actions: DataFrame, load_rules, output: str, checkpoint: str,
+                      newest_only: bool = True, available_now: bool = False):
+    """Match streaming action pairs against the rule table as it stands at
+    each micro-batch (``load_rules()`` re-reads it, so newly published rules
+    apply from the next batch on); matches are written per batch id."""
+    from evflow.operators.joins import match_rules
+    pairs = action_pairs_stream(actions)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        m = match_rules(batch, load_rules(), "ingest_ts", newest_only)
+        (m.select("action_id", "user_id", "prev_action", "action", "rule_id")
+         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+
+    writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -4,6 +4,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from evflow.plans import patterns
@@ -235,3 +236,20 @@ def test_text_and_csv_file_sources(spark, small_dir):
     run_to_completion(read_text_stream(spark, folder), os.path.join(work, "ck2"),
                       query_name="text_stream")
     assert sorted(r[0] for r in spark.table("text_stream").collect()) == sorted(lines)
+
+
+@pytest.mark.parametrize("newest_only", [True, False])
+def test_rule_match_stream_equals_batch(spark, small_dir, newest_only):
+    from evflow.plans import joins
+    from evflow.sources.tables import action_rules, user_actions
+    from evflow.streaming.stateful import rule_match_stream
+    work, src = _arrival_files(spark, user_actions(spark, small_dir), "action_id")
+    out = os.path.join(work, "matches")
+    q = rule_match_stream(folder_stream(spark, src, "user_actions", 1),
+                          lambda: action_rules(spark, small_dir), out,
+                          os.path.join(work, "ck"), newest_only, available_now=True)
+    q.awaitTermination()
+    batch = joins.behavior_rule_match(spark, small_dir) if newest_only else \
+        joins.behavior_rule_match_all(spark, small_dir)
+    cols = ["action_id", "user_id", "prev_action", "action", "rule_id"]
+    assert spark_rows(spark.read.parquet(out).select(cols)) == spark_rows(batch)
