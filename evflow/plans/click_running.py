@@ -18,7 +18,7 @@ from evflow.functions.time import floor_avg
 from evflow.operators.ordered import (DEFAULT_TIME_WIDTH_MS, drop_frame_columns,
                                       framed_rows, id_bucket, prefix_fold,
                                       previous_row, row_number_by_key, time_bucket)
-from evflow.operators.sequential import walk_sorted_groups
+from evflow.operators.sequential import GroupFold, fold_sorted_groups
 from evflow.sources.tables import page_clicks
 
 HOUR_US = 3_600_000_000
@@ -419,20 +419,32 @@ _PV_SCHEMA = StructType([StructField("user_name", StringType()),
                          StructField("local_cnt", LongType())])
 
 
-def _periodic_deadlines(delay_ms: int):
-    import numpy as np
+class _PeriodicDeadlines(GroupFold):
+    """Walk one run's times in order: the first row arms a deadline
+    ``delay`` later; the first row after a deadline reports it and re-arms.
+    State: (current deadline, rows so far in the run)."""
 
-    def run(key: tuple, cols: dict) -> list[tuple]:
-        ts = cols["ts"].astype("int64")
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def start(self, key):
+        return (None, 0)
+
+    def rows(self, key, state, cols):
+        deadline, count = state
         out = []
-        i = 0
-        while i < len(ts):
-            d = int(ts[i]) + delay_ms
-            j = int(np.searchsorted(ts, d, side="right"))
-            out.append((key[0], key[1], d, j))
-            i = j
-        return out
-    return run
+        for t in cols["ts"].tolist():
+            if deadline is not None and t > deadline:
+                out.append((key[0], key[1], deadline, count))
+                deadline = None
+            if deadline is None:
+                deadline = t + self.delay_ms
+            count += 1
+        return (deadline, count), out
+
+    def finish(self, key, state):
+        deadline, count = state
+        return [(key[0], key[1], deadline, count)] if deadline is not None else []
 
 
 def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
@@ -441,9 +453,10 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
 
     A gap longer than the delay always re-arms, so each user's clicks split
     into independent runs at such gaps (found with skew-safe prefix folds).
-    Inside a run the arming chain is sequential; runs are walked over sorted
-    partitions with a sorted array search; counts before the run come from a running sum
-    over the per-run sizes.
+    Inside a run the arming chain is sequential; runs are folded in order
+    over sorted partitions, chunk by chunk, so a long run is streamed
+    rather than held in memory; counts before the run come from a running
+    sum over the per-run sizes.
     """
     clicks = (_clicks_with_user(spark, data_dir).where(F.col("ts").isNotNull())
               .select("click_id", "user_name", "ts"))
@@ -456,8 +469,8 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
     runs = prefix_fold(prev, ["user_name"], order, bucket,
                        {"session_start_ms": ("max", starts)})
     runs = runs.select("user_name", "session_start_ms", "ts")
-    local = walk_sorted_groups(runs, ["user_name", "session_start_ms"], ["ts"],
-                               _periodic_deadlines(delay_ms), _PV_SCHEMA)
+    local = fold_sorted_groups(runs, ["user_name", "session_start_ms"], ["ts"],
+                               _PeriodicDeadlines(delay_ms), _PV_SCHEMA)
     # The last deadline of a run covers every row of the run, so the run
     # sizes come from the walk's own output (no second pass over the rows).
     sizes = local.groupBy("user_name", "session_start_ms").agg(F.max("local_cnt").alias("n"))
