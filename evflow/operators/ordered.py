@@ -33,9 +33,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket widths. An arrival id shifted right by 38 bits spans about 65 s when
-# ids carry milliseconds in their bits above 22; event times use 60 s.
+# ids carry milliseconds in their bits above 22; event times use 60 s. Both
+# can be set per session (narrower buckets for larger data, so that one hot
+# key's rows per bucket fit a task): see ``ID_SHIFT_CONF`` and
+# ``TIME_WIDTH_CONF``.
 DEFAULT_ID_SHIFT = 38
 DEFAULT_TIME_WIDTH_MS = 60_000
+ID_SHIFT_CONF = "spark.evflow.ordered.idShift"
+TIME_WIDTH_CONF = "spark.evflow.ordered.timeWidthMs"
 
 KEY = "_ord_key"
 BUCKET = "_ord_bucket"
@@ -43,15 +48,26 @@ BUCKET = "_ord_bucket"
 _FOLDS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def id_bucket(col: Column | str, shift: int = DEFAULT_ID_SHIFT) -> Column:
+def _session_int(key: str, default: int) -> int:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return default
+    return int(spark.conf.get(key, str(default)))
+
+
+def id_bucket(col: Column | str, shift: int | None = None) -> Column:
     """Bucket for an order by an increasing arrival id."""
     c = F.col(col) if isinstance(col, str) else col
+    shift = shift if shift is not None else _session_int(ID_SHIFT_CONF, DEFAULT_ID_SHIFT)
     return F.shiftright(c, shift)
 
 
-def time_bucket(col: Column | str, width_ms: int = DEFAULT_TIME_WIDTH_MS) -> Column:
+def time_bucket(col: Column | str, width_ms: int | None = None) -> Column:
     """Bucket for an order by epoch-millisecond event time."""
     c = F.col(col) if isinstance(col, str) else col
+    if width_ms is None:
+        width_ms = _session_int(TIME_WIDTH_CONF, DEFAULT_TIME_WIDTH_MS)
     return ((c - F.pmod(c, F.lit(width_ms))) / F.lit(width_ms)).cast("bigint")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from evflow.functions.time import floor_avg
-from evflow.operators.ordered import (DEFAULT_TIME_WIDTH_MS, drop_frame_columns,
+from evflow.operators.ordered import (drop_frame_columns,
                                       framed_rows, id_bucket, prefix_fold,
                                       previous_row, row_number_by_key, time_bucket)
 from evflow.operators.sequential import GroupFold, fold_sorted_groups
@@ -284,7 +284,7 @@ def _frame_over_user(spark: SparkSession, data_dir: str, preceding: int = 3):
     clicks = page_clicks(spark, data_dir).where(F.col("ts").isNotNull()) \
         .select("click_id", "user_name", "url", "ts")
     numbered = row_number_by_key(clicks, ["user_name"], ["ts", "click_id"],
-                                 time_bucket("ts", DEFAULT_TIME_WIDTH_MS))
+                                 time_bucket("ts"))
     return framed_rows(numbered, ["user_name"], "rn", preceding, 0)
 
 
@@ -344,7 +344,7 @@ def session_window_clicks(spark: SparkSession, data_dir: str,
     clicks = (_clicks_with_user(spark, data_dir).where(F.col("ts").isNotNull())
               .select("click_id", "user_name", "ts"))
     order = ["ts", "click_id"]
-    bucket = time_bucket("ts", DEFAULT_TIME_WIDTH_MS)
+    bucket = time_bucket("ts")
     prev = prefix_fold(clicks, ["user_name"], order, bucket,
                        {"prev_ts": ("max", F.col("ts"))}, inclusive=False)
     starts = F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms),
@@ -461,7 +461,7 @@ def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000)
     clicks = (_clicks_with_user(spark, data_dir).where(F.col("ts").isNotNull())
               .select("click_id", "user_name", "ts"))
     order = ["ts", "click_id"]
-    bucket = time_bucket("ts", DEFAULT_TIME_WIDTH_MS)
+    bucket = time_bucket("ts")
     prev = prefix_fold(clicks, ["user_name"], order, bucket,
                        {"prev_ts": ("max", F.col("ts"))}, inclusive=False)
     starts = F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > delay_ms),

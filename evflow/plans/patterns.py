@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evflow.functions.time import DAY_MS, HOUR_MS
-from evflow.operators.ordered import (DEFAULT_TIME_WIDTH_MS, drop_frame_columns,
+from evflow.operators.ordered import (drop_frame_columns,
                                       framed_rows, prefix_fold, row_number_by_key,
                                       time_bucket)
 from evflow.sources.tables import login_attempts, order_events
@@ -30,7 +30,7 @@ def fail_matches(attempts: DataFrame, times: int = 3, fail_value: str = "fail")
     timed = attempts.where(F.col("ts").isNotNull()) \
         .select("attempt_id", "user_id", "ip_address", "event_type", "ts")
     numbered = row_number_by_key(timed, ["user_id"], ["ts", "attempt_id"],
-                                 time_bucket("ts", DEFAULT_TIME_WIDTH_MS))
+                                 time_bucket("ts"))
     rows, w, own = framed_rows(numbered, ["user_id"], "rn", 0, times - 1)
     ahead = w.rowsBetween(0, times - 1)
     item = F.struct(F.col("rn"), F.col("event_type"), F.col("attempt_id"),
@@ -120,7 +120,7 @@ def order_timeouts(events: DataFrame, within_ms: int = PAY_WITHIN_MS) -> DataFra
     timed = events.where(F.col("ts").isNotNull()) \
         .select("event_id", "user_id", "order_id", "event_type", "ts")
     pay = F.when(F.col("event_type") == "pay", F.struct(F.col("ts"), F.col("event_id")))
-    rev_bucket = -time_bucket("ts", DEFAULT_TIME_WIDTH_MS)
+    rev_bucket = -time_bucket("ts")
     out = prefix_fold(timed, ["order_id"], [F.desc("ts"), F.desc("event_id")], rev_bucket,
                       {"next_pay": ("min", pay)}, inclusive=False)
     creates = out.where(F.col("event_type") == "create")

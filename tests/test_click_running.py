@@ -79,3 +79,18 @@ def test_ordered_fold_crosses_buckets(spark):
             s += v
             m = max(m, v)
             assert got[(k, i)] == (s, m, 0)
+
+
+def test_bucket_width_from_session(spark, small_dir):
+    """Narrow and wide buckets give the same rows."""
+    from evflow.operators.ordered import ID_SHIFT_CONF, TIME_WIDTH_CONF
+    base = spark_rows(cr.over_rows_avg(spark, small_dir))
+    counts = spark_rows(cr.running_click_count(spark, small_dir))
+    spark.conf.set(ID_SHIFT_CONF, "30")
+    spark.conf.set(TIME_WIDTH_CONF, "1000")
+    try:
+        assert spark_rows(cr.over_rows_avg(spark, small_dir)) == base
+        assert spark_rows(cr.running_click_count(spark, small_dir)) == counts
+    finally:
+        spark.conf.unset(ID_SHIFT_CONF)
+        spark.conf.unset(TIME_WIDTH_CONF)
