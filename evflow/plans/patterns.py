@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evflow.functions.time import DAY_MS, HOUR_MS
+from evflow.functions.time import DAY_MS, HOUR_MS, floor_avg
 from evflow.operators.ordered import (drop_frame_columns,
                                       framed_rows, prefix_fold, row_number_by_key,
                                       time_bucket)
@@ -181,3 +181,24 @@ SELECT epoch_ms(cts - (((cts % 3600000) + 3600000) % 3600000)) AS window_start,
        CAST(count(*) FILTER (WHERE paid) AS DOUBLE) / count(*) AS paid_share
 FROM s GROUP BY 1
 """
+
+
+def order_payment_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of creation, for creates paid in time: how many, and the
+    mean (integer, floored) and largest time from create to pay in ms."""
+    t = order_timeouts(order_events(spark, data_dir)).where(F.col("status") == "paid")
+    lat = F.col("pay_ts") - F.col("create_ts")
+    agg = t.groupBy((F.col("create_ts") - F.pmod("create_ts", F.lit(HOUR_MS))).alias("h")).agg(
+        F.count(F.lit(1)).alias("paid"),
+        F.sum(lat.cast("decimal(38,0)")).alias("_s"), F.max(lat).alias("max_latency_ms"))
+    return agg.select(F.timestamp_millis("h").alias("window_start"), "paid",
+                      floor_avg(F.col("_s"), F.col("paid")).alias("avg_latency_ms"),
+                      "max_latency_ms")
+
+
+ORDER_PAYMENT_LATENCY_HOURLY_SQL = ORDER_TIMEOUT_SQL + """
+SELECT epoch_ms(cts - (((cts % 3600000) + 3600000) % 3600000)) AS window_start,
+       count(*) AS paid, CAST(sum(fp.t - cts) // count(*) AS BIGINT) AS avg_latency_ms,
+       max(fp.t - cts) AS max_latency_ms
+FROM s WHERE paid GROUP BY 1
+"""

@@ -14,6 +14,7 @@ CASES = [
     (patterns.daily_login_fail_alerts, patterns.DAILY_LOGIN_FAIL_ALERTS_SQL),
     (patterns.order_timeout_detection, patterns.ORDER_TIMEOUT_DETECTION_SQL),
     (patterns.order_timeout_rate_hourly, patterns.ORDER_TIMEOUT_RATE_HOURLY_SQL),
+    (patterns.order_payment_latency_hourly, patterns.ORDER_PAYMENT_LATENCY_HOURLY_SQL),
     (joins.window_join_clicks_orders, joins.WINDOW_JOIN_CLICKS_ORDERS_SQL),
     (joins.window_cogroup_clicks_orders, joins.WINDOW_COGROUP_CLICKS_ORDERS_SQL),
     (joins.interval_join_orders_clicks, joins.INTERVAL_JOIN_ORDERS_CLICKS_SQL),
