@@ -136,11 +136,11 @@ def test_running_aggregates(spark):
 
 def test_word_count(spark):
     from evflow.plans import text
-    lines = [(0, "words.txt", 1, "hello world"), (1, "words.txt", 2, "hello flink"),
+    lines = [(0, "words.txt", 1, "hello world"), (1, "words.txt", 2, "hello stream"),
              (2, "words.txt", 3, "hello java")]
     folder = write_tables(spark, text_lines=lines)
     assert rows_of(text.batch_word_count(spark, folder), "word", "cnt") == \
-        [("flink", 1), ("hello", 3), ("java", 1), ("world", 1)]
+        [("hello", 3), ("java", 1), ("stream", 1), ("world", 1)]
     hello = text.running_word_count(spark, folder).where("word = 'hello'")
     assert [r[0] for r in rows_of(hello, "cnt")] == [1, 2, 3]
 
