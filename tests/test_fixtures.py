@@ -4,7 +4,8 @@ Each test writes a tiny folder of tables (the same layout the jobs read)
 and checks the job's rows against hand-derived expectations: the classic
 click file of Mary, Alice and Bob, a few words, consecutive login
 failures, order payments, payment reconciliation, behaviour rules, window
-and interval joins and late rows.
+and interval joins and late rows. All rows (names, addresses, order ids)
+are made up for these tests.
 """
 
 import datetime as dt
