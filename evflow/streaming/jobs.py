@@ -51,3 +51,41 @@ def upsert_counts_to_table(counts: DataFrame, table: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """Running count per word over a stream of lines (update mode)."""
+    from evflow.functions.strings import split_on_space
+    words = lines.select(F.explode(split_on_space("value")).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def full_history_join_stream(logins: DataFrame, creates: DataFrame) -> DataFrame:
+    """Every successful login with every order creation of the same user,
+    in either arrival order: a stream-stream inner join without a
+    watermark, so both sides' history stays in state."""
+    lg = logins.where(F.col("event_type") == "success").select(
+        "user_id", "attempt_id", F.col("ts").alias("login_ts"))
+    cr = creates.where(F.col("event_type") == "create").select(
+        F.col("user_id").alias("o_user"), "event_id", F.col("ts").alias("order_ts"))
+    return lg.join(cr, lg["user_id"] == cr["o_user"]).select(
+        "user_id", "attempt_id", "login_ts", "event_id", "order_ts")
+
+
+def global_top_users_stream(clicks: DataFrame, table: str, checkpoint: str, n: int = 2,
+                            available_now: bool = False):
+    """Keep ``table`` equal to the current top ``n`` users by non-null URL
+    views: counts update in complete mode and each trigger ranks them."""
+    from evflow.operators.ranking import global_top_n
+    counts = (clicks.where(F.col("user_name").isNotNull())
+              .groupBy("user_name").agg(F.count("url").alias("cnt")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        top = global_top_n(batch, [F.desc("cnt"), F.asc("user_name")], n, "row_num")
+        top.write.mode("overwrite").saveAsTable(table)
+
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -701,3 +701,42 @@ def rule_match_stream(actions: DataFrame, load_rules, output: str, checkpoint: s
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+MOVING_ROW = StructType([StructField("click_id", LongType()), StructField("ts", LongType())])
+MOVING_OUT = StructType([StructField("click_id", LongType()), StructField("user_name", StringType()),
+                         StructField("ts", LongType()), StructField("avg_ts", LongType())])
+
+
+class MovingAverage(OrderedReleaseProcessor):
+    """Integer moving average of ts over a key's current and ``preceding``
+    earlier rows in (ts, id) order; the carry keeps the last ``preceding``
+    rows."""
+
+    row_schema = MOVING_ROW
+    carry_schema = MOVING_ROW
+    id_col = "click_id"
+    output_columns = [f.name for f in MOVING_OUT.fields]
+
+    def __init__(self, preceding: int = 3):
+        self.preceding = preceding
+
+    def step(self, key, carry, row):
+        frame = carry + [row]
+        avg = sum(r[1] for r in frame) // len(frame)
+        return frame[-self.preceding:], [(row[0], key[0], row[1], avg)]
+
+
+def over_rows_avg_stream(clicks: DataFrame, preceding: int = 3,
+                         delay: str = "30 minutes") -> DataFrame:
+    """Streaming per-user moving integer average of event time (rows
+    without a user or time are left out)."""
+    spark = clicks.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    timed = (clicks.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+             .withColumn("event_time", F.timestamp_millis("ts"))
+             .withWatermark("event_time", delay)
+             .select("user_name", "click_id", "ts", "event_time"))
+    return timed.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=MovingAverage(preceding), outputStructType=MOVING_OUT,
+        outputMode="Append", timeMode="EventTime")

@@ -253,3 +253,33 @@ def test_rule_match_stream_equals_batch(spark, small_dir, newest_only):
         joins.behavior_rule_match_all(spark, small_dir)
     cols = ["action_id", "user_id", "prev_action", "action", "rule_id"]
     assert spark_rows(spark.read.parquet(out).select(cols)) == spark_rows(batch)
+
+
+def test_moving_average_and_history_streams(spark, small_dir):
+    from evflow.plans import click_running, click_windows, joins
+    from evflow.sources.tables import login_attempts as la
+    from evflow.sources.tables import order_events, page_clicks
+    from evflow.streaming.jobs import full_history_join_stream, global_top_users_stream
+    from evflow.streaming.stateful import over_rows_avg_stream
+    work, src = _click_files(spark, small_dir)
+    # a far-future row (made up for the test) releases every buffered row
+    spark.createDataFrame([(1, "~sentinel", "/x", 4102444800000, None)],
+                          page_clicks(spark, small_dir).schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    run_to_completion(over_rows_avg_stream(folder_stream(spark, src, "page_clicks", 1)),
+                      os.path.join(work, "ck1"), query_name="avg_stream")
+    got = spark.table("avg_stream").where("user_name != '~sentinel'")
+    batch = click_running.over_rows_avg(spark, small_dir).where("user_name is not null")
+    assert spark_rows(got) == spark_rows(batch)
+    q = global_top_users_stream(folder_stream(spark, src, "page_clicks", 1), "top_users_t",
+                                os.path.join(work, "ck2"), available_now=True)
+    q.awaitTermination()
+    assert spark_rows(spark.table("top_users_t")) == \
+        spark_rows(click_windows.global_top_users(spark, small_dir))
+    _, src_l = _arrival_files(spark, la(spark, small_dir), "attempt_id")
+    _, src_o = _arrival_files(spark, order_events(spark, small_dir), "event_id")
+    run_to_completion(full_history_join_stream(folder_stream(spark, src_l, "login_attempts", 1),
+                                               folder_stream(spark, src_o, "order_events", 1)),
+                      os.path.join(work, "ck3"), query_name="history_stream")
+    assert spark_rows(spark.table("history_stream")) == \
+        spark_rows(joins.full_history_join(spark, small_dir))
