@@ -283,3 +283,15 @@ def test_moving_average_and_history_streams(spark, small_dir):
                       os.path.join(work, "ck3"), query_name="history_stream")
     assert spark_rows(spark.table("history_stream")) == \
         spark_rows(joins.full_history_join(spark, small_dir))
+
+
+def test_running_word_count_stream_final_counts(spark, small_dir):
+    from evflow.plans import text
+    from evflow.sources.tables import text_lines
+    from evflow.streaming.jobs import running_word_count_stream
+    work, src = _arrival_files(spark, text_lines(spark, small_dir), "line_id")
+    counts = running_word_count_stream(folder_stream(spark, src, "text_lines", 1))
+    run_to_completion(counts, os.path.join(work, "ck"), query_name="words_stream",
+                      output_mode="complete")
+    assert spark_rows(spark.table("words_stream")) == \
+        spark_rows(text.batch_word_count(spark, small_dir))
