@@ -59,3 +59,21 @@ def union_streams(a: DataFrame, b: DataFrame) -> DataFrame:
     the slower input (Spark's default ``min`` policy)."""
     a.sparkSession.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
     return a.unionByName(b)
+
+
+def window_cogroup_stream(pays: DataFrame, clicks: DataFrame, size: str = "5 seconds",
+                          delay: str = "30 minutes") -> DataFrame:
+    """Per user and tumbling window, the sorted payment and click times
+    (either list may be empty), emitted once the window closes."""
+    p = pays.where(F.col("ts").isNotNull()).select("user_id", "ts", F.lit("p").alias("side"))
+    c = (clicks.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+         .select(F.col("user_name").alias("user_id"), "ts", F.lit("c").alias("side")))
+    both = (p.unionByName(c).withColumn("event_time", F.timestamp_millis("ts"))
+            .withWatermark("event_time", delay))
+    g = both.groupBy("user_id", F.window("event_time", size).alias("w")).agg(
+        F.sort_array(F.collect_list(F.when(F.col("side") == "p", F.col("ts"))))
+        .alias("pay_ts_list"),
+        F.sort_array(F.collect_list(F.when(F.col("side") == "c", F.col("ts"))))
+        .alias("click_ts_list"))
+    return g.select("user_id", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "pay_ts_list", "click_ts_list")

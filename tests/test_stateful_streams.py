@@ -295,3 +295,23 @@ def test_running_word_count_stream_final_counts(spark, small_dir):
                       output_mode="complete")
     assert spark_rows(spark.table("words_stream")) == \
         spark_rows(text.batch_word_count(spark, small_dir))
+
+
+def test_window_cogroup_stream_equals_batch(spark, small_dir):
+    from evflow.plans import joins
+    from evflow.sources.tables import order_events, page_clicks
+    from evflow.streaming.joins import window_cogroup_stream
+    work, src_c = _click_files(spark, small_dir)
+    _, src_o = _arrival_files(spark, order_events(spark, small_dir), "event_id")
+    # far-future rows (made up for the test) close every real window
+    spark.createDataFrame([(1, "~s", "/x", 4102444800000, None)],
+                          page_clicks(spark, small_dir).schema) \
+        .coalesce(1).write.mode("append").parquet(src_c)
+    spark.createDataFrame([(1, "~s", "~s", "pay", 4102444800000, None)],
+                          order_events(spark, small_dir).schema) \
+        .coalesce(1).write.mode("append").parquet(src_o)
+    pays = folder_stream(spark, src_o, "order_events", 1).where(F.col("event_type") == "pay")
+    out = window_cogroup_stream(pays, folder_stream(spark, src_c, "page_clicks", 1))
+    run_to_completion(out, os.path.join(work, "ck"), query_name="cogroup_stream")
+    got = spark.table("cogroup_stream").where("user_id != '~s'")
+    assert spark_rows(got) == spark_rows(joins.window_cogroup_clicks_orders(spark, small_dir))
