@@ -162,7 +162,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Components join documents over links of at least 75% common shingles.
     Texts of fewer than five words have their whole sequence as one shingle;
     null and empty texts have none and stay alone. Of each component the
-    smallest id is kept. Other columns are ignored.
+    smallest id is kept; rows without an id are kept too. Other columns are
+    ignored.
     """
     docs = docs.select("doc_id", "text")
     signed = stored(signatures(docs), "near-signatures")
@@ -193,7 +194,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         found = components(links.unionByName(more))
     return (members.join(found, "id", "left").withColumn("component_id", F.coalesce("component", "id"))
-            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

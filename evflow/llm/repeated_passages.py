@@ -32,6 +32,8 @@ LENGTH = 100
 ANCHOR = 32
 SHARD_DOCUMENTS = 1000
 SHARD_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 17  # its arrays fit into a core's cache
+NO_ID = -2 ** 63
 SEPARATOR = 255  # never part of UTF-8
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -85,7 +87,7 @@ def anchors(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for first, _, data, offsets in text_chunks(batch.column(1)):
+            for first, _, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 row, name, _, _ = blocks(data, offsets)
                 order = np.lexsort((name, row))
                 row, name = row[order], name[order]
@@ -98,10 +100,17 @@ def anchors(docs: DataFrame) -> DataFrame:
 
 
 def _block_rows(batches):
-    """The blocks whose anchor is repeated, with their bytes."""
+    """The blocks whose anchor is repeated, with their bytes.
+
+    Of equal blocks in a batch only the first in document order goes to a
+    shard. The others are spans to remove already, and have no bytes.
+    """
+    names = ["anchor", "shard", "doc_id", "start", "stop", "body"]
     for batch in batches:
-        ids = batch.column(0)
-        for first, last, data, offsets in text_chunks(batch.column(1)):
+        leaders: dict[bytes, tuple] = {}
+        spans: list[tuple] = []
+        ids = batch.column(0).to_numpy()
+        for first, last, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
             row, name, start, count = blocks(data, offsets)
             hits = batch.column(2).slice(first, last - first)
             sizes = hits.value_lengths().fill_null(0).to_numpy()
@@ -109,20 +118,35 @@ def _block_rows(batches):
             hit_row, hit = np.repeat(np.arange(len(sizes)), sizes), flat.field(0).to_numpy()
             documents = flat.field(1).to_numpy()
             key, own = mixed(hit.astype(U64)) + hit_row.astype(U64), mixed(name.astype(U64)) + row.astype(U64)
-            order = np.argsort(key)
             if not len(key):
                 continue
+            order = np.argsort(key)
             at = order[np.minimum(np.searchsorted(key[order], own), len(key) - 1)]
             found = np.flatnonzero(key[at] == own)
-            row, name, start, count, shards = row[found], name[found], start[found], count[found], documents[at[found]] // SHARD_DOCUMENTS + 1
-            raw = data.tobytes()
-            bodies = [raw[a:b] for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist())]
-            owner = ids.take(pa.array(first + row))
-            spread = mixed(row.astype(U64) + U64(first) + mixed(offsets[row].astype(U64))) % shards.astype(U64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(name), pa.array(np.where(shards > 1, spread.astype(np.int64), -1)), owner,
-                 pa.array(start - offsets[row]), pa.array(bodies, pa.binary())],
-                names=["anchor", "shard", "doc_id", "start", "body"])
+            row, name, start, count = row[found], name[found], start[found], count[found]
+            shards = documents[at[found]] // SHARD_DOCUMENTS + 1
+            shard = np.where(shards > 1, (mixed(ids[first + row].astype(U64)) % shards.astype(U64)).astype(np.int64), -1)
+            raw, ends = data.tobytes(), start + count + LENGTH - 1
+            for a, b, doc, place, anchor, part in zip(start.tolist(), ends.tolist(), ids[first + row].tolist(),
+                                                      (start - offsets[row]).tolist(), name.tolist(), shard.tolist()):
+                body, new = raw[a:b], (doc, place, anchor, part)
+                old = leaders.setdefault(body, new)
+                if old is not new:
+                    if new < old:
+                        leaders[body], new = new, old
+                    doc, place = new[:2]
+                    if spans and spans[-1][0] == doc and spans[-1][1] <= place <= spans[-1][2]:
+                        spans[-1] = (doc, spans[-1][1], max(spans[-1][2], place + len(body)))
+                    else:
+                        spans.append((doc, place, place + len(body)))
+        if leaders:
+            bodies = pa.array(list(leaders), pa.binary())
+            doc, start, anchor, shard = (np.array(c, np.int64) for c in zip(*leaders.values()))
+            stop = start + np.array(list(map(len, leaders)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, shard, doc, start, stop)), bodies], names=names)
+        if spans:
+            doc, start, stop = (np.array(c, np.int64) for c in zip(*spans))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, start, doc, start, stop)), pa.nulls(len(doc), pa.binary())], names=names)
 
 
 def equal_windows(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
@@ -180,7 +204,10 @@ def _settle_shards(batches):
             size += sum(map(len, group))
 
     for batch in batches:
-        for anchor, shard, doc, start, body in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, shard, doc, start, stop, body in zip(*(c.to_pylist() for c in batch.columns)):
+            if body is None:
+                spans.append((doc, start, stop))
+                continue
             if (anchor, shard) != key:
                 close()
                 key, group = (anchor, shard), {}
@@ -190,7 +217,7 @@ def _settle_shards(batches):
                     waiting, size, spans = [], 0, []
             # Rows come in document order, so an equal block is a later one.
             if body in group:
-                spans.append((doc, start, start + len(body)))
+                spans.append((doc, start, stop))
             else:
                 group[body] = (doc, start)
     close()
@@ -201,12 +228,14 @@ def _settle_shards(batches):
 def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Find what to remove from a table of (doc_id, text).
 
-    Returns a table with every row's doc_id and size; ``copy`` marks texts
+    Rows without an id count as one document, before all others, with the id
+    ``NO_ID``. Returns a table with every row's doc_id and size; ``copy`` marks texts
     equal to an earlier one, and ``text`` is filled where parts may repeat;
     elsewhere ``sha256`` is that of the text. The second table has the spans
     (doc_id, start, stop) to remove from those parts, which may overlap.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("owner", F.xxhash64("text"))
+    docs = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("owner", F.xxhash64("text")))
     pairs = anchors(docs)
     repeated = (pairs.groupBy("anchor").agg(F.min("owner").alias("one"), F.max("owner").alias("other"), F.count("*").alias("documents"))
                 .where("one < other").select("anchor", "documents"))
@@ -216,12 +245,12 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = (ids.distinct().join(first, ["owner", "sha256"]).withColumn("copy", F.col("doc_id") > F.col("first"))
              .join(hits, (F.col("owner") == F.col("hit_owner")) & ~F.col("copy"), "left")
              .select(F.col("doc_id").alias("id"), F.col("owner").alias("id_owner"), "copy", "hits", "sha256"))
-    table = (docs.join(known, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("owner") == F.col("id_owner")))
-             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("copy", F.lit(False)).alias("copy"), "sha256",
+    table = (docs.join(known, (F.col("doc_id") == F.col("id")) & (F.col("owner") == F.col("id_owner")))
+             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "copy", "sha256",
                      F.when(F.col("hits").isNotNull(), F.col("text")).alias("text"), "hits"))
     table = stored(table, "passage-texts")
     found = (table.where("text is not null").select("doc_id", "text", "hits")
-             .mapInArrow(_block_rows, "anchor long, shard long, doc_id long, start long, body binary")
+             .mapInArrow(_block_rows, "anchor long, shard long, doc_id long, start long, stop long, body binary")
              .repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "start")
              .mapInArrow(_settle_shards, "doc_id long, start long, stop long, digest long"))
     found = stored(found, "passage-spans")
@@ -291,7 +320,7 @@ def removed_bytes(docs: DataFrame) -> DataFrame:
     rest = table.where("text is null").select(
         "doc_id", "n_bytes", F.when(gone, F.col("n_bytes")).otherwise(0).alias("n_removed"), gone.cast("long").alias("n_spans"),
         F.when(gone, hashlib.sha256(b"").hexdigest()).otherwise(F.col("sha256")).alias("kept_sha256"))
-    return partly.unionByName(rest)
+    return partly.unionByName(rest).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +345,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             made[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(made, names=columns)
 
-    new = (docs.join(spans, docs["doc_id"] == spans["span_id"], "left").select(*[docs[c] for c in columns], spans["spans"])
+    new = (docs.join(spans, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == spans["span_id"], "left").select(*[docs[c] for c in columns], spans["spans"])
            .mapInArrow(apply, docs.schema))
     return new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else new
