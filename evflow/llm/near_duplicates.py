@@ -8,9 +8,14 @@ Documents with equal sets are one class from then on.
 alike as wanted have at least ``least_common`` values in common, so each class
 is listed only under its rarest values: those that remain when all but that
 many are left out. Passages that many documents quote drop out this way, while
-no alike pair does. In a short list all members are compared; in a long one,
-every member is compared with one member drawn by hash, and later with the
-members of other components.
+no alike pair does. In a short list all members are compared. In a long one,
+which comes from a large group of near copies, every member is compared with
+the centre of its size class and of the two next to it: the member whose values
+are the most common, so the text that the copies were made from. Copies that
+are alike without being like a centre share edits, and so meet in the short
+lists of these. Members that are still apart from a list's largest component
+are then compared with a second centre, drawn by hash among themselves. The
+number of pairs grows with the number of members, not with its square.
 
 *Checks.* The sketch of the union estimates the likeness and drops hopeless
 pairs; the full sets of both texts decide. A pair whose ends are already
@@ -20,6 +25,8 @@ each class, one pair between any two components, then all pairs that are left.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +43,8 @@ SKETCH = 32
 # Of the 32 smallest values of a union, alike sets share 24 on average and fewer than this once in a million.
 LEAST_COMMON = 12
 SHORT_LIST = 8
+# Sets of one size class differ by less than this factor.
+SIZE_CLASS = 1.16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -75,14 +84,17 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _rare_values(classes: DataFrame) -> DataFrame:
-    """Inverted lists (value, id, n, listed) under each class's rarest values."""
+    """Inverted lists (value, id, n, listed, central) under each class's rarest
+    values; ``central`` adds up how common its values are."""
     values = classes.select("id", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("listed")).where("listed > 1")
     least = F.when(F.col("k") < SKETCH, F.ceil(F.col("k") * LIKENESS / 100)).otherwise(LEAST_COMMON)
     places = F.greatest(F.lit(0), F.col("k") - least + 1 - (F.col("k") - F.size("shared"))).cast("int")
     return (values.join(common, "value").groupBy("id", "n", "k")
             .agg(F.sort_array(F.collect_list(F.struct("listed", "value"))).alias("shared"))
-            .select("id", "n", F.explode(F.slice("shared", 1, places)).alias("x")).select("x.value", "id", "n", "x.listed"))
+            .select("id", "n", F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["listed"]).alias("central"),
+                    F.explode(F.slice("shared", 1, places)).alias("x"))
+            .select("x.value", "id", "n", "x.listed", "central"))
 
 
 def _similar_size(a: str, b: str) -> F.Column:
@@ -95,23 +107,28 @@ def _ordered(pairs: DataFrame) -> DataFrame:
             .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).agg(F.count("*").alias("lists")))
 
 
+def _with_centres(members: DataFrame, candidates: DataFrame, rank: F.Column) -> DataFrame:
+    """Join each list's members to the highest-ranking candidate of their own
+    and the neighbouring size classes."""
+    size_class = F.floor(F.log("n") / math.log(SIZE_CLASS))
+    centres = (candidates.groupBy("value", size_class.alias("size")).agg(F.max(F.struct(rank.alias("rank"), "id", "n")).alias("x"))
+               .select("value", F.explode(F.array(*[F.col("size") + k for k in (-1, 0, 1)])).alias("size"),
+                       F.col("x.id").alias("other"), F.col("x.n").alias("other_n")))
+    return members.withColumn("size", size_class).join(centres, ["value", "size"])
+
+
 def _first_pairs(lists: DataFrame) -> DataFrame:
     other = lists.select("value", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("listed").alias("other_listed"))
     short = (lists.where(F.col("listed") <= SHORT_LIST).join(other.where(F.col("other_listed") <= SHORT_LIST), "value")
              .where("id < other"))
-    drawn = (lists.where(F.col("listed") > SHORT_LIST).groupBy("value")
-             .agg(F.min(F.struct(F.xxhash64("value", "id").alias("lot"), "id", "n")).alias("x"))
-             .select("value", F.col("x.id").alias("other"), F.col("x.n").alias("other_n")))
-    long = lists.where(F.col("listed") > SHORT_LIST).join(drawn, "value")
+    long = lists.where(F.col("listed") > SHORT_LIST)
+    long = _with_centres(long, long, F.struct("central", (-F.col("id")).alias("first")))
     columns = ["id", "n", "other", "other_n"]
     return _ordered(short.select(columns).unionByName(long.select(columns)))
 
 
-def _pairs_between(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of long lists whose ends lie in different components.
-
-    The members outside a list's largest component meet all others.
-    """
+def _pairs_outside(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of long lists with a centre outside the list's largest component."""
     rows = (lists.where(F.col("listed") > SHORT_LIST).join(found, "id", "left")
             .select("value", "id", "n", F.coalesce("component", "id").alias("component")))
     rows = stored(rows, "near-lists")
@@ -119,9 +136,7 @@ def _pairs_between(lists: DataFrame, found: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("count", "component")).alias("x"), F.count("*").alias("parts"))
             .where("parts > 1").select("value", F.col("x.component").alias("main")))
     outside = rows.join(main, "value").where("component <> main")
-    other = rows.select("value", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    return _ordered(outside.join(other, "value").where(
-        "component <> other_component and (other_component = main or id < other)"))
+    return _ordered(_with_centres(rows, outside, F.struct(F.xxhash64("value", "id").alias("lot"), "id")))
 
 
 def _is_alike(batches):
@@ -189,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.unionByName(stored(_confirmed(one, classes, texts), "near-links"))
     found = components(links)
 
-    rest = _between(pairs.select("a", "b"), found).select("a", "b").unionByName(_pairs_between(lists, found).select("a", "b"))
+    rest = _between(pairs.select("a", "b"), found).select("a", "b").unionByName(_pairs_outside(lists, found).select("a", "b"))
     more = stored(_confirmed(rest.distinct(), classes, texts), "near-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
