@@ -21,6 +21,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from evflow.llm.storage import shared_object
 from evflow.llm.texts import read_documents
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,15 +168,15 @@ def load_codec(tokenizer_dir: str | None = None, vocabulary: str = "byte_bpe_50k
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Append ``ids`` to every row; a null text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-    return _map_texts(docs, docs.columns, "ids array<int>", lambda text: (shared.value.encode(text),))
+    shared = shared_object(docs.sparkSession, codec)
+    return _map_texts(docs, docs.columns, "ids array<int>", lambda text: (shared().encode(text),))
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """doc_id with token count and digests of the ids and of the text that
     they decode to; a null text counts as empty. Repeated rows stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-    return _map_texts(docs, ["doc_id"], RESULT, lambda text: shared.value.digest(text))
+    shared = shared_object(docs.sparkSession, codec)
+    return _map_texts(docs, ["doc_id"], RESULT, lambda text: shared().digest(text))
 
 
 def _map_texts(docs: DataFrame, keep: list[str], fields: str, convert) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from evflow.llm.byte_bpe import SPLIT_PATTERN
+from evflow.llm.storage import shared_object
 from evflow.llm.texts import read_documents
 
 RANK_OFFSET = 10
@@ -92,13 +93,13 @@ def load_counter(tokenizer_dir: str | None = None, vocabulary: str = "byte_bpe_5
 
 def count_tokens(docs: DataFrame, counter: UnigramCounter, batch: int = 512) -> DataFrame:
     """(doc_id, n_tokens) for every row; a null or empty text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    shared = shared_object(docs.sparkSession, counter)
 
     def run(batches):
         for rows in batches:
             for start in range(0, rows.num_rows, batch):
                 part = rows.slice(start, batch)
-                counts = shared.value.count([text or "" for text in part.column(1).to_pylist()])
+                counts = shared().count([text or "" for text in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64())], names=["doc_id", "n_tokens"])
 
     used = docs.select("doc_id", "text")
