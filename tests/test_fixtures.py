@@ -1,14 +1,11 @@
-"""Small worked examples with known results.
-
-Each test writes a tiny folder of tables (the same layout the jobs read)
-and checks the job's rows against hand-derived expectations: the classic
-click file of Mary, Alice and Bob, a few words, consecutive login
-failures, order payments, payment reconciliation, behaviour rules, window
-and interval joins and late rows. All rows (names, addresses, order ids)
-are made up for these tests.
+"""Worked examples with results derived by hand.
+
+Each test writes a few rows of an invented tea shop to a folder of tables and
+checks what a job returns for them. Times are milliseconds after 1970.
 """
 
 import datetime as dt
+import functools
 import os
 import tempfile
 
@@ -16,254 +13,153 @@ import pytest
 
 from evflow.sources.tables import SCHEMAS
 
-T0 = dt.datetime(2026, 5, 4)
-
+START = dt.datetime(1970, 1, 1)
 
-def ts_of(ms):
-    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+# user, url, ts in arrival order
+TEA_CLICKS = [("wei", "/tea", 500), ("ines", "/tea", 1500), ("wei", "/cups?c=4", 2500), ("wei", "/tea", 4500),
+              ("tomas", "/pots", 5500), ("wei", "/pots", 6500), ("wei", "/tea", 8500), ("ines", "/pots", 11500)]
 
 
-def write_tables(spark, **tables):
-    folder = tempfile.mkdtemp(prefix="run-fixture-")
+def shop(spark, **tables):
+    """Write tables; each row gets an id by its place and arrives at its ts."""
+    folder = tempfile.mkdtemp(prefix="run-shop-")
     for name, rows in tables.items():
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(
-            os.path.join(folder, f"{name}.parquet"))
+        timed = [(i, *row, START + dt.timedelta(milliseconds=row[-1])) for i, row in enumerate(rows, 1)]
+        spark.createDataFrame(timed, SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
-# The classic click file: user, url, ts (arrival order = position).
-CLICK_FILE = [("Mary", "./home", 1000), ("Alice", "./cart", 2000),
-              ("Bob", "./prod?id=100", 3000), ("Bob", "./cart", 4000),
-              ("Bob", "./home", 5000), ("Mary", "./home", 6000), ("Bob", "./cart", 7000),
-              ("Bob", "./home", 8000), ("Bob", "./prod?id=100", 9000)]
+def got(df, *columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
 
 
-def click_rows(rows):
-    return [(i + 1, u, r, t, ts_of(t)) for i, (u, r, t) in enumerate(rows)]
+def second(moment):
+    return int(moment.replace(tzinfo=dt.timezone.utc).timestamp())
 
 
 @pytest.fixture(scope="module")
-def clicks_dir(spark):
-    return write_tables(spark, page_clicks=click_rows(CLICK_FILE))
-
-
-def rows_of(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
-
-
-def test_grouped_counts(spark, clicks_dir):
-    from evflow.plans import click_windows as cw
-    assert rows_of(cw.user_click_count(spark, clicks_dir), "user_name", "cnt_all") == \
-        [("Alice", 1), ("Bob", 6), ("Mary", 2)]
-    first = cw.url_view_count(spark, clicks_dir).where("window_start = '1970-01-01 00:00:00'")
-    assert rows_of(first, "url", "cnt") == [("./cart", 3), ("./home", 4), ("./prod?id=100", 2)]
-    uv = cw.window_unique_visitors(spark, clicks_dir)
-    assert rows_of(uv, "uv") == [(3,)]
-    ratio = cw.pv_per_uv(spark, clicks_dir).where("window_start = '1970-01-01 00:00:00'")
-    assert rows_of(ratio, "pv", "uv", "pv_per_uv") == [(9, 3, 3.0)]
+def tea(spark):
+    return shop(spark, page_clicks=TEA_CLICKS)
 
 
-def test_sliding_and_cumulating_windows(spark, clicks_dir):
-    from evflow.plans import click_windows as cw
-    hop = {(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.user_name): r.cnt
-           for r in cw.hop_window_user_count(spark, clicks_dir).collect()}
-    assert hop == {(-5, "Bob"): 2, (-5, "Mary"): 1, (-5, "Alice"): 1,
-                   (0, "Bob"): 6, (0, "Mary"): 2, (0, "Alice"): 1,
-                   (5, "Bob"): 4, (5, "Mary"): 1}
-    cum = {(int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.user_name): r.cnt
-           for r in cw.cumulate_window_user_count(spark, clicks_dir).collect()}
-    assert cum == {(5, "Bob"): 2, (5, "Mary"): 1, (5, "Alice"): 1,
-                   (10, "Bob"): 6, (10, "Mary"): 2, (10, "Alice"): 1}
-
-
-def test_rankings(spark, clicks_dir):
+def test_counts_per_window(spark, tea):
     from evflow.plans import click_windows as cw
-    top = {}
-    for r in cw.sliding_top_urls(spark, clicks_dir, n=2).collect():
-        start = int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp())
-        top.setdefault(start, []).append((r.rank, r.url, r.cnt))
-    assert {k: sorted(v) for k, v in top.items()} == {
-        -5: [(1, "./cart", 2), (2, "./home", 1)],
-        0: [(1, "./home", 4), (2, "./cart", 3)],
-        5: [(1, "./home", 3), (2, "./cart", 1)]}
-    assert rows_of(cw.tumbling_top_users(spark, clicks_dir), "user_name", "cnt", "row_num") == \
-        [("Bob", 6, 1), ("Mary", 2, 2)]
-    assert rows_of(cw.global_top_users(spark, clicks_dir), "user_name", "cnt", "row_num") == \
-        [("Bob", 6, 1), ("Mary", 2, 2)]
-    assert rows_of(cw.udtaf_top2(spark, clicks_dir), "value", "rank") == [(2, 2), (6, 1)]
-
-
-def test_user_functions(spark, clicks_dir):
-    from evflow.plans import click_rows as cr
+    assert got(cw.user_click_count(spark, tea), "user_name", "cnt_all") == [("ines", 2), ("tomas", 1), ("wei", 5)]
+    views = {(second(r.window_start), r.url): r.cnt for r in cw.url_view_count(spark, tea).collect()}
+    assert views == {(0, "/tea"): 4, (0, "/pots"): 2, (0, "/cups?c=4"): 1, (10, "/pots"): 1}
+    assert got(cw.window_unique_visitors(spark, tea), "uv") == [(1,), (3,)]
+    ratio = [r for r in cw.pv_per_uv(spark, tea).collect() if second(r.window_start) == 0][0]
+    assert (ratio.pv, ratio.uv) == (7, 3) and ratio.pv_per_uv == pytest.approx(7 / 3, abs=0.01)
+    hop = {(second(r.window_start), r.user_name): r.cnt for r in cw.hop_window_user_count(spark, tea).collect()}
+    assert hop == {(-5, "wei"): 3, (-5, "ines"): 1, (0, "wei"): 5, (0, "ines"): 1, (0, "tomas"): 1,
+                   (5, "wei"): 2, (5, "ines"): 1, (5, "tomas"): 1, (10, "ines"): 1}
+    grown = {(second(r.window_end), r.user_name): r.cnt for r in cw.cumulate_window_user_count(spark, tea).collect()}
+    assert grown == {(5, "wei"): 3, (5, "ines"): 1, (10, "wei"): 5, (10, "ines"): 1, (10, "tomas"): 1,
+                     (15, "ines"): 1, (20, "ines"): 1}
+
+
+def test_leaders(spark, tea):
     from evflow.plans import click_windows as cw
-    hashes = {r.user_name: r.name_hash for r in cr.udf_string_hash(spark, clicks_dir).collect()}
-    assert hashes == {"Mary": 2390779, "Alice": 63350368, "Bob": 66965}
-    pieces = cr.udtf_split(spark, clicks_dir).where("url = './prod?id=100'")
-    assert sorted(set(rows_of(pieces, "word", "length"))) == [("./prod", 6), ("id=100", 6)]
-    assert rows_of(cw.udaf_weighted_avg(spark, clicks_dir), "user_name", "w_avg") == \
-        [("Alice", 2000), ("Bob", 6000), ("Mary", 3500)]
-
-
-def test_rows_frame_and_groups(spark, clicks_dir):
+    top = {(second(r.window_start), r.rank): (r.url, r.cnt) for r in cw.sliding_top_urls(spark, tea, n=2).collect()}
+    assert top == {(-5, 1): ("/tea", 3), (-5, 2): ("/cups?c=4", 1), (0, 1): ("/tea", 4), (0, 2): ("/pots", 2),
+                   (5, 1): ("/pots", 3), (5, 2): ("/tea", 1), (10, 1): ("/pots", 1)}
+    assert got(cw.tumbling_top_users(spark, tea).where("row_num = 1"), "user_name", "cnt") == [("ines", 1), ("wei", 5)]
+    assert got(cw.global_top_users(spark, tea), "row_num", "user_name", "cnt") == [(1, "wei", 5), (2, "ines", 2)]
+    assert got(cw.udtaf_top2(spark, tea), "value", "rank") == [(1, 1), (1, 2), (5, 1)]
+
+
+def test_functions_and_frames(spark, tea):
+    from evflow.plans import click_rows, click_running, click_windows, sinks
+    text_hash = lambda text: functools.reduce(lambda h, c: (31 * h + ord(c)) % 2 ** 32, text, 0)
+    for row in click_rows.udf_string_hash(spark, tea).collect():
+        assert row.name_hash % 2 ** 32 == text_hash(row.user_name)
+    pieces = click_rows.udtf_split(spark, tea).where("url = '/cups?c=4'")
+    assert got(pieces, "word", "length") == [("/cups", 5), ("c=4", 3)]
+    assert got(click_windows.udaf_weighted_avg(spark, tea), "user_name", "w_avg") == [("ines", 6500), ("tomas", 5500), ("wei", 4500)]
+    frame = click_running.over_rows_avg(spark, tea).where("user_name = 'wei'")
+    assert got(frame, "ts", "avg_ts") == [(500, 500), (2500, 1500), (4500, 2500), (6500, 3500), (8500, 5500)]
+    assert got(click_running.every_five_avg_timestamp(spark, tea), "user_name", "avg_ts") == [("wei", 4500)]
+    assert got(sinks.last_url_per_user(spark, tea), "user_name", "url") == [("ines", "/pots"), ("tomas", "/pots"), ("wei", "/tea")]
+
+
+def test_running_state_with_disorder(spark):
     from evflow.plans import click_running as cr
-    from evflow.plans import sinks
-    bob = cr.over_rows_avg(spark, clicks_dir).where("user_name = 'Bob'")
-    assert [r[0] for r in rows_of(bob, "ts", "avg_ts")] == [3000, 4000, 5000, 7000, 8000, 9000]
-    assert [r[1] for r in rows_of(bob, "ts", "avg_ts")] == [3000, 3500, 4000, 4750, 6000, 7250]
-    assert rows_of(cr.every_five_avg_timestamp(spark, clicks_dir), "user_name", "avg_ts") == \
-        [("Bob", 5400)]
-    assert rows_of(sinks.last_url_per_user(spark, clicks_dir), "user_name", "url") == \
-        [("Alice", "./cart"), ("Bob", "./prod?id=100"), ("Mary", "./home")]
+    folder = shop(spark, page_clicks=[("lia", "/a", 3000), ("lia", "/b", 1000), ("oto", "/c", 2000), ("lia", "/d", 4000), ("oto", "/e", 2000)])
+    assert got(cr.running_max_ts(spark, folder).where("user_name = 'lia'"), "click_id", "url", "ts") == [
+        (1, "/a", 3000), (2, "/a", 3000), (4, "/a", 4000)]
+    assert got(cr.running_max_by_ts(spark, folder), "at_click_id", "url") == [(1, "/a"), (2, "/a"), (3, "/c"), (4, "/d"), (5, "/c")]
+    assert got(cr.most_active_user(spark, folder), "click_id", "user_name", "cnt") == [
+        (1, "lia", 1), (2, "lia", 2), (3, "lia", 2), (4, "lia", 3), (5, "lia", 3)]
 
 
-INLINE = [("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("Alice", "./prod", 3000),
-          ("Bob", "./prod?id=2", 3500), ("Alice", "./cart", 3600), ("Bob", "./home", 3800),
-          ("Bob", "./cart", 4000)]
-
-
-def test_running_aggregates(spark):
-    from evflow.plans import click_running as cr
-    folder = write_tables(spark, page_clicks=click_rows(INLINE))
-    bob_max = cr.running_max_ts(spark, folder).where("user_name = 'Bob'")
-    assert rows_of(bob_max, "click_id", "url", "ts") == [
-        (2, "./cart", 2000), (4, "./cart", 3500), (6, "./cart", 3800), (7, "./cart", 4000)]
-    bob_by = cr.running_max_by_ts(spark, folder).where("user_name = 'Bob'")
-    assert rows_of(bob_by, "at_click_id", "url") == [
-        (2, "./cart"), (4, "./prod?id=2"), (6, "./home"), (7, "./cart")]
-    leader = rows_of(cr.most_active_user(spark, folder), "click_id", "user_name", "cnt")
-    assert [(u, c) for _, u, c in leader] == [("Mary", 1), ("Bob", 1), ("Alice", 1), ("Bob", 2),
-                                              ("Alice", 2), ("Bob", 3), ("Bob", 4)]
-
-
-def test_word_count(spark):
+def test_words(spark):
     from evflow.plans import text
-    lines = [(0, "words.txt", 1, "hello world"), (1, "words.txt", 2, "hello stream"),
-             (2, "words.txt", 3, "hello java")]
-    folder = write_tables(spark, text_lines=lines)
-    assert rows_of(text.batch_word_count(spark, folder), "word", "cnt") == \
-        [("hello", 3), ("java", 1), ("stream", 1), ("world", 1)]
-    hello = text.running_word_count(spark, folder).where("word = 'hello'")
-    assert [r[0] for r in rows_of(hello, "cnt")] == [1, 2, 3]
+    folder = tempfile.mkdtemp(prefix="run-shop-")
+    lines = [(7, "menu", 1, "green tea green"), (8, "menu", 2, "tea pot")]
+    spark.createDataFrame(lines, SCHEMAS["text_lines"]).write.parquet(os.path.join(folder, "text_lines.parquet"))
+    assert got(text.batch_word_count(spark, folder), "word", "cnt") == [("green", 2), ("pot", 1), ("tea", 2)]
+    assert got(text.running_word_count(spark, folder).where("word = 'tea'"), "cnt") == [(1,), (2,)]
 
 
-def test_login_failures(spark):
+def test_failed_logins(spark):
     from evflow.plans import patterns
-    raw = [("user_1", "192.168.0.1", "fail", 2000), ("user_1", "192.168.0.2", "fail", 3000),
-           ("user_2", "192.168.1.29", "fail", 4000), ("user_1", "171.56.23.10", "fail", 5000),
-           ("user_2", "192.168.1.29", "success", 6000), ("user_2", "192.168.1.29", "fail", 7000),
-           ("user_2", "192.168.1.29", "fail", 8000)]
-    rows = [(i + 1, u, ip, e, t, ts_of(t)) for i, (u, ip, e, t) in enumerate(raw)]
-    folder = write_tables(spark, login_attempts=rows)
-    assert rows_of(patterns.login_fail_triples(spark, folder), "user_id", "first_ts",
-                   "second_ts", "third_ts") == [("user_1", 2000, 3000, 5000)]
-    four = write_tables(spark, login_attempts=[(i, "u", "ip", "fail", i * 1000, ts_of(i))
-                                               for i in range(1, 5)])
-    assert len(patterns.login_fail_runs(spark, four).collect()) == 2
-
-
-def test_order_timeouts(spark):
-    from evflow.plans import patterns
-    raw = [("user_1", "order_1", "create", 1000), ("user_2", "order_2", "create", 2000),
-           ("user_1", "order_1", "modify", 10000), ("user_1", "order_1", "pay", 60000),
-           ("user_2", "order_3", "create", 600000), ("user_2", "order_3", "pay", 1200000),
-           ("user_3", "order_4", "create", 0), ("user_3", "order_4", "pay", 900000)]
-    rows = [(i + 1, u, o, e, t, ts_of(t)) for i, (u, o, e, t) in enumerate(raw)]
-    folder = write_tables(spark, order_events=rows)
-    assert rows_of(patterns.order_timeout_detection(spark, folder), "order_id", "status",
-                   "timeout_ts") == [("order_1", "paid", None), ("order_2", "timeout", 902000),
-                                     ("order_3", "paid", None), ("order_4", "timeout", 900000)]
-
-
-def test_reconciliation(spark):
-    from evflow.plans import payments
-    app = [(1, "order-1", "app", 1000, ts_of(1000)), (2, "order-2", "app", 2000, ts_of(2000)),
-           (3, "order-3", "app", 3500, ts_of(3500))]
-    gw = [(11, "order-1", "third-party", "success", 3000, ts_of(3000)),
-          (13, "order-3", "third-party", "success", 4000, ts_of(4000)),
-          (14, "order-4", "third-party", "fail", 9000, ts_of(9000))]
-    folder = write_tables(spark, app_payments=app, gateway_payments=gw)
-    assert rows_of(payments.payment_reconciliation(spark, folder), "order_id", "outcome") == [
-        ("order-1", "matched"), ("order-2", "missing_gateway"), ("order-3", "matched"),
-        ("order-4", "missing_app")]
-
-
-def test_behavior_rules(spark):
+    tries = [("k1", "fail", 100), ("k1", "fail", 900), ("k1", "success", 1500), ("k1", "fail", 2000), ("k2", "fail", 2100),
+             ("k1", "fail", 2600), ("k1", "fail", 3300)]
+    folder = shop(spark, login_attempts=[(user, "::1", kind, ts) for user, kind, ts in tries])
+    assert got(patterns.login_fail_triples(spark, folder), "user_id", "first_ts", "second_ts", "third_ts") == [("k1", 2000, 2600, 3300)]
+    five = shop(spark, login_attempts=[("k3", "::1", "fail", 10 * i) for i in range(5)])
+    assert patterns.login_fail_runs(spark, five).count() == 3
+
+
+def test_unpaid_orders(spark):
+    from evflow.plans import patterns, payments
+    orders = [("lia", "o-a", "create", 100), ("lia", "o-a", "pay", 200_000), ("oto", "o-b", "create", 5000),
+              ("oto", "o-c", "create", 7000), ("oto", "o-c", "pay", 907_000)]
+    found = patterns.order_timeout_detection(spark, shop(spark, order_events=orders))
+    assert got(found, "order_id", "status", "timeout_ts") == [("o-a", "paid", None), ("o-b", "timeout", 905_000), ("o-c", "timeout", 907_000)]
+    folder = shop(spark, app_payments=[("p1", "app", 500), ("p2", "app", 600)],
+                  gateway_payments=[("p1", "third-party", "success", 4500), ("p3", "third-party", "success", 5000)])
+    assert got(payments.payment_reconciliation(spark, folder), "order_id", "outcome") == [
+        ("p1", "matched"), ("p2", "missing_gateway"), ("p3", "missing_app")]
+
+
+def test_rules_for_action_pairs(spark):
     from evflow.plans import joins
-    acts = [(1, "Alice", "login", 1, T0), (2, "Alice", "pay", 2, T0), (3, "Bob", "login", 3, T0),
-            (4, "Bob", "order", 4, T0)]
-    rules = [(1, "login", "pay", T0 - dt.timedelta(hours=2)),
-             (2, "login", "order", T0 - dt.timedelta(hours=1))]
-    folder = write_tables(spark, user_actions=acts, action_rules=rules)
-    assert rows_of(joins.behavior_rule_match(spark, folder), "user_id", "rule_id") == [("Bob", 2)]
-    assert rows_of(joins.behavior_rule_match_all(spark, folder), "user_id", "rule_id") == \
-        [("Alice", 1), ("Bob", 2)]
+    folder = shop(spark, user_actions=[("lia", "search", 1), ("oto", "cart", 2), ("lia", "cart", 3), ("oto", "pay", 4)])
+    rules = [(1, "cart", "pay", START - dt.timedelta(days=2)), (2, "search", "cart", START - dt.timedelta(days=1))]
+    spark.createDataFrame(rules, SCHEMAS["action_rules"]).write.parquet(os.path.join(folder, "action_rules.parquet"))
+    assert got(joins.behavior_rule_match(spark, folder), "user_id", "rule_id") == [("lia", 2)]
+    assert got(joins.behavior_rule_match_all(spark, folder), "user_id", "rule_id") == [("lia", 2), ("oto", 1)]
 
 
-def test_two_stream_joins(spark):
-    from evflow.plans import joins
-    pays = [(i + 1, k, f"o{i}", "pay", t, ts_of(t))
-            for i, (k, t) in enumerate([("a", 1000), ("b", 1000), ("a", 2000), ("b", 2000)])]
-    clicks = [(i + 1, k, "/x", t, ts_of(t))
-              for i, (k, t) in enumerate([("a", 3000), ("b", 3500), ("a", 4000), ("b", 5500)])]
-    folder = write_tables(spark, order_events=pays, page_clicks=clicks)
-    pairs = rows_of(joins.window_join_clicks_orders(spark, folder), "user_id")
-    assert pairs.count(("a",)) == 4 and pairs.count(("b",)) == 2
-    co = {(r.user_id, tuple(r.pay_ts_list), tuple(r.click_ts_list))
-          for r in joins.window_cogroup_clicks_orders(spark, folder).collect()}
-    assert co == {("a", (1000, 2000), (3000, 4000)), ("b", (1000, 2000), (3500,)),
-                  ("b", (), (5500,))}
-
-
-def test_interval_join(spark):
+def test_joins_of_two_streams(spark):
     from evflow.plans import joins
-    orders = [(i + 1, u, f"o{i}", "create", t, ts_of(t)) for i, (u, t) in enumerate(
-        [("Mary", 5000), ("Alice", 5000), ("Bob", 20000), ("Alice", 20000), ("Cary", 51000)])]
-    clicks = [(i + 1, u, r, t, ts_of(t)) for i, (u, r, t) in enumerate(
-        [("Bob", "./cart", 2000), ("Alice", "./prod?id=100", 3000),
-         ("Alice", "./prod?id=200", 3500), ("Bob", "./prod?id=2", 2500),
-         ("Alice", "./prod?id=300", 36000), ("Bob", "./home", 30000),
-         ("Bob", "./prod?id=1", 23000), ("Bob", "./prod?id=3", 33000)])]
-    folder = write_tables(spark, order_events=orders, page_clicks=clicks)
-    assert rows_of(joins.interval_join_orders_clicks(spark, folder), "user_id", "order_ts",
-                   "click_ts") == [("Alice", 5000, 3000), ("Alice", 5000, 3500),
-                                   ("Bob", 20000, 23000), ("Bob", 20000, 30000)]
-
-
-def test_full_history_join(spark):
-    from evflow.plans import joins
-    logins = [(i + 1, k, "ip", "success", t, ts_of(t))
-              for i, (k, t) in enumerate([("a", 1000), ("b", 2000), ("a", 3000)])]
-    creates = [(i + 1, k, f"o{i}", "create", t, ts_of(t))
-               for i, (k, t) in enumerate([("a", 3000), ("b", 4000), ("b", 6000)])]
-    folder = write_tables(spark, login_attempts=logins, order_events=creates)
-    assert rows_of(joins.full_history_join(spark, folder), "user_id", "login_ts", "order_ts") == \
-        [("a", 1000, 3000), ("a", 3000, 3000), ("b", 2000, 4000), ("b", 2000, 6000)]
-
-
-def test_late_rows(spark):
-    from evflow.plans import lateness
-    rows = click_rows([("u", "/p", t) for t in (1000, 12000, 9000, 72000, 8000)])
-    folder = write_tables(spark, page_clicks=rows)
-    counts = lateness.late_tolerant_url_count(spark, folder)
-    first = counts.where("window_start = '1970-01-01 00:00:00'")
-    assert rows_of(first, "cnt", "late_rows") == [(2, 1)]
-    assert rows_of(lateness.too_late_clicks(spark, folder), "ts") == [(8000,)]
-    firings = lateness.late_window_firings(spark, folder).where(
-        "window_start = '1970-01-01 00:00:00'")
-    assert rows_of(firings, "firing_no", "cnt", "is_late") == [(0, 1, False), (1, 2, True)]
-
-
-def test_periodic_report(spark):
-    from evflow.plans import click_running as cr
-    folder = write_tables(spark, page_clicks=click_rows([("u", "/p", t)
-                                                         for t in (1000, 5000, 30000)]))
-    assert rows_of(cr.periodic_user_pv(spark, folder), "deadline", "cnt") == \
-        [(11000, 2), (40000, 3)]
-
+    pays = [("lia", "o1", "pay", 6000), ("lia", "o2", "pay", 7000), ("oto", "o3", "pay", 6000)]
+    clicks = [("lia", "/t", 8000), ("lia", "/t", 11000), ("oto", "/t", 9000), ("oto", "/t", 9500)]
+    folder = shop(spark, order_events=pays, page_clicks=clicks)
+    assert got(joins.window_join_clicks_orders(spark, folder), "user_id") == [("lia",), ("lia",), ("oto",), ("oto",)]
+    groups = {(r.user_id, *r.pay_ts_list, "|", *r.click_ts_list) for r in joins.window_cogroup_clicks_orders(spark, folder).collect()}
+    assert groups == {("lia", 6000, 7000, "|", 8000), ("lia", "|", 11000), ("oto", 6000, "|", 9000, 9500)}
+    folder = shop(spark, order_events=[("lia", "o1", "create", 10_000)], login_attempts=[("lia", "::1", "success", 1000), ("oto", "::1", "success", 2000)],
+                  page_clicks=[("lia", "/t", ts) for ts in (4999, 5000, 20_000, 20_001)])
+    assert got(joins.interval_join_orders_clicks(spark, folder), "order_ts", "click_ts") == [(10_000, 5000), (10_000, 20_000)]
+    assert got(joins.full_history_join(spark, folder), "user_id", "login_ts", "order_ts") == [("lia", 1000, 10_000)]
+
+
+def test_late_clicks_and_reports(spark):
+    from evflow.plans import click_running, lateness
+    folder = shop(spark, page_clicks=[("lia", "/t", ts) for ts in (4000, 13_000, 5000, 75_000, 6000)])
+    first = "window_start = '1970-01-01 00:00:00'"
+    assert got(lateness.late_tolerant_url_count(spark, folder).where(first), "cnt", "late_rows") == [(2, 1)]
+    assert got(lateness.too_late_clicks(spark, folder), "ts") == [(6000,)]
+    assert got(lateness.late_window_firings(spark, folder).where(first), "firing_no", "cnt", "is_late") == [(0, 1, False), (1, 2, True)]
+    folder = shop(spark, page_clicks=[("lia", "/t", ts) for ts in (2000, 8000, 15_000)])
+    assert got(click_running.periodic_user_pv(spark, folder), "deadline", "cnt") == [(12_000, 2), (25_000, 3)]
+
+
+def test_rows_go_to_the_named_partition(spark):
+    from pyspark.sql import functions as F
 
-def test_custom_partitioner(spark):
     from evflow.operators.rows import place_by_id
-    from pyspark.sql import functions as F
-    df = spark.range(1, 9).withColumn("p", F.pmod("id", F.lit(2)).cast("int"))
-    placed = place_by_id(df, 4, F.col("p")).select("id", F.spark_partition_id().alias("part"))
-    assert {r.id: r.part for r in placed.collect()} == {i: i % 2 for i in range(1, 9)}
+    placed = place_by_id(spark.range(12).withColumn("p", (F.col("id") % 3).cast("int")), 5, F.col("p"))
+    assert {(r.id % 3, r.part) for r in placed.select("id", F.spark_partition_id().alias("part")).collect()} == {(0, 0), (1, 1), (2, 2)}
