@@ -34,11 +34,10 @@ def parse_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_lines(parsed: DataFrame) -> DataFrame:
-    """Default parse mode: a bad line fails the job."""
-    return parsed.withColumn(
-        "ok", F.when(F.col("ok"), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("unparsable click line: "),
-                                   F.coalesce(F.col("value"), F.lit("null"))))))
+    """Fail the job on a bad line, whichever of its fields is read."""
+    error = F.raise_error(F.concat(F.lit("unparsable click line: "), F.coalesce(F.col("value"), F.lit("null"))))
+    fields = {name: F.when(F.col("ok"), F.col(name)).otherwise(error) for name in ("user_name", "url", "ts")}
+    return parsed.withColumns(fields | {"ok": F.when(F.col("ok"), F.lit(True)).otherwise(error)})
 
 
 def csv_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,14 @@ def write_text_files(lines: DataFrame, path: str, file_col: str = "file_name",
 def csv_options(trim: bool = True) -> dict[str, str]:
     """Options for headerless, unquoted CSV whose fields may carry padding."""
     return {"header": "false", "ignoreLeadingWhiteSpace": str(trim).lower(),
-            "ignoreTrailingWhiteSpace": str(trim).lower(), "mode": "DROPMALFORMED",
+            "ignoreTrailingWhiteSpace": str(trim).lower(), "mode": "FAILFAST",
             "enforceSchema": "true"}
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | str,
                    trim: bool = True) -> DataFrame:
-    """A declared CSV table: fixed schema, no header, never inferred."""
+    """A declared CSV table: fixed schema, no header, never inferred. A
+    damaged line fails the job instead of vanishing."""
     return spark.read.schema(schema).options(**csv_options(trim)).csv(path)
 
 

@@ -15,17 +15,19 @@ from evflow.streaming.aggregates import window_top_n, window_url_counts
 from evflow.streaming.sources import with_event_time
 
 
-def url_view_count_stream(clicks: DataFrame, size: str = "10 seconds",
-                          delay: str = "2 seconds") -> DataFrame:
-    """Views per URL per tumbling window, one final row per (url, window)."""
+def url_view_count_stream(clicks: DataFrame, delay: str, size: str = "10 seconds") -> DataFrame:
+    """Views per URL per tumbling window, one final row per (url, window).
+
+    Clicks that arrive more than ``delay`` behind the newest one are not
+    counted, so it has no default: choose it from the measured lateness."""
     return window_url_counts(with_event_time(clicks, delay=delay), size)
 
 
-def sliding_top_urls_stream(clicks: DataFrame, size: str = "10 seconds",
-                            slide: str = "5 seconds", n: int = 2,
-                            delay: str = "2 seconds") -> DataFrame:
+def sliding_top_urls_stream(clicks: DataFrame, delay: str, size: str = "10 seconds",
+                            slide: str = "5 seconds", n: int = 2) -> DataFrame:
     """Top ``n`` URLs per sliding window, emitted once per window after it
-    closes (a window count chained into a per-window ranking)."""
+    closes (a window count chained into a per-window ranking). ``delay`` as
+    in ``url_view_count_stream``."""
     counts = window_url_counts(with_event_time(clicks, delay=delay), size, slide, flatten=False)
     return window_top_n(counts, n).select("window_start", "window_end", "rank", "url", "cnt")
 

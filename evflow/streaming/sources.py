@@ -31,7 +31,7 @@ def folder_stream(spark: SparkSession, path: str, name: str,
 
 
 def with_event_time(df: DataFrame, ts_ms: str = "ts", name: str = "event_time",
-                    delay: str | None = "2 seconds") -> DataFrame:
+                    delay: str | None = None) -> DataFrame:
     """Attach an event-time column from epoch milliseconds and, with
     ``delay``, a bounded-out-of-orderness watermark on it. Rows without a
     time are dropped (they have no place in event time)."""

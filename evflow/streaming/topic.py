@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from evflow.functions.parse import parse_click_line
 from evflow.functions.strings import format_event
 from evflow.streaming.aggregates import window_url_counts
+from evflow.streaming.sources import with_event_time
 
 
 def distinct_records_stream(records: DataFrame, redelivery_window: str = "10 minutes") -> DataFrame:
@@ -52,12 +53,12 @@ def topic_etl_stream(records: DataFrame, output: str, quarantine: str, checkpoin
     return writer.start()
 
 
-def feed_url_view_count_stream(records: DataFrame, size: str = "10 seconds",
-                               delay: str = "30 minutes",
-                               redelivery_window: str = "10 minutes") -> DataFrame:
+def feed_url_view_count_stream(records: DataFrame, delay: str, size: str = "10 seconds") -> DataFrame:
     """Views per URL per tumbling window from the topic, after dropping
-    redeliveries and unparsable lines."""
-    parsed = parsed_records(distinct_records_stream(records, redelivery_window)).where("ok")
-    timed = parsed.withColumn("event_time", F.timestamp_millis("ts")) \
-        .withWatermark("event_time", delay)
-    return window_url_counts(timed, size)
+    redeliveries and unparsable lines.
+
+    A redelivered record has the event time of its original, so one watermark
+    on event time serves both the duplicates and the windows. Lines more than
+    ``delay`` behind the newest one are not counted."""
+    timed = with_event_time(parsed_records(records).where("ok"), delay=delay)
+    return window_url_counts(timed.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]), size)
