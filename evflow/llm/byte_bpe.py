@@ -4,8 +4,9 @@ A vocabulary is a file of ``base64(token) rank`` lines; the rank is both the
 id and the merge order. Each piece that the split pattern finds in a text is
 encoded on its own. The Aho-Corasick library's tree of all tokens gives the
 longest match at a position (bytes are mapped to Latin-1 characters for it).
-From the left, the longest token is taken that merging could really leave
-beside the token before it; when none fits, the last token is given up for a
+A first pass takes longest matches as far as they fit together. From there on,
+the longest token is taken that merging could really leave beside the token
+before it; when none fits, the last token is given up for a
 shorter one. A pair can stand side by side if no merge across its border
 comes before the merges that made the two tokens; such answers are memoised.
 No position is tried twice, so the work grows with the piece's length, and
@@ -29,6 +30,17 @@ REMEMBERED_PIECES = 500_000
 RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
+class Remembered(dict):
+    """Values made by a function when they are first asked for."""
+
+    def __init__(self, make):
+        self.make = make
+
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
+
+
 class BytePairCodec:
     """Encoder and decoder for one vocabulary."""
 
@@ -53,12 +65,22 @@ class BytePairCodec:
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
             self.automaton.add_word(token.decode("latin-1"), i)
+        if self.ids:
+            self.automaton.make_automaton()
         self.beside: dict[tuple[int, int], bool] = {}
         self.by_text = {token.decode("latin-1"): i for token, i in self.ids.items()}
         self.sizes = {i: len(token) for token, i in self.ids.items()}
         self.widest = max(self.sizes.values(), default=1)
-        self.id_texts: dict[str, str] = {}
+        self.longest = Remembered(lambda start: next(self.by_text[start[:n]] for n in range(len(start), 0, -1) if start[:n] in self.by_text))
+        self.names = {i: str(i) for i in self.tokens}
         self.decoded: dict[str, bytes] = {}
+        self.id_texts = Remembered(self._id_text)
+
+    def _id_text(self, piece: str) -> str:
+        """The ids of a piece as text; also decodes them."""
+        ids = self.encode_piece(piece.encode())
+        self.decoded[piece] = self.decode(ids)
+        return " ".join(map(self.names.__getitem__, ids))
 
     def _start(self):
         """Find for each token the two tokens whose merge made it."""
@@ -109,22 +131,28 @@ class BytePairCodec:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
-        text, by_text = piece.decode("latin-1"), self.by_text
-        token = by_text.get(text)
+        text, longest = piece.decode("latin-1"), self.longest
+        token = self.by_text.get(text)
         if token is not None:
             return [token]
         shorter, sizes, beside = self.shorter, self.sizes, self.beside
         matched, widest = self.automaton.longest_prefix, self.widest
+        # The longest matches in a row are the answer as far as they fit.
         ids: list[int] = []
+        at = 0
+        for _, token in self.automaton.iter_long(text):
+            if ids and not ((fits := beside.get((ids[-1], token))) or fits is None and self._fits(ids[-1], token)):
+                break
+            ids.append(token)
+            at += sizes[token]
+        else:
+            return ids
         end_of_text = len(text)
         open_at = bytearray(b"\1") * (end_of_text + 1)
-        at = 0
         while at < end_of_text:
             if token is None:
                 ahead = text[at:at + widest]
-                size = matched(ahead)
-                while (token := by_text.get(ahead[:size])) is None:
-                    size -= 1
+                token = longest[ahead[:matched(ahead)]]
             end = at + sizes[token]
             if open_at[end]:
                 if not ids or (fits := beside.get((ids[-1], token))) or fits is None and self._fits(ids[-1], token):
@@ -150,10 +178,6 @@ class BytePairCodec:
         if len(self.id_texts) >= REMEMBERED_PIECES:
             self.id_texts.clear()
             self.decoded.clear()
-        for piece in set(parts).difference(self.id_texts):
-            ids = self.encode_piece(piece.encode())
-            self.id_texts[piece] = " ".join(map(str, ids))
-            self.decoded[piece] = self.decode(ids)
         ids = " ".join(map(self.id_texts.__getitem__, parts))
         decoded = b"".join(map(self.decoded.__getitem__, parts))
         return (ids.count(" ") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
