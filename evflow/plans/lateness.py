@@ -63,7 +63,13 @@ def classify_lateness(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_
     """Clicks with a time and URL, tagged ``on_time``, ``late`` or
     ``too_late`` for their tumbling window."""
     clicks = page_clicks(spark, data_dir).select("click_id", "user_name", "url", "ts")
-    out = with_max_before(clicks).where(F.col("url").isNotNull())
+    return with_status(with_max_before(clicks), delay_ms, lateness_ms, window_ms)
+
+
+def with_status(clicks: DataFrame, delay_ms: int, lateness_ms: int, window_ms: int) -> DataFrame:
+    """Add ``ws_ms`` (window start) and ``status`` to clicks that know the
+    largest earlier time ``m``; clicks without a URL are left out."""
+    out = clicks.where(F.col("url").isNotNull())
     start = floor_to("ts", window_ms)
     end = start + window_ms
     behind = F.col("m") - delay_ms

@@ -1,20 +1,14 @@
 """A sink that writes rows in fixed-size groups and survives restarts.
 
-Each micro-batch is handed to the executors as Arrow batches; every task
-buffers its rows and appends them to its output ``group_size`` at a time
-(one write and flush per group), flushing a final partial group when its
-input ends, so nothing stays pending across batches or stops. The output
-is JSON Lines, one file per (batch id, partition id): a row-oriented format
-in which a small group is a natural append and which readers split freely.
-When a stopped query is restarted from its checkpoint, Spark replays an
-uncommitted batch with the same id and rows, and the replay rewrites the
-same files, so the target ends with every row exactly once.
+Every task buffers its rows and writes them ``group_size`` at a time, with a
+smaller last group, so nothing stays pending when a micro-batch ends. The target
+is JSON Lines in one folder per batch id, on any storage that Spark can write.
+A batch that runs again after a stop replaces its whole folder, in however many
+partitions it comes, so the target holds every row exactly once.
 """
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,73 +17,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 
-def _write_task(root: str, batch_id: int, group_size: int):
-    """Per-task writer: buffer rows, append full groups, flush the rest."""
+def in_groups(lines: DataFrame, group_size: int) -> DataFrame:
+    """Join each task's lines into texts of ``group_size`` lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        path = os.path.join(root, f"batch={batch_id:012d}", f"part-{pid:05d}.jsonl")
-        fh = None
-        buffer: list[str] = []
-        rows = groups = 0
+        pending: list[str] = []
+        for batch in batches:
+            pending += batch.column(0).to_pylist()
+            full = len(pending) - len(pending) % group_size
+            groups = ["\n".join(pending[i:i + group_size]) for i in range(0, full, group_size)]
+            pending = pending[full:]
+            yield pa.RecordBatch.from_pydict({"value": pa.array(groups, pa.string())})
+        if pending:
+            yield pa.RecordBatch.from_pydict({"value": pa.array(["\n".join(pending)])})
 
-        def flush() -> None:
-            nonlocal fh, buffer, groups
-            if not buffer:
-                return
-            if fh is None:
-                os.makedirs(os.path.dirname(path), exist_ok=True)
-                fh = open(path, "w", encoding="utf-8")
-            fh.write("\n".join(buffer) + "\n")
-            fh.flush()
-            groups += 1
-            buffer = []
+    return lines.mapInArrow(run, "value string")
 
-        try:
-            for rb in batches:
-                for rec in rb.to_pylist():
-                    buffer.append(json.dumps(rec, ensure_ascii=False))
-                    rows += 1
-                    if len(buffer) >= group_size:
-                        flush()
-            flush()
-        finally:
-            if fh is not None:
-                fh.close()
-        yield pa.RecordBatch.from_pydict({"partition": pa.array([pid], pa.int32()),
-                                          "rows": pa.array([rows], pa.int64()),
-                                          "groups": pa.array([groups], pa.int64())})
 
-    return run
-
-
-def write_groups(batch: DataFrame, root: str, batch_id: int,
-                 group_size: int = 10) -> list[tuple[int, int, int]]:
-    """Write one batch through the per-task group writers; returns
-    ``(partition, rows, groups)`` per task. Timestamps are stored as epoch
-    microseconds."""
-    plain = batch.select(*[F.unix_micros(f.name).alias(f.name)
-                           if isinstance(f.dataType, TimestampType) else F.col(f.name)
-                           for f in batch.schema.fields])
-    stats = plain.mapInArrow(_write_task(root, batch_id, group_size),
-                             "partition int, rows bigint, groups bigint")
-    return [tuple(r) for r in stats.collect()]
+def write_groups(batch: DataFrame, root: str, batch_id: int, group_size: int = 10) -> None:
+    """Write one batch in groups, in place of an earlier attempt. Timestamps
+    are stored as epoch microseconds."""
+    plain = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+             for f in batch.schema.fields]
+    lines = batch.select(F.to_json(F.struct(*plain), {"ignoreNullFields": "false"}).alias("value"))
+    in_groups(lines, group_size).write.mode("overwrite").text(f"{root}/batch={batch_id}")
 
 
 def buffered_sink_stream(df: DataFrame, root: str, checkpoint: str, group_size: int = 10,
                          available_now: bool = False, processing_time: str | None = None):
     """Start a streaming query that writes every micro-batch in groups."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch read from few files arrives in few partitions; spread it so
-        # every core buffers and writes its share.
-        parallelism = batch.sparkSession.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < parallelism:
-            batch = batch.repartition(parallelism)
-        write_groups(batch, root, batch_id, group_size)
-
-    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = (df.writeStream.foreachBatch(lambda batch, batch_id: write_groups(batch, root, batch_id, group_size))
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -101,7 +59,7 @@ def read_groups(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     """Read back what the sink wrote, with the rows' original schema."""
     stored = StructType([StructField(f.name, LongType() if isinstance(f.dataType, TimestampType)
                                      else f.dataType) for f in schema.fields])
-    raw = spark.read.schema(stored).option("lineSep", "\n").json(os.path.join(root, "batch=*"))
+    raw = spark.read.schema(stored).option("lineSep", "\n").json(f"{root}/batch=*")
     return raw.select(*[F.timestamp_micros(f.name).alias(f.name)
                         if isinstance(f.dataType, TimestampType) else F.col(f.name)
                         for f in schema.fields])

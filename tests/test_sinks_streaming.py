@@ -47,13 +47,23 @@ def test_buffered_sink_groups_and_restart(spark, small_dir):
         spark_rows(clicks.select(cols))
 
 
-def test_buffered_writer_groups(spark, small_dir):
-    from evflow.sinks.buffered import write_groups
-    out = tempfile.mkdtemp(prefix="run-")
-    stats = write_groups(page_clicks(spark, small_dir).repartition(3), out, 7, group_size=10)
-    assert sum(r for _, r, _ in stats) == page_clicks(spark, small_dir).count()
-    for _, rows, groups in stats:
-        assert groups == -(-rows // 10)
+def test_buffered_writer_groups(spark):
+    from evflow.sinks.buffered import in_groups
+    lines = spark.range(0, 47, 1, 2).select(F.col("id").cast("string").alias("value"))
+    groups = [r.value.split("\n") for r in in_groups(lines, 10).collect()]
+    assert sorted(map(len, groups)) == [3, 4, 10, 10, 10, 10]
+    assert sorted(int(v) for g in groups for v in g) == list(range(47))
+
+
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_buffered_batch_replaces_its_earlier_attempt(spark, small_dir, scheme):
+    """The second attempt comes in fewer partitions than the first."""
+    from evflow.sinks.buffered import read_groups, write_groups
+    target = scheme + tempfile.mkdtemp(prefix="run-")
+    clicks = page_clicks(spark, small_dir)
+    for partitions in (4, 2):
+        write_groups(clicks.repartition(partitions), target, 0)
+    assert spark_rows(read_groups(spark, target, clicks.schema)) == spark_rows(clicks)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
