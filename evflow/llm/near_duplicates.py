@@ -10,7 +10,7 @@ is listed only under its rarest values: those that remain when all but that
 many are left out. Passages that many documents quote drop out this way, while
 no alike pair does. In a short list all members are compared. In a long one,
 which comes from a large group of near copies, every member is compared with
-the centre of its size class and of the two next to it: the member whose values
+the centre of its size class and of two on each side: the member whose values
 are the most common, so the text that the copies were made from. Copies that
 are alike without being like a centre share edits, and so meet in the short
 lists of these. Members that are still apart from a list's largest component
@@ -109,10 +109,10 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 def _with_centres(members: DataFrame, candidates: DataFrame, rank: F.Column) -> DataFrame:
     """Join each list's members to the highest-ranking candidate of their own
-    and the neighbouring size classes."""
+    size class and of two on each side, as far as alike sets can be apart."""
     size_class = F.floor(F.log("n") / math.log(SIZE_CLASS))
     centres = (candidates.groupBy("value", size_class.alias("size")).agg(F.max(F.struct(rank.alias("rank"), "id", "n")).alias("x"))
-               .select("value", F.explode(F.array(*[F.col("size") + k for k in (-1, 0, 1)])).alias("size"),
+               .select("value", F.explode(F.array(*[F.col("size") + k for k in range(-2, 3)])).alias("size"),
                        F.col("x.id").alias("other"), F.col("x.n").alias("other_n")))
     return members.withColumn("size", size_class).join(centres, ["value", "size"])
 

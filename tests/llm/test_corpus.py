@@ -78,9 +78,9 @@ def test_binomial_bound_and_cutoff():
     assert quality_rules.certified_cutoff(good, bad, 0.02, 0.01) is None
 
 
-def test_near_duplicates(spark):
-    got = by_id(near_duplicates.near_duplicates(table(spark)))
-    sets = {i * 3: shingles(t, lower=True) for i, t in enumerate(TEXTS)}
+def assert_near_duplicates(spark, texts):
+    got = by_id(near_duplicates.near_duplicates(table(spark, texts)))
+    sets = {i * 3: shingles(t, lower=True) for i, t in enumerate(texts)}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
@@ -92,6 +92,24 @@ def test_near_duplicates(spark):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates(spark):
+    assert_near_duplicates(spark, TEXTS)
+
+
+def numbered(first, count):
+    return [f"w{i}" for i in range(first, first + count)]
+
+
+def test_near_copies_of_other_lengths(spark):
+    """A lengthened and a truncated copy beside 17 near copies of a text."""
+    texts = []
+    for first, size, other in ((0, 159, 201), (1000, 200, 157)):
+        words = numbered(first, max(size, other))
+        texts += [" ".join(words[:size]), " ".join(words[:other])]
+        texts += [" ".join(words[:i] + [f"new{copy}"] + words[i + 1:size]) for i in (0, 1) for copy in range(8)]
+    assert_near_duplicates(spark, texts)
+
+
 @pytest.mark.parametrize("shard", [1000, 2])
 def test_repeated_bytes(spark, monkeypatch, shard):
     monkeypatch.setattr(repeated_passages, "SHARD_DOCUMENTS", shard)
