@@ -11,11 +11,10 @@ many are left out. Passages that many documents quote drop out this way, while
 no alike pair does. In a short list all members are compared. In a long one,
 which comes from a large group of near copies, every member is compared with
 the centre of its size class and of two on each side: the member whose values
-are the most common, so the text that the copies were made from. Copies that
-are alike without being like a centre share edits, and so meet in the short
-lists of these. Members that are still apart from a list's largest component
-are then compared with a second centre, drawn by hash among themselves. The
-number of pairs grows with the number of members, not with its square.
+are the most common, so the text that the copies were made from. Members that
+are still apart from a list's largest component after that are compared with all
+members, in blocks of bounded size. That work grows with the number of members
+apart times the number of members, but only links leave a block.
 
 *Checks.* The sketch of the union estimates the likeness and drops hopeless
 pairs; the full sets of both texts decide. A pair whose ends are already
@@ -45,6 +44,10 @@ LEAST_COMMON = 12
 SHORT_LIST = 8
 # Sets of one size class differ by less than this factor.
 SIZE_CLASS = 1.16
+# A block of a long list holds about so many shingles, and a small set counts as SMALL_SET.
+BLOCK_SHINGLES = 1 << 17
+SMALL_SET = 128
+COLUMNS = 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -107,36 +110,96 @@ def _ordered(pairs: DataFrame) -> DataFrame:
             .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).agg(F.count("*").alias("lists")))
 
 
-def _with_centres(members: DataFrame, candidates: DataFrame, rank: F.Column) -> DataFrame:
-    """Join each list's members to the highest-ranking candidate of their own
-    size class and of two on each side, as far as alike sets can be apart."""
-    size_class = F.floor(F.log("n") / math.log(SIZE_CLASS))
-    centres = (candidates.groupBy("value", size_class.alias("size")).agg(F.max(F.struct(rank.alias("rank"), "id", "n")).alias("x"))
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Join each list's members to the most central ones of their own size
+    class and of two on each side, as far as alike sets can be apart."""
+    members = members.withColumn("size", F.floor(F.log("n") / math.log(SIZE_CLASS)))
+    centres = (members.groupBy("value", "size").agg(F.max(F.struct("central", (-F.col("id")).alias("first"), "id", "n")).alias("x"))
                .select("value", F.explode(F.array(*[F.col("size") + k for k in range(-2, 3)])).alias("size"),
                        F.col("x.id").alias("other"), F.col("x.n").alias("other_n")))
-    return members.withColumn("size", size_class).join(centres, ["value", "size"])
+    return members.join(centres, ["value", "size"])
 
 
 def _first_pairs(lists: DataFrame) -> DataFrame:
     other = lists.select("value", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("listed").alias("other_listed"))
     short = (lists.where(F.col("listed") <= SHORT_LIST).join(other.where(F.col("other_listed") <= SHORT_LIST), "value")
              .where("id < other"))
-    long = lists.where(F.col("listed") > SHORT_LIST)
-    long = _with_centres(long, long, F.struct("central", (-F.col("id")).alias("first")))
+    long = _with_centres(lists.where(F.col("listed") > SHORT_LIST))
     columns = ["id", "n", "other", "other_n"]
     return _ordered(short.select(columns).unionByName(long.select(columns)))
 
 
-def _pairs_outside(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of long lists with a centre outside the list's largest component."""
+def common_counts(sets: pa.ListArray, rows: np.ndarray) -> np.ndarray:
+    """Number of values that each of ``rows`` has in common with every set."""
+    sizes = sets.value_lengths().to_numpy()
+    _, column, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row, column = np.repeat(np.arange(len(sizes)), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(rows), len(sizes)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        has = np.zeros((len(sizes), COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        total += has[rows] @ has.T
+    return total
+
+
+def _links_of_block(block: pa.Table) -> pa.Table:
+    """Links that join the members outside the block's largest component to
+    each other and to that component, as far as they are alike."""
+    block = block.combine_chunks()
+    ids, component = block["id"].to_numpy(), block["component"].to_numpy()
+    names, times = np.unique(component, return_counts=True)
+    main = component == names[times.argmax()]
+    outside, sets, links = np.flatnonzero(~main), block["shingles"].combine_chunks(), []
+    if len(outside):
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        common = common_counts(sets, outside)
+        alike = 100 * common.astype(np.int64) >= LIKENESS * (sizes[outside][:, None] + sizes - common.astype(np.int64))
+        inside = alike[:, main]
+        links += zip(ids[outside[inside.any(axis=1)]].tolist(), ids[main][inside.argmax(axis=1)[inside.any(axis=1)]].tolist())
+        # One link to each member that can be reached is enough.
+        alike, new = alike[:, outside], np.ones(len(outside), bool)
+        for start in range(len(outside)):
+            waiting = [start] if new[start] else []
+            new[start] = False
+            while waiting:
+                at = waiting.pop()
+                found = np.flatnonzero(alike[at] & new)
+                new[found] = False
+                waiting += found.tolist()
+                links += [(int(ids[outside[at]]), int(ids[outside[other]])) for other in found]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _set_column(data, offsets):
+    sets = shingle_sets(data, offsets)
+    ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
+    return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))]
+
+
+def _links_outside(lists: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links of long lists that the centres left out.
+
+    A list is dealt to blocks at random, and every two of them meet in a task.
+    """
     rows = (lists.where(F.col("listed") > SHORT_LIST).join(found, "id", "left")
             .select("value", "id", "n", F.coalesce("component", "id").alias("component")))
     rows = stored(rows, "near-lists")
-    main = (rows.groupBy("value", "component").count().groupBy("value")
-            .agg(F.max(F.struct("count", "component")).alias("x"), F.count("*").alias("parts"))
-            .where("parts > 1").select("value", F.col("x.component").alias("main")))
-    outside = rows.join(main, "value").where("component <> main")
-    return _ordered(_with_centres(rows, outside, F.struct(F.xxhash64("value", "id").alias("lot"), "id")))
+    parts = (rows.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                       F.ceil(F.sum(F.greatest("n", F.lit(SMALL_SET))) / BLOCK_SHINGLES).alias("blocks"))
+             .where("x < y").select("value", "blocks"))
+    lot = F.pmod(F.xxhash64("value", "id"), F.col("blocks"))
+    rows = (rows.join(parts, "value").withColumn("lot", lot)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("lot <> other or blocks = 1")
+            .select("value", F.least("lot", "other").alias("x"), F.greatest("lot", "other").alias("y"), "id", "component"))
+    apart = texts.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = map_chunks(apart, "text", _set_column, "shingles array<long>", ["doc_id"])
+    return (rows.join(sets, F.col("id") == F.col("doc_id")).select("value", "x", "y", "id", "component", "shingles")
+            .groupBy("value", "x", "y").applyInArrow(_links_of_block, "a long, b long").distinct())
 
 
 def _is_alike(batches):
@@ -204,8 +267,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.unionByName(stored(_confirmed(one, classes, texts), "near-links"))
     found = components(links)
 
-    rest = _between(pairs.select("a", "b"), found).select("a", "b").unionByName(_pairs_outside(lists, found).select("a", "b"))
-    more = stored(_confirmed(rest.distinct(), classes, texts), "near-links")
+    rest = _between(pairs.select("a", "b"), found).select("a", "b")
+    more = stored(_confirmed(rest, classes, texts).unionByName(_links_outside(lists, found, texts)), "near-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
     return (members.join(found, "id", "left").withColumn("component_id", F.coalesce("component", "id"))

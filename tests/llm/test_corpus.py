@@ -110,6 +110,18 @@ def test_near_copies_of_other_lengths(spark):
     assert_near_duplicates(spark, texts)
 
 
+def test_near_copies_far_from_their_original(spark):
+    """Copies with up to a fifth of their words replaced, many of them like a few others only."""
+    pick, texts = random.Random(1), []
+    for k in range(10):
+        base = numbered(1000 * k, 159)
+        for copy in range(60):
+            size = pick.randint(0, 31)
+            start = pick.randrange(159 - size)
+            texts.append(" ".join(base[:start] + [f"c{copy}x{i}" for i in range(size)] + base[start + size:]))
+    assert_near_duplicates(spark, texts)
+
+
 @pytest.mark.parametrize("shard", [1000, 2])
 def test_repeated_bytes(spark, monkeypatch, shard):
     monkeypatch.setattr(repeated_passages, "SHARD_DOCUMENTS", shard)
