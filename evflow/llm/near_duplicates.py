@@ -91,7 +91,8 @@ def _rare_values(classes: DataFrame) -> DataFrame:
     values; ``central`` adds up how common its values are."""
     values = classes.select("id", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("listed")).where("listed > 1")
-    least = F.when(F.col("k") < SKETCH, F.ceil(F.col("k") * LIKENESS / 100)).otherwise(LEAST_COMMON)
+    # Where an alike set may be larger than a sketch, its sketch lacks some of the common values.
+    least = F.when(F.col("k") <= SKETCH * LIKENESS // 100, F.ceil(F.col("k") * LIKENESS / 100)).otherwise(LEAST_COMMON)
     places = F.greatest(F.lit(0), F.col("k") - least + 1 - (F.col("k") - F.size("shared"))).cast("int")
     return (values.join(common, "value").groupBy("id", "n", "k")
             .agg(F.sort_array(F.collect_list(F.struct("listed", "value"))).alias("shared"))

@@ -122,6 +122,12 @@ def test_near_copies_far_from_their_original(spark):
     assert_near_duplicates(spark, texts)
 
 
+def test_short_near_duplicates(spark):
+    """Texts of 31 shingles inside texts of 41."""
+    texts = [" ".join(numbered(1000 * k, size)) for k in range(60) for size in (35, 45)]
+    assert_near_duplicates(spark, texts)
+
+
 @pytest.mark.parametrize("shard", [1000, 2])
 def test_repeated_bytes(spark, monkeypatch, shard):
     monkeypatch.setattr(repeated_passages, "SHARD_DOCUMENTS", shard)
