@@ -236,7 +236,8 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     docs = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("owner", F.xxhash64("text")))
-    pairs = anchors(docs)
+    # Copies of a text share an owner; once each, its anchors are no more than the text is long.
+    pairs = anchors(docs).distinct()
     repeated = (pairs.groupBy("anchor").agg(F.min("owner").alias("one"), F.max("owner").alias("other"), F.count("*").alias("documents"))
                 .where("one < other").select("anchor", "documents"))
     hits = pairs.join(repeated, "anchor").groupBy(F.col("owner").alias("hit_owner")).agg(F.collect_list(F.struct("anchor", "documents")).alias("hits"))

@@ -145,6 +145,13 @@ def test_repeated_bytes(spark, monkeypatch, shard):
             len(raw), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(left).hexdigest())
 
 
+def test_copies_add_no_anchors(spark):
+    text = TEXTS[3] * 3
+    found, _ = repeated_passages.repeated_spans(table(spark, [text] * 40 + [text + "!"]))
+    hits = [r.hits for r in found.collect() if r.hits]
+    assert len(hits) == 2 and all(len(h) == len(set(h)) for h in hits)
+
+
 def test_suffix_array_is_sorted():
     pick = random.Random(2)
     for alphabet in (b"a", b"ab", b"abc\xff\0"):
