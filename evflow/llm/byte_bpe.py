@@ -174,12 +174,24 @@ class BytePairCodec:
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """Number of ids, SHA-256 of the ids as text, SHA-256 of the decoded bytes."""
+        return self._digests(*self._joined(text))
+
+    def encode_with_digest(self, text: str) -> tuple[list[int], int, str, str]:
+        """The ids, and what ``digest`` gives."""
+        ids, decoded = self._joined(text)
+        return [*map(int, ids.split())], *self._digests(ids, decoded)
+
+    def _joined(self, text: str) -> tuple[str, bytes]:
+        """The ids as text and the bytes that they decode to."""
         parts = self.split(text)
         if len(self.id_texts) >= REMEMBERED_PIECES:
             self.id_texts.clear()
             self.decoded.clear()
         ids = " ".join(map(self.id_texts.__getitem__, parts))
-        decoded = b"".join(map(self.decoded.__getitem__, parts))
+        return ids, b"".join(map(self.decoded.__getitem__, parts))
+
+    @staticmethod
+    def _digests(ids: str, decoded: bytes) -> tuple[int, str, str]:
         return (ids.count(" ") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
                 hashlib.sha256(decoded).hexdigest())
 
@@ -191,9 +203,10 @@ def load_codec(tokenizer_dir: str | None = None, vocabulary: str = "byte_bpe_50k
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Append ``ids`` to every row; a null text has none."""
+    """Append ``ids``, their count and the digests of ``round_trip`` to every
+    row; a null text has no ids."""
     shared = shared_object(docs.sparkSession, codec)
-    return _map_texts(docs, docs.columns, "ids array<int>", lambda text: (shared().encode(text),))
+    return _map_texts(docs, docs.columns, f"ids array<int>, {RESULT}", lambda text: shared().encode_with_digest(text))
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -211,7 +224,7 @@ def _map_texts(docs: DataFrame, keep: list[str], fields: str, convert) -> DataFr
     for field in new:
         schema = schema.add(field)
     at, places = used.columns.index("text"), [used.columns.index(c) for c in keep]
-    types = [pa.int64(), pa.string(), pa.string()] if len(new) == 3 else [pa.list_(pa.int32())]
+    types = [pa.list_(pa.int32()), pa.int64(), pa.string(), pa.string()][-len(new):]
 
     def run(batches):
         for batch in batches:

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from evflow.llm import (byte_bpe, fingerprints, language_crf, near_duplicates, ordinal_quality, quality_rules,
                         repeated_passages, source_mixing, suffix_arrays, tool_chats, trie_counts)
 
@@ -223,6 +224,17 @@ def test_encoding_equals_merging_by_rank(spark):
         assert digests[3 * i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_pipeline_ends_with_token_ids(spark):
+    codec, docs = byte_bpe.load_codec(), table(spark)
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert encoded.columns == [*docs.columns, "ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    rows = encoded.collect()
+    assert len(rows) == len(TEXTS)
+    for row in rows:
+        assert row.ids == codec.encode(row.text or "") and row.n_tokens == len(row.ids)
+        assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+
+
 def test_trie_counts(spark):
     counter = trie_counts.load_counter()
 
