@@ -25,6 +25,7 @@ STRETCH = 64
 TRAINING_WORDS = 48
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+RUNS = "runs array<struct<start: int, end: int, lang: string, probability: double>>"
 
 
 class WordFeatures:
@@ -152,20 +153,38 @@ def train(texts: list[tuple[str, str]], passes: int = 8, batch: int = 256, rate:
     return {"labels": labels, "weights": weights, "transitions": transitions}
 
 
+def language_runs(found: np.ndarray, row: np.ndarray, rows: int, labels: list[str]) -> pa.Array:
+    """Each text's runs of words with the same most likely language."""
+    best = found.argmax(axis=1) if len(row) else row
+    begins = np.flatnonzero(np.concatenate([[True], (best[1:] != best[:-1]) | (row[1:] != row[:-1])])) if len(row) else row
+    ends = np.append(begins[1:], len(row)) if len(row) else row
+    first = np.searchsorted(row, row[begins])
+    sure = np.add.reduceat(found.max(axis=1), begins) / (ends - begins) if len(row) else np.zeros(0)
+    runs = pa.StructArray.from_arrays(
+        [pa.array((begins - first).astype(np.int32)), pa.array((ends - first).astype(np.int32)),
+         pa.array([labels[k] for k in best[begins].tolist()], pa.string()), pa.array(np.clip(sure, 0, 1).astype(np.float64))],
+        names=["start", "end", "lang", "probability"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[begins], np.arange(rows + 1)).astype(np.int32)), runs)
+
+
 def label_texts(data: np.ndarray, offsets: np.ndarray, model: dict) -> list[pa.Array]:
-    """Language and its expected share of the words for each text."""
+    """Language, its expected share of the words, and the runs of words in one
+    language, for each text."""
     rows, labels = len(offsets) - 1, model["labels"]
     share = np.zeros((rows, len(labels)))
     features = WordFeatures(data, offsets)
+    found, row = np.zeros((0, len(labels))), np.zeros(0, np.int64)
     if len(features.starts) and labels:
+        row = features.row
         found, _ = forward_backward(features.scores(model["weights"]), model["transitions"], features.row)
         for k in range(len(labels)):
             share[:, k] = np.bincount(features.row, found[:, k], rows)
         share /= np.maximum(share.sum(axis=1, keepdims=True), 1e-9)
+    runs = language_runs(found, row, rows, labels)
     if not labels:
-        return [pa.array([UNKNOWN] * rows), pa.array(np.zeros(rows))]
+        return [pa.array([UNKNOWN] * rows), pa.array(np.zeros(rows)), runs]
     best = share.argmax(axis=1)
-    return [pa.array(np.array(labels, object)[best], pa.string()), pa.array(np.clip(share.max(axis=1), 0, 1))]
+    return [pa.array(np.array(labels, object)[best], pa.string()), pa.array(np.clip(share.max(axis=1), 0, 1)), runs]
 
 
 def training_stretches(docs: DataFrame, documents: int = 4000, per_document: int = 2) -> list[tuple[str, str]]:
@@ -186,14 +205,20 @@ def training_stretches(docs: DataFrame, documents: int = 4000, per_document: int
 
 
 def label_documents(docs: DataFrame, model: dict) -> DataFrame:
-    """doc_id with ``lang_pred`` and ``score``; ``und`` with score 0 where the
-    text is null or has no letter. Only the text is looked at."""
+    """doc_id with ``lang_pred``, ``score`` and ``runs``; ``und`` with score 0 and
+    no runs where the text is null or has no letter. Only the text is looked at.
+
+    ``runs`` has the words from number ``start`` up to ``end`` (not included) that
+    are in one language, with its mean probability. ``lang_pred`` is the language
+    with the largest sum of the same word probabilities.
+    """
     model = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select("doc_id", F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     found = map_chunks(rows, "text", lambda data, offsets: label_texts(data, offsets, model.value),
-                       "lang_pred string, score double", ["doc_id", "has_letter"])
+                       f"lang_pred string, score double, {RUNS}", ["doc_id", "has_letter"])
     return found.select("doc_id", F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                        F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"))
+                        F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"),
+                        F.when(F.col("has_letter"), F.col("runs")).otherwise(F.array()).alias("runs"))
 
 
 def held_out() -> F.Column:

@@ -196,6 +196,10 @@ def test_languages_of_unseen_texts(spark):
     got = by_id(language_crf.label_documents(table(spark, texts), model))
     assert [got[3 * i].lang_pred for i in range(6)] == ["xx", "yy", "und", "und", "und", "yy"]
     assert 0.8 < got[15].score < 1
+    assert [[r.lang for r in got[3 * i].runs] for i in range(6)] == [["xx"], ["yy"], [], [], [], ["xx", "yy"]]
+    first, second = got[15].runs
+    assert first.start == 0 and abs(first.end - 10) <= 1 and second.start == first.end and second.end == 100
+    assert min(first.probability, second.probability) > 0.8
 
 
 def test_grades_of_unseen_texts(spark):
