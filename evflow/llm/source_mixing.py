@@ -31,7 +31,6 @@ MAX_REPEATS = 2
 SHARDS = 16
 MOST_BLOCKS = 1024
 BLOCK_DOCUMENTS = 256
-LAST_PICKS = 16
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, repeats: int = MAX_REPEATS) -> DataFrame:
@@ -70,25 +69,26 @@ def split_blocks(quotas: np.ndarray, shards: int, random: np.random.Generator) -
 def _fill_last_block(part: pd.DataFrame) -> pd.DataFrame:
     """Choose documents of one block whose sizes add up to what is missing.
 
-    Documents are taken in hash order while they fit; then, a few times, the
-    one of the others whose size is closest to the gap, if it narrows it.
+    Documents are taken in hash order, except those that don't fit; then the one
+    of these whose size is closest to the last gap, if it narrows it. The choice
+    is told as all lots up to ``last_lot`` but ``skipped``, and ``picks``.
     """
-    part = part.sort_values("lot", kind="stable")
-    sizes, lots, need = part["size"].to_numpy(), part["lot"].to_numpy(), float(part["need"].iloc[0])
-    n = int(np.searchsorted(np.cumsum(sizes), need, "right"))
-    while 0 < n < len(lots) and lots[n] == lots[n - 1]:  # equal lots are one decision
-        n -= 1
-    gap, rest, picks = need - sizes[:n].sum(), np.arange(n, len(sizes)), []
-    for _ in range(LAST_PICKS):
-        if not len(rest):
-            break
+    lots, index = np.unique(part["lot"].to_numpy(), return_inverse=True)  # equal lots are one decision
+    sizes, gap = np.bincount(index, part["size"]), float(part["need"].iloc[0])
+    taken = np.zeros(len(lots), bool)
+    for i, size in enumerate(sizes.tolist()):
+        if 0 < gap >= size:  # without a gap, not even empty texts are added
+            taken[i] = True
+            gap -= size
+    rest = np.flatnonzero(~taken)
+    if len(rest):
         best = rest[np.argmin(np.abs(sizes[rest] - gap))]
-        same = lots == lots[best]
-        if abs(sizes[same].sum() - gap) < abs(gap):
-            picks.append(int(lots[best]))
-            gap -= sizes[same].sum()
-        rest = rest[~same[rest]]
-    return pd.DataFrame({"source": [part["source"].iloc[0]], "last_lot": [int(lots[n - 1]) if n else None], "picks": [picks]})
+        taken[best] = abs(sizes[best] - gap) < gap
+    # Where fewest lots need to be named.
+    named = np.concatenate([[0], np.cumsum(~taken)]) + taken.sum() - np.concatenate([[0], np.cumsum(taken)])
+    n = int(named.argmin())
+    return pd.DataFrame({"source": [part["source"].iloc[0]], "last_lot": [int(lots[n - 1]) if n else None],
+                         "picks": [lots[n:][taken[n:]].tolist()], "skipped": [lots[:n][~taken[:n]].tolist()]})
 
 
 def _lots(docs: DataFrame) -> F.Column:
@@ -118,8 +118,8 @@ def mixing_plan(sizes: DataFrame, shards: int = SHARDS, seed: int = 7, **shares)
                       (F.col("rest") - F.col("before")).alias("need")))
     last = (placed.drop("of").join(filled, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("last_block")))
             .select("source", "size", "lot", "need", "last_block"))
-    picked = (last.groupBy("source").applyInPandas(_fill_last_block, "source string, last_lot long, picks array<long>")
-              .select(F.col("source").alias("by"), "last_lot", "picks"))
+    picked = (last.groupBy("source").applyInPandas(_fill_last_block, "source string, last_lot long, picks array<long>, skipped array<long>")
+              .select(F.col("source").alias("by"), "last_lot", "picks", "skipped"))
     plan = (targets.join(filled, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
             .join(picked, F.col("source").eqNullSafe(F.col("by")), "left").drop("by")
             .withColumn("quota", F.col("whole") * F.col("blocks") + F.coalesce(F.col("last_block") + 1, F.lit(0))))
@@ -137,7 +137,7 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     p = lambda name: F.col(f"mix_plan.{name}")
     block = _block(F.col("lot"), p("blocks"))
     more = F.coalesce((block < p("last_block")) | ((block == p("last_block")) & (
-        F.coalesce(F.col("lot") <= p("last_lot"), F.lit(False)) | F.array_contains(p("picks"), F.col("lot")))), F.lit(False))
+        F.coalesce((F.col("lot") <= p("last_lot")) & ~F.array_contains(p("skipped"), F.col("lot")), F.lit(False)) | F.array_contains(p("picks"), F.col("lot")))), F.lit(False))
     copies = (p("whole") + more.cast("long")).cast("int")
     shard = lambda copy: F.size(F.filter(p("edges"), lambda edge: edge <= copy * p("blocks") + block))
     shards = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), shard)).otherwise(F.array().cast("array<int>"))

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -175,6 +176,16 @@ def test_mixing_meets_targets(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in rows for _ in r.shards)
 
 
+def test_last_block_is_filled_around_a_long_document():
+    for place in range(0, 500, 20):
+        sizes = np.full(500, 200)
+        sizes[place] = 100_000
+        part = pd.DataFrame({"source": "a", "size": sizes, "lot": np.arange(500), "need": 90_000.0})
+        row = source_mixing._fill_last_block(part).iloc[0]
+        last = -1 if row.last_lot is None else row.last_lot
+        assert sizes[[i for i in range(500) if i <= last and i not in row.skipped or i in row.picks]].sum() == 90_000
+
+
 def test_fingerprints(spark):
     docs = fingerprints.with_sketch(table(spark), "text", "sketch")
     got = by_id(fingerprints.with_next(docs, ["doc_id", "sketch"]).select(
