@@ -5,14 +5,20 @@ one with the smallest hash is the window's anchor. Equal windows have equal
 anchors, wherever they stand, so only windows whose anchor occurs twice can
 repeat. Neighbouring windows with the same anchor form a block.
 
+*Filter.* One pass counts the anchors. Those that occur twice are marked in a
+table of bits that every task gets, and a second pass sends only their blocks
+on. The table has a fixed size; if it fills up, the repeated anchors are joined
+with the documents instead. A block sent on for nothing changes no result.
+
 *Suffix arrays.* The blocks of an anchor meet in one shard. A shard's blocks
 are joined to a text in document order; its suffix array is induced from the
 leftmost-smaller suffixes, and the permuted common prefixes show which windows
 are equal. The first of equal windows stays, the others are removed.
 
 An anchor with very many documents is dealt to several shards. Each then
-reports the first of its equal windows by digest, and the earliest report
-stays. A text equal to an earlier one is removed as a whole from the start.
+reports the first of its equal windows by a 128-bit digest, and the earliest
+report stays. Texts of the largest groups of equal texts are known to all tasks,
+and their copies are removed as a whole from the start.
 """
 
 from __future__ import annotations
@@ -24,23 +30,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evflow.llm.storage import stored
+from evflow.llm.storage import shared_object, stored
 from evflow.llm.suffix_arrays import common_prefixes, suffix_array
-from evflow.llm.texts import U64, byte_table, map_chunks, mixed, read_documents, text_chunks
+from evflow.llm.texts import U64, byte_table, mixed, read_documents, text_chunks
 
 LENGTH = 100
 ANCHOR = 32
 SHARD_DOCUMENTS = 1000
 SHARD_BYTES = 2 << 20
 CHUNK_BYTES = 1 << 17  # its arrays fit into a core's cache
+KNOWN_COPIES = 100_000  # groups of equal texts
+FILTER_BITS = 1 << 28
 NO_ID = -2 ** 63
 SEPARATOR = 255  # never part of UTF-8
 _FACTOR = 0x9E3779B97F4A7C15
+_SECOND_FACTOR = 0xD1342543DE82EF95
 
 
-def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+def string_hashes(data: np.ndarray, size: int, factor: int = _FACTOR) -> np.ndarray:
     """Hash of the ``size`` bytes from each position on, by joining halves."""
-    power = lambda n: U64(pow(_FACTOR, n, 1 << 64))
+    power = lambda n: U64(pow(factor, n, 1 << 64))
     part, width, total, done = byte_table()[data], 1, None, 0
     while True:
         if size & width:
@@ -80,81 +89,115 @@ def blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def anchors(docs: DataFrame) -> DataFrame:
-    """(anchor, owner) for the distinct anchors of each text; ``owner`` is the
-    text's hash. An anchor that a text has twice gets a second owner."""
-    schema = docs.select("owner").withColumn("anchor", F.lit(0).cast("long")).select("anchor", "owner").schema
+    """(doc_id, owner, anchor, times) for the distinct anchors of each text;
+    ``times`` is 2 for an anchor that the text has more than once."""
+    names = ["doc_id", "owner", "anchor", "times"]
 
     def run(batches):
         for batch in batches:
-            owners = batch.column(0).to_numpy()
-            for first, _, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
+            ids, owners = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for first, _, data, offsets in text_chunks(batch.column(2), CHUNK_BYTES):
                 row, name, _, _ = blocks(data, offsets)
                 order = np.lexsort((name, row))
                 row, name = row[order], name[order]
-                again = np.concatenate([[0], ((row[1:] == row[:-1]) & (name[1:] == name[:-1])).astype(np.int64)]) if len(row) else row
-                third = again & np.concatenate([[0], again[:-1]]) if len(row) else row
-                keep = third == 0
-                yield pa.RecordBatch.from_arrays([pa.array(name[keep]), pa.array(owners[first + row[keep]] + again[keep])], schema=None, names=["anchor", "owner"])
+                new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (name[1:] != name[:-1])])) if len(row) else row
+                times = np.minimum(np.diff(np.append(new, len(row))), 2)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[first + row[new]], owners[first + row[new]], name[new], times))], names=names)
+
+    return docs.select("doc_id", "owner", "text").mapInArrow(run, "doc_id long, owner long, anchor long, times long")
 
-    return docs.select("owner", "text").mapInArrow(run, schema)
 
+class AnchorFilter:
+    """Bits of the repeated anchors, and how many documents the busy ones have.
 
-def _block_rows(batches):
+    Anchors that share a word of bits share the larger number.
+    """
+
+    def __init__(self, words: np.ndarray, bits: np.ndarray, documents: np.ndarray, size: int):
+        self.size, self.bits = size, np.zeros(size // 64, U64)
+        self.bits[words] = bits.view(U64)
+        busy = np.flatnonzero(documents > SHARD_DOCUMENTS)
+        busy = busy[np.argsort(words[busy])]
+        self.busy, self.documents = np.append(words[busy], size), np.append(documents[busy], 0)
+
+    def full(self) -> bool:
+        return int(np.bitwise_count(self.bits).sum()) > self.size // 4
+
+    def find(self, names: np.ndarray, rows: np.ndarray, hits) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the anchors that may be repeated, and their documents."""
+        slot = names & (self.size - 1)
+        found = np.flatnonzero(self.bits[slot >> 6] >> (slot & 63).astype(U64) & U64(1))
+        word = slot[found] >> 6
+        at = np.searchsorted(self.busy, word)
+        return found, np.where(self.busy[at] == word, self.documents[at], 0)
+
+
+def listed_anchors(names: np.ndarray, rows: np.ndarray, hits: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same from a list of (anchor, documents) for each text."""
+    sizes = hits.value_lengths().fill_null(0).to_numpy()
+    flat = hits.flatten()
+    hit_row, hit = np.repeat(np.arange(len(sizes)), sizes), flat.field(0).to_numpy()
+    if not len(hit):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    key, own = mixed(hit.astype(U64)) + hit_row.astype(U64), mixed(names.astype(U64)) + rows.astype(U64)
+    order = np.argsort(key)
+    at = order[np.minimum(np.searchsorted(key[order], own), len(key) - 1)]
+    found = np.flatnonzero(key[at] == own)
+    return found, flat.field(1).to_numpy()[at[found]]
+
+
+def repeated_blocks(docs: DataFrame, find) -> DataFrame:
     """The blocks whose anchor is repeated, with their bytes.
 
-    Of equal blocks in a batch only the first in document order goes to a
-    shard. The others are spans to remove already, and have no bytes.
+    ``find`` returns the filter's function. Of equal blocks in a batch only the
+    first in document order goes to a shard. The others are spans to remove
+    already, and have no bytes.
     """
-    names = ["anchor", "shard", "doc_id", "start", "stop", "body"]
-    for batch in batches:
-        leaders: dict[bytes, tuple] = {}
-        spans: list[tuple] = []
-        ids = batch.column(0).to_numpy()
-        for first, last, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
-            row, name, start, count = blocks(data, offsets)
-            hits = batch.column(2).slice(first, last - first)
-            sizes = hits.value_lengths().fill_null(0).to_numpy()
-            flat = hits.flatten()
-            hit_row, hit = np.repeat(np.arange(len(sizes)), sizes), flat.field(0).to_numpy()
-            documents = flat.field(1).to_numpy()
-            key, own = mixed(hit.astype(U64)) + hit_row.astype(U64), mixed(name.astype(U64)) + row.astype(U64)
-            if not len(key):
-                continue
-            order = np.argsort(key)
-            at = order[np.minimum(np.searchsorted(key[order], own), len(key) - 1)]
-            found = np.flatnonzero(key[at] == own)
-            row, name, start, count = row[found], name[found], start[found], count[found]
-            shards = documents[at[found]] // SHARD_DOCUMENTS + 1
-            shard = np.where(shards > 1, (mixed(ids[first + row].astype(U64)) % shards.astype(U64)).astype(np.int64), -1)
-            raw, ends = data.tobytes(), start + count + LENGTH - 1
-            for a, b, doc, place, anchor, part in zip(start.tolist(), ends.tolist(), ids[first + row].tolist(),
-                                                      (start - offsets[row]).tolist(), name.tolist(), shard.tolist()):
-                body, new = raw[a:b], (doc, place, anchor, part)
-                old = leaders.setdefault(body, new)
-                if old is not new:
-                    if new < old:
-                        leaders[body], new = new, old
-                    doc, place = new[:2]
-                    if spans and spans[-1][0] == doc and spans[-1][1] <= place <= spans[-1][2]:
-                        spans[-1] = (doc, spans[-1][1], max(spans[-1][2], place + len(body)))
-                    else:
-                        spans.append((doc, place, place + len(body)))
-        if leaders:
-            bodies = pa.array(list(leaders), pa.binary())
-            doc, start, anchor, shard = (np.array(c, np.int64) for c in zip(*leaders.values()))
-            stop = start + np.array(list(map(len, leaders)))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, shard, doc, start, stop)), bodies], names=names)
-        if spans:
-            doc, start, stop = (np.array(c, np.int64) for c in zip(*spans))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, start, doc, start, stop)), pa.nulls(len(doc), pa.binary())], names=names)
+    names = ["anchor", "shard", "doc_id", "owner", "start", "stop", "body"]
+
+    def run(batches):
+        for batch in batches:
+            leaders: dict[bytes, tuple] = {}
+            spans: list[tuple] = []
+            ids, owners = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for first, last, data, offsets in text_chunks(batch.column(2), CHUNK_BYTES):
+                row, name, start, count = blocks(data, offsets)
+                found, documents = find()(name, row, batch.column(3).slice(first, last - first) if batch.num_columns > 3 else None)
+                row, name, start, count = row[found], name[found], start[found], count[found]
+                shards = documents // SHARD_DOCUMENTS + 1
+                shard = np.where(shards > 1, (mixed(ids[first + row].astype(U64)) % shards.astype(U64)).astype(np.int64), -1)
+                raw, ends = data.tobytes(), start + count + LENGTH - 1
+                for a, b, doc, owner, place, anchor, part in zip(start.tolist(), ends.tolist(), ids[first + row].tolist(), owners[first + row].tolist(),
+                                                                 (start - offsets[row]).tolist(), name.tolist(), shard.tolist()):
+                    body, new = raw[a:b], (doc, owner, place, anchor, part)
+                    old = leaders.setdefault(body, new)
+                    if old[:3] != new[:3]:
+                        if new < old:
+                            leaders[body], new = new, old
+                        doc, owner, place = new[:3]
+                        if spans and spans[-1][:2] == (doc, owner) and spans[-1][2] <= place <= spans[-1][3]:
+                            spans[-1] = (doc, owner, spans[-1][2], max(spans[-1][3], place + len(body)))
+                        else:
+                            spans.append((doc, owner, place, place + len(body)))
+            if leaders:
+                bodies = pa.array(list(leaders), pa.binary())
+                doc, owner, start, anchor, shard = (np.array(c, np.int64) for c in zip(*leaders.values()))
+                stop = start + np.array(list(map(len, leaders)))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, shard, doc, owner, start, stop)), bodies], names=names)
+            if spans:
+                doc, owner, start, stop = (np.array(c, np.int64) for c in zip(*spans))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, start, doc, owner, start, stop)), pa.nulls(len(doc), pa.binary())], names=names)
+
+    columns = [c for c in ("doc_id", "owner", "text", "hits") if c in docs.columns]
+    return docs.select(columns).mapInArrow(run, "anchor long, shard long, doc_id long, owner long, start long, stop long, body binary")
 
 
 def equal_windows(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
     """Settle the blocks of one shard.
 
-    ``rows`` holds (doc_id, start, body, open) in document order. Returns the
-    spans to remove as (doc_id, start, stop), and (digest, doc_id, start) of
-    the first of each group of equal windows in open blocks.
+    ``rows`` holds (document, start, body, open) in document order. Returns the
+    spans to remove as (document, start, stop), and (digests, document, start)
+    of the first of each group of equal windows in open blocks.
     """
     text = np.frombuffer(b"\xff".join([r[2] for r in rows]) + b"\xff", np.uint8)
     sizes = np.array([len(r[2]) + 1 for r in rows])
@@ -178,21 +221,21 @@ def equal_windows(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
     first = np.flatnonzero(leader & np.array([r[3] for r in rows])[block])
     if not len(first):
         return spans, []
-    digests = string_hashes(text, LENGTH)[first].view(np.int64).tolist()
+    digests = zip(*(string_hashes(text, LENGTH, factor)[first].view(np.int64).tolist() for factor in (_FACTOR, _SECOND_FACTOR)))
     return spans, [(d, rows[b][0], rows[b][1] + p - int(begins[b])) for d, b, p in zip(digests, block[first].tolist(), first.tolist())]
 
 
 def _settle_shards(batches):
     """Gather whole anchors up to ``SHARD_BYTES`` and settle them together."""
-    names = ["doc_id", "start", "stop", "digest"]
+    names = ["doc_id", "owner", "start", "stop", "digest", "digest2"]
 
     def results(waiting):
-        spans, reports = equal_windows(sorted(waiting, key=lambda r: r[:2])) if waiting else ([], [])
-        return spans, reports
+        return equal_windows(sorted(waiting, key=lambda r: r[:2])) if waiting else ([], [])
 
     def batch_of(spans, reports):
-        columns = list(zip(*[(*s, None) for s in spans], *[(doc, start, start + LENGTH, digest) for digest, doc, start in reports]))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns or [[]] * 4], names=names)
+        rows = [(*document, start, stop, None, None) for document, start, stop in spans]
+        rows += [(*document, start, start + LENGTH, *digests) for digests, document, start in reports]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6)], names=names)
 
     waiting, size, key, group, spans = [], 0, None, {}, []
 
@@ -200,13 +243,13 @@ def _settle_shards(batches):
         # A single string has nothing left to find, unless other shards may have it too.
         nonlocal size
         if len(group) > 1 or key is not None and key[1] >= 0:
-            waiting.extend((doc, start, body, key[1] >= 0) for body, (doc, start) in group.items())
+            waiting.extend((document, start, body, key[1] >= 0) for body, (document, start) in group.items())
             size += sum(map(len, group))
 
     for batch in batches:
-        for anchor, shard, doc, start, stop, body in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, shard, doc, owner, start, stop, body in zip(*(c.to_pylist() for c in batch.columns)):
             if body is None:
-                spans.append((doc, start, stop))
+                spans.append(((doc, owner), start, stop))
                 continue
             if (anchor, shard) != key:
                 close()
@@ -215,51 +258,62 @@ def _settle_shards(batches):
                     found, reports = results(waiting)
                     yield batch_of(spans + found, reports)
                     waiting, size, spans = [], 0, []
-            # Rows come in document order, so an equal block is a later one.
-            if body in group:
-                spans.append((doc, start, stop))
-            else:
-                group[body] = (doc, start)
+            # Rows come in document order, so an equal block is a later one, or that of a repeated row.
+            if group.setdefault(body, ((doc, owner), start)) != ((doc, owner), start):
+                spans.append(((doc, owner), start, stop))
     close()
     found, reports = results(waiting)
     yield batch_of(spans + found, reports)
 
 
-def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Find what to remove from a table of (doc_id, text).
+def _named(docs: DataFrame) -> DataFrame:
+    """Texts with what tells documents apart: the id, and a hash of the text."""
+    return (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("owner", F.xxhash64("text")))
+
+
+def known_copies(docs: DataFrame) -> DataFrame:
+    """(same, sha256, first) of the groups of equal texts with the most bytes,
+    ``KNOWN_COPIES`` at most; ``first`` is the smallest id."""
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    bytes_ = F.octet_length("text").cast("long")
+    return (docs.where(bytes_ >= LENGTH).groupBy(F.col("owner").alias("same"), digest.alias("sha256"))
+            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.sum(bytes_).alias("bytes"))
+            .where("first < last").orderBy(F.desc("bytes"), "sha256").limit(KNOWN_COPIES).select("same", "sha256", "first"))
 
-    Rows without an id count as one document, before all others, with the id
-    ``NO_ID``. Returns a table with every row's doc_id and size; ``copy`` marks texts
-    equal to an earlier one, and ``text`` is filled where parts may repeat;
-    elsewhere ``sha256`` is that of the text. The second table has the spans
-    (doc_id, start, stop) to remove from those parts, which may overlap.
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """The spans (doc_id, owner, start, stop) to remove from texts, which may overlap.
+
+    ``docs`` has doc_id, text and owner, as ``_named`` makes them.
     """
-    docs = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("owner", F.xxhash64("text")))
-    # Copies of a text share an owner; once each, its anchors are no more than the text is long.
-    pairs = anchors(docs).distinct()
-    repeated = (pairs.groupBy("anchor").agg(F.min("owner").alias("one"), F.max("owner").alias("other"), F.count("*").alias("documents"))
-                .where("one < other").select("anchor", "documents"))
-    hits = pairs.join(repeated, "anchor").groupBy(F.col("owner").alias("hit_owner")).agg(F.collect_list(F.struct("anchor", "documents")).alias("hits"))
-    ids = stored(docs.select("doc_id", "owner", F.sha2(F.col("text").cast("binary"), 256).alias("sha256")), "passage-ids")
-    first = ids.groupBy("owner", "sha256").agg(F.min("doc_id").alias("first"))
-    known = (ids.distinct().join(first, ["owner", "sha256"]).withColumn("copy", F.col("doc_id") > F.col("first"))
-             .join(hits, (F.col("owner") == F.col("hit_owner")) & ~F.col("copy"), "left")
-             .select(F.col("doc_id").alias("id"), F.col("owner").alias("id_owner"), "copy", "hits", "sha256"))
-    table = (docs.join(known, (F.col("doc_id") == F.col("id")) & (F.col("owner") == F.col("id_owner")))
-             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "copy", "sha256",
-                     F.when(F.col("hits").isNotNull(), F.col("text")).alias("text"), "hits"))
-    table = stored(table, "passage-texts")
-    found = (table.where("text is not null").select("doc_id", "text", "hits")
-             .mapInArrow(_block_rows, "anchor long, shard long, doc_id long, start long, stop long, body binary")
-             .repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "start")
-             .mapInArrow(_settle_shards, "doc_id long, start long, stop long, digest long"))
+    spark = docs.sparkSession
+    copies = stored(known_copies(docs), "passage-copies")
+    marked = (docs.join(F.broadcast(copies), (F.col("owner") == F.col("same")) & (F.col("doc_id") > F.col("first"))
+                        & (F.sha2(F.col("text").cast("binary"), 256) == F.col("sha256")), "left")
+              .select("doc_id", "owner", "text", F.col("first").isNotNull().alias("copy")))
+    whole = marked.where("copy").select("doc_id", "owner", F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop"))
+    texts = marked.where("not copy").select("doc_id", "owner", "text")
+
+    repeated = anchors(texts).groupBy("anchor").agg(F.sum("times").alias("documents")).where("documents > 1")
+    slot = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = (repeated.withColumn("slot", slot).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"), F.max("documents").alias("documents")).toArrow())
+    known = AnchorFilter(*(words.column(c).to_numpy() for c in ("word", "bits", "documents")), FILTER_BITS)
+    if known.full():
+        hits = anchors(texts).join(repeated, "anchor").groupBy("doc_id", "owner").agg(F.collect_list(F.struct("anchor", "documents")).alias("hits"))
+        texts, find = texts.join(hits, ["doc_id", "owner"]), lambda: listed_anchors
+    else:
+        shared = shared_object(spark, known)
+        find = lambda: shared().find
+    found = (repeated_blocks(texts, find).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "owner", "start")
+             .mapInArrow(_settle_shards, "doc_id long, owner long, start long, stop long, digest long, digest2 long"))
     found = stored(found, "passage-spans")
-    reports = found.where("digest is not null")
-    earliest = reports.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    later = reports.join(earliest, "digest").where(F.struct("doc_id", "start") > F.col("earliest"))
-    spans = found.where("digest is null").select("doc_id", "start", "stop").unionByName(later.select("doc_id", "start", "stop"))
-    return table, spans
+    reports, place = found.where("digest is not null"), F.struct("doc_id", "owner", "start")
+    earliest = reports.groupBy("digest", "digest2").agg(F.min(place).alias("earliest"))
+    later = reports.join(earliest, ["digest", "digest2"]).where(place > F.col("earliest"))
+    columns = ["doc_id", "owner", "start", "stop"]
+    return found.where("digest is null").select(columns).unionByName(later.select(columns)).unionByName(whole)
 
 
 def merged_spans(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
@@ -285,8 +339,11 @@ def cut(raw: bytes, runs: list[tuple[int, int]], whole_characters: bool = False)
     return b"".join([*kept, raw[at:]])
 
 
-def _per_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(F.col("doc_id").alias("span_id")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs``, which have doc_id and text, with the ``spans`` of each row as the last column."""
+    lists = spans.groupBy(F.col("doc_id").alias("span_id"), F.col("owner").alias("span_owner")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    same = (F.coalesce(docs["doc_id"], F.lit(NO_ID)) == lists["span_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == lists["span_owner"])
+    return docs.join(lists, same, "left").select(*[docs[c] for c in docs.columns], lists["spans"])
 
 
 def _runs(spans: pa.Scalar) -> list[tuple[int, int]]:
@@ -300,28 +357,23 @@ def removed_bytes(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every row.
 
     Null texts are empty. Rows that repeat both an id and its text count as
-    one document. Other columns are ignored.
+    one document. Rows without an id come before all others, and texts with the
+    same id in the order of a hash. Other columns are ignored.
     """
-    table, spans = repeated_spans(docs)
 
     def apply(batches):
         for batch in batches:
             made = []
-            for text, found in zip(batch.column(2), batch.column(3)):
-                runs = _runs(found)
-                made.append((sum(b - a for a, b in runs), len(runs), hashlib.sha256(cut(text.as_buffer().to_pybytes(), runs)).hexdigest()))
-            removed, count, digest = zip(*made) if made else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(removed, pa.int64()), pa.array(count, pa.int64()),
-                                              pa.array(digest, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    partly = (table.where("text is not null").select("doc_id", "n_bytes", "text")
-              .join(_per_document(spans), F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "n_bytes", "text", "spans")
-              .mapInArrow(apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
-    gone = F.col("copy") & (F.col("n_bytes") >= LENGTH)
-    rest = table.where("text is null").select(
-        "doc_id", "n_bytes", F.when(gone, F.col("n_bytes")).otherwise(0).alias("n_removed"), gone.cast("long").alias("n_spans"),
-        F.when(gone, hashlib.sha256(b"").hexdigest()).otherwise(F.col("sha256")).alias("kept_sha256"))
-    return partly.unionByName(rest).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+            for text, found in zip(batch.column(1), batch.column(2)):
+                raw, runs = text.as_buffer().to_pybytes() if text.is_valid else b"", _runs(found)
+                made.append((len(raw), sum(b - a for a, b in runs), len(runs), hashlib.sha256(cut(raw, runs)).hexdigest()))
+            size, removed, count, digest = zip(*made) if made else ((),) * 4
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in (size, removed, count)), pa.array(digest, pa.string())],
+                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (_with_spans(docs, repeated_spans(_named(docs)))
+            .mapInArrow(apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,9 +384,6 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_chars`` of the
     new text. Characters stay whole. A text that was only repeats is empty."""
-    table, spans = repeated_spans(docs)
-    whole = table.where(F.col("copy") & (F.col("n_bytes") >= LENGTH)).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("stop"))
-    spans = _per_document(spans.unionByName(whole))
     columns = docs.columns
 
     def apply(batches):
@@ -346,6 +395,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             made[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(made, names=columns)
 
-    new = (docs.join(spans, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == spans["span_id"], "left").select(*[docs[c] for c in columns], spans["spans"])
-           .mapInArrow(apply, docs.schema))
+    new = _with_spans(docs, repeated_spans(_named(docs))).mapInArrow(apply, docs.schema)
     return new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else new

@@ -130,9 +130,12 @@ def test_short_near_duplicates(spark):
     assert_near_duplicates(spark, texts)
 
 
-@pytest.mark.parametrize("shard", [1000, 2])
-def test_repeated_bytes(spark, monkeypatch, shard):
+@pytest.mark.parametrize("shard, filter_bits, copies", [(1000, 1 << 28, 1000), (2, 1 << 16, 1), (2, 64, 1)])
+def test_repeated_bytes(spark, monkeypatch, shard, filter_bits, copies):
+    """Also with anchors dealt to several shards, and with a filter that is too small."""
     monkeypatch.setattr(repeated_passages, "SHARD_DOCUMENTS", shard)
+    monkeypatch.setattr(repeated_passages, "FILTER_BITS", filter_bits)
+    monkeypatch.setattr(repeated_passages, "KNOWN_COPIES", copies)
     got, seen = by_id(repeated_passages.removed_bytes(table(spark))), set()
     for i, text in enumerate(TEXTS):
         raw = (text or "").encode()
@@ -147,11 +150,14 @@ def test_repeated_bytes(spark, monkeypatch, shard):
             len(raw), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(left).hexdigest())
 
 
-def test_copies_add_no_anchors(spark):
-    text = TEXTS[3] * 3
-    found, _ = repeated_passages.repeated_spans(table(spark, [text] * 40 + [text + "!"]))
-    hits = [r.hits for r in found.collect() if r.hits]
-    assert len(hits) == 2 and all(len(h) == len(set(h)) for h in hits)
+def test_repeated_rows_and_rows_without_ids(spark):
+    """A row given twice keeps its text, and of two texts without an id one loses what they share."""
+    text, other, shared = (" ".join(numbered(first, 60)) for first in (0, 100, 200))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text + "!"), (None, shared + "?" + other), (None, shared)], "doc_id long, text string")
+    left = sorted((r.doc_id or 0, r.n_bytes - r.n_removed) for r in repeated_passages.removed_bytes(docs).collect())
+    size = len(text)
+    assert left[2:] == [(1, size), (1, size), (2, 1)]
+    assert left[:2] in ([(0, 0), (0, len(shared + other) + 1)], [(0, len(other) + 1), (0, len(shared))])
 
 
 def test_suffix_array_is_sorted():
