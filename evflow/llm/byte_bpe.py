@@ -204,9 +204,11 @@ def load_codec(tokenizer_dir: str | None = None, vocabulary: str = "byte_bpe_50k
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Append ``ids``, their count and the digests of ``round_trip`` to every
-    row; a null text has no ids."""
+    row; a null text has no ids. Input columns with these names are replaced."""
     shared = shared_object(docs.sparkSession, codec)
-    return _map_texts(docs, docs.columns, f"ids array<int>, {RESULT}", lambda text: shared().encode_with_digest(text))
+    fields = f"ids array<int>, {RESULT}"
+    made = {field.split()[0] for field in fields.split(", ")}
+    return _map_texts(docs, [c for c in docs.columns if c.lower() not in made], fields, lambda text: shared().encode_with_digest(text))
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -7,7 +7,8 @@ forward-backward gives each word a distribution over languages, so texts that
 switch language are followed word by word. A document takes the language with
 the largest expected number of words.
 
-Long texts are labelled whole, in stretches of ``STRETCH`` words.
+A text is one chain, however long. It is computed in stretches of ``STRETCH``
+words, all at once, after the messages between neighbouring stretches are known.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from evflow.llm.texts import (SPACES, U64, byte_table, is_space, map_chunks, rea
                               run_hashes, text_chunks, words_of)
 
 STRETCH = 64
-# Shorter than a stretch, so that two of them in a row share one.
 TRAINING_WORDS = 48
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -79,12 +79,37 @@ def stretches(row: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return sequence, place % STRETCH, int(sequence[-1]) + 1
 
 
+def border_messages(potential: np.ndarray, move: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each stretch hears from the words before it and from those after it.
+
+    ``order`` numbers the stretches of each text. The product of a stretch's
+    steps carries a message across it.
+    """
+    steps, count, labels = potential.shape
+    before, after = np.ones((count, labels), np.float32), np.ones((count, labels), np.float32)
+    if not order.any():
+        return before, after
+    across = np.tile(np.eye(labels, dtype=np.float32), (count, 1, 1))
+    for t in range(steps):
+        step = (across @ move if t else across) * potential[t][:, None, :]
+        across = np.where((lengths > t)[:, None, None], step / step.max(axis=(1, 2), keepdims=True), across)
+    scaled = lambda message: message / message.sum(axis=1, keepdims=True)
+    for k in range(1, int(order.max()) + 1):
+        here = np.flatnonzero(order == k)
+        before[here] = scaled(np.einsum("si,sij->sj", before[here - 1], across[here - 1]) @ move)
+    for k in range(int(order.max()), 0, -1):
+        here = np.flatnonzero(order == k)
+        after[here - 1] = scaled(np.einsum("sij,sj->si", across[here], after[here]) @ move.T)
+    return before, after
+
+
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, row: np.ndarray,
                      pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
     """Each word's distribution over labels, and the expected transitions.
 
     ``row`` numbers the text of every word. All stretches advance together,
-    one word at a time.
+    one word at a time. Transitions between stretches are not among the
+    expected ones.
     """
     sequence, place, count = stretches(row)
     labels = scores.shape[1]
@@ -93,15 +118,20 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, row: np.ndarra
     potential[place, sequence] = np.exp(scores - scores.max(axis=1, keepdims=True)) + 1e-12
     lengths = np.bincount(sequence)
     move = np.exp(transitions - transitions.max()).astype(np.float32)
+    text = row[np.searchsorted(sequence, np.arange(count))]
+    order = np.arange(count) - np.searchsorted(text, text)
+    before, after = border_messages(potential, move, lengths, order)
     forward, backward = np.empty_like(potential), np.ones_like(potential)
-    forward[0] = potential[0] / potential[0].sum(axis=1, keepdims=True)
+    forward[0] = before * potential[0]
+    forward[0] /= forward[0].sum(axis=1, keepdims=True)
+    backward[-1] = after
     for t in range(1, steps):
         step = (forward[t - 1] @ move) * potential[t]
         forward[t] = step / step.sum(axis=1, keepdims=True)
     for t in range(steps - 2, -1, -1):
         step = (potential[t + 1] * backward[t + 1]) @ move.T
         step /= step.sum(axis=1, keepdims=True)
-        backward[t] = np.where((lengths > t + 1)[:, None], step, 1)
+        backward[t] = np.where((lengths > t + 1)[:, None], step, after)
     both = forward[place, sequence] * backward[place, sequence]
     both /= both.sum(axis=1, keepdims=True)
     if not pairs:

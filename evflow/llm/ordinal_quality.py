@@ -63,11 +63,13 @@ def fit(samples: list[tuple[int, np.ndarray, np.ndarray]], passes: int = 12, bat
         rate: float = 0.5, grades: int = GRADES, seed: int = 5) -> dict:
     """Fit weights and thresholds on (grade, buckets, values) rows by AdaGrad.
 
-    Thresholds are kept in order by learning the gaps between them.
+    The first threshold and the logarithms of the gaps to the next ones are
+    learned, so thresholds stay in order and apart, also where a grade is rare.
     """
     random = np.random.default_rng(seed)
     weights, seen = np.zeros(BUCKETS, np.float64), np.full(BUCKETS, 1e-6)
-    cuts = np.arange(grades - 1, dtype=float) - (grades - 2) / 2
+    first, gaps = -(grades - 2) / 2, np.zeros(grades - 2)
+    seen_cuts = np.full(grades - 1, 1e-6)
     for turn in range(passes):
         order = random.permutation(len(samples))
         for at in range(0, len(order), batch):
@@ -77,17 +79,24 @@ def fit(samples: list[tuple[int, np.ndarray, np.ndarray]], passes: int = 12, bat
             of = np.repeat(np.arange(len(part)), sizes)
             buckets, values = np.concatenate([b for _, b, _ in part]), np.concatenate([v for _, _, v in part])
             scores = np.bincount(of, weights[buckets] * values, len(part))
+            widths = np.exp(gaps)
+            cuts = first + np.concatenate([[0], np.cumsum(widths)])
             over = np.column_stack([np.ones(len(part)), above(scores, cuts), np.zeros(len(part))])
             lower, upper = over[np.arange(len(part)), grade], over[np.arange(len(part)), grade + 1]
-            chance = np.maximum(lower - upper, 1e-9)
-            slope_low, slope_up = lower * (1 - lower) / chance, upper * (1 - upper) / chance
-            step = np.bincount(buckets, (slope_low - slope_up)[of] * values, BUCKETS) / len(part)
+            slope = 1 - lower - upper  # of the log-likelihood by the score
+            step = np.bincount(buckets, slope[of] * values, BUCKETS) / len(part)
             seen += step ** 2
             weights += rate * step / np.sqrt(seen)
+            chance = np.maximum(lower - upper, 1e-12)
             change = np.zeros(grades + 1)
-            np.add.at(change, grade, -slope_low)
-            np.add.at(change, grade + 1, slope_up)
-            cuts = np.maximum.accumulate(cuts + rate / (1 + turn) * change[1:-1] / len(part))
+            np.add.at(change, grade, -lower * (1 - lower) / chance)
+            np.add.at(change, grade + 1, upper * (1 - upper) / chance)
+            later = np.cumsum(change[1:-1][::-1])[::-1]  # all thresholds behind a gap move with it
+            step = np.concatenate([[-slope.sum()], later[1:] * widths]) / len(part)
+            seen_cuts += step ** 2
+            step *= rate / np.sqrt(seen_cuts)
+            first, gaps = first + step[0], gaps + step[1:]
+    cuts = first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
     return {"weights": weights.astype(np.float32), "thresholds": cuts}
 
 

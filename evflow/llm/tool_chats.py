@@ -5,16 +5,18 @@ An assistant message may hold ``{"text", "tool_calls": [{"id", "name",
 as JSON; any other text is an ordinary message. Calls and results are joined
 by conversation and call id, put in an order in which every call follows those
 that it names in ``after``, checked against the tools' argument schemas, and
-written as canonical JSON (sorted keys, no spaces). The result has one row per
+written as canonical JSON (sorted keys, no spaces, control characters as Spark
+escapes them). The result has one row per
 message and call, so no conversation has to fit into one task.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +28,8 @@ KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "integer
 
 
 def canonical(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub(r"\\(?:u[0-9a-f]{4}|.)", lambda escape: escape[0][:2] + escape[0][2:].upper(), text)
 
 
 def schema_error(value, schema: dict, path: str = "arguments") -> str | None:
@@ -116,17 +119,23 @@ def linked_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     ``json`` is the message, or the call with its result; ``status`` is
     ``message``, ``ok``, ``no result``, ``no order`` (a cycle, or a missing
     call to wait for), the first schema error, or ``no call`` for a result
-    that no call asked for. Of repeated call ids and results the first turn
-    counts. Null texts are empty messages.
+    that no call asked for. Of calls with the same id only the first gets the
+    result; the others have the status ``repeated id``, and calls without an id
+    ``no id``. Of repeated results the first turn counts. Null texts are empty
+    messages. Rows that are equal count once.
     """
     parsed = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct() \
         .withColumn("made", F.when(F.col("role") == "assistant", F.from_json("text", CALLS))) \
         .withColumn("given", F.when(F.col("role") == "tool", F.from_json("text", RESULT)))
     first = lambda df, *columns: (df.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *columns)).alias("x"))
                                   .select("conv_id", "call_id", "x.*"))
-    calls = parsed.select("conv_id", "turn", F.explode("made.tool_calls").alias("c")).select(
-        "conv_id", "turn", F.col("c.id").alias("call_id"), "c.name", "c.arguments", "c.after")
-    calls = stored(first(calls.where("call_id is not null"), "name", "arguments", "after"), "chat-calls")
+    asked = parsed.select("conv_id", "turn", F.posexplode("made.tool_calls").alias("place", "c")).select(
+        "conv_id", "turn", F.col("c.id").alias("call_id"), "c.name", "c.arguments", "c.after",
+        F.row_number().over(Window.partitionBy("conv_id", "c.id").orderBy("turn", "place", "c.name", "c.arguments")).alias("use"))
+    asked = stored(asked, "chat-calls")
+    linkable = F.col("call_id").isNotNull() & (F.col("use") == 1)
+    calls = asked.where(linkable).drop("use")
+    unlinked = checked_arguments(asked.where(~linkable), tools)
     results = first(parsed.where("given.tool_call_id is not null").select(
         "conv_id", "turn", F.col("given.tool_call_id").alias("call_id"), F.coalesce("given.result", F.lit("")).alias("result")), "result")
     results = results.withColumnRenamed("turn", "result_turn")
@@ -139,9 +148,12 @@ def linked_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
                            F.when(F.col("result").isNull(), "null").otherwise(quoted("result")), F.lit("}"))
     call_rows = linked.select("conv_id", F.coalesce("turn", "result_turn").alias("turn"),
                               (F.coalesce("level", F.lit(0)) + 1).alias("step"), "call_id", status.alias("status"), with_result.alias("json"))
+    unlinked_rows = unlinked.select(
+        "conv_id", "turn", F.lit(1).alias("step"), "call_id", F.when(F.col("call_id").isNull(), "no id").otherwise("repeated id").alias("status"),
+        F.concat(F.lit('{"call":'), "json", F.lit(',"result":null}')).alias("json"))
     body = F.when(F.col("made.tool_calls").isNotNull(), F.coalesce("made.text", F.lit(""))).otherwise(F.col("text"))
     plain = parsed.where("given.tool_call_id is null").withColumn("body", body).select(
         "conv_id", "turn", F.lit(0).alias("step"), F.lit("").alias("call_id"), F.lit("message").alias("status"),
         F.concat(F.lit('{"content":'), quoted("body"), F.lit(',"role":'),
                  F.when(F.col("role").isNull(), "null").otherwise(quoted("role")), F.lit("}")).alias("json"))
-    return plain.unionByName(call_rows)
+    return plain.unionByName(call_rows).unionByName(unlinked_rows)

@@ -4,6 +4,7 @@ The texts are random words made up here, with copies, near copies, shared
 passages, and null, empty, very short and very long ones."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -157,7 +158,7 @@ def test_repeated_rows_and_rows_without_ids(spark):
     left = sorted((r.doc_id or 0, r.n_bytes - r.n_removed) for r in repeated_passages.removed_bytes(docs).collect())
     size = len(text)
     assert left[2:] == [(1, size), (1, size), (2, 1)]
-    assert left[:2] in ([(0, 0), (0, len(shared + other) + 1)], [(0, len(other) + 1), (0, len(shared))])
+    assert left[:2] in ([(0, 0), (0, len(shared + other) + 1)], sorted([(0, len(other) + 1), (0, len(shared))]))
 
 
 def test_suffix_array_is_sorted():
@@ -219,6 +220,39 @@ def test_languages_of_unseen_texts(spark):
     assert min(first.probability, second.probability) > 0.8
 
 
+def test_word_probabilities_equal_the_whole_chain():
+    """Texts longer than a stretch, against messages over all words and against all paths."""
+    random = np.random.default_rng(3)
+    row = np.repeat([0, 1, 2, 3], [200, 1, 64, 129])
+    scores, transitions = random.normal(size=(len(row), 3)), random.normal(size=(3, 3)) * 2
+    found, _ = language_crf.forward_backward(scores, transitions, row)
+    for text in range(4):
+        score, move = np.exp(scores[row == text]), np.exp(transitions)
+        forward, backward = [score[0]], [np.ones(3)]
+        for word in score[1:]:
+            forward.append((forward[-1] / forward[-1].sum()) @ move * word)
+        for word in score[:0:-1]:
+            backward.append(move @ (backward[-1] / backward[-1].sum() * word))
+        whole = np.array(forward) * backward[::-1]
+        assert np.allclose(found[row == text], whole / whole.sum(axis=1, keepdims=True), atol=1e-4)
+    paths = np.array(np.meshgrid(*[range(3)] * 5)).reshape(5, -1)
+    weight = np.exp(scores[np.arange(5)[:, None], paths].sum(0) + transitions[paths[:-1], paths[1:]].sum(0))
+    found, _ = language_crf.forward_backward(scores[:5], transitions, np.zeros(5, int))
+    assert np.allclose(found, [[weight[paths[t] == k].sum() / weight.sum() for k in range(3)] for t in range(5)], atol=1e-4)
+
+
+def test_a_rare_middle_grade_leaves_good_documents(spark):
+    pick = random.Random(1)
+    grade = lambda i: 1 if i % 100 == 50 else i % 2 * 2
+    text = lambda grade: " ".join(pick.choices(["all", "of", "this"], k=30) + [["junk", "rude", "fine"][grade]] * 3)
+    docs = table(spark, [text(grade(i)) for i in range(500)])
+    grades = spark.createDataFrame([(3 * i, grade(i)) for i in range(400)], "doc_id long, grade int")
+    model = ordinal_quality.fit(ordinal_quality.training_samples(docs, grades), passes=60)
+    assert 0 < np.diff(model["thresholds"])[0] and np.abs(model["thresholds"]).max() < 100
+    got = by_id(ordinal_quality.grade_documents(docs, model))
+    assert all(got[3 * i].kept == (grade(i) == 2) for i in range(400, 500) if grade(i) != 1)
+
+
 def test_grades_of_unseen_texts(spark):
     pick = random.Random(1)
     text = lambda grade: " ".join(pick.choices(["all", "of", "this"], k=30) + [["junk", "rude", "fine"][grade]] * 3)
@@ -256,6 +290,39 @@ def test_pipeline_ends_with_token_ids(spark):
         assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
 
 
+def test_encoding_replaces_columns_of_its_own_names(spark):
+    docs = table(spark, ["one two", None]).withColumnsRenamed({"kept": "n_tokens", "size": "Ids"})
+    encoded = byte_bpe.encode_documents(docs, byte_bpe.load_codec())
+    assert encoded.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_words", "ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert {len(r.ids) == r.n_tokens for r in encoded.collect()} == {True}
+
+
+def test_pipeline_runs_over_a_folder(spark, tmp_path):
+    """Documents with extra columns, one of each kind that a stage takes out."""
+    docs = table(spark).withColumnsRenamed({"kept": "n_tokens", "size": "ids"})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(3 * i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages, kept = {}, docs
+    for name, stage in corpus_pipeline.STAGES:
+        kept = corpus_pipeline.stored(stage(spark, kept, str(tmp_path)), "stage")
+        stages[name] = kept.collect()
+    measures = by_id(quality_rules.measure_documents(docs))
+    assert all(measures[r.doc_id].n_words >= 20 for r in stages["quality rules"])
+    near = by_id(near_duplicates.near_duplicates(spark.createDataFrame(stages["quality rules"], docs.schema)))
+    assert {r.doc_id for r in stages["near-duplicates"]} == {i for i, r in near.items() if r.kept}
+    before, seen = {r.doc_id: r.text for r in stages["near-duplicates"]}, set()
+    after = {r.doc_id: r.text for r in stages["repeated passages"]}
+    assert before.keys() == after.keys()
+    for doc in sorted(before):
+        raw = before[doc].encode()
+        windows = [raw[k:k + 100] for k in range(len(raw) - 99)]
+        fresh = len(set(windows)) == len(windows) and not seen & set(windows)
+        assert (after[doc] == before[doc]) == fresh
+        seen |= set(windows)
+    assert {r.doc_id for r in stages["byte-level BPE"]} <= set(after)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(stages["byte-level BPE"]) > 0
+
+
 def test_trie_counts(spark):
     counter = trie_counts.load_counter()
 
@@ -283,6 +350,24 @@ def test_tool_calls(spark):
     assert '{"call":{"arguments":{"n":2},"id":"b","name":"add"},"result":"3"}' in [r.json for r in rows]
 
 
+def test_no_tool_call_is_lost(spark):
+    # Invented calls with null and repeated ids, and a control character.
+    pick = random.Random(8)
+    turns, asked = [], []
+    for turn in range(30):
+        calls = [{"id": pick.choice([None, "a", "b", f"c{turn}"]), "name": "add", "arguments": {"n": f"{turn}.{i}\x1f\\u001f"}, "after": []} for i in range(3)]
+        asked += [(turn % 4, turn, i, c["id"], c["arguments"]["n"]) for i, c in enumerate(calls)]
+        turns.append((turn % 4, turn, "assistant", json.dumps({"text": "\x1f", "tool_calls": calls})))
+    rows = tool_chats.linked_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), {"add": {}}).collect()
+    used, expected = set(), []
+    for conv, turn, _, call, n in sorted(asked, key=lambda x: x[:3]):
+        expected.append((conv, turn, n, "no id" if call is None else "repeated id" if (conv, call) in used else "no result"))
+        used.add((conv, call))
+    found = [(r.conv_id, r.turn, json.loads(r.json)["call"]["arguments"]["n"], r.status) for r in rows if r.status != "message"]
+    assert sorted(found) == sorted(expected)
+    assert all("\\u001F" in r.json and json.loads(r.json) for r in rows)
+
+
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicates, repeated_passages.removed_bytes, quality_rules.measure_documents,
                                  near_duplicates.keep_one_of_each, repeated_passages.without_repeats, source_mixing.mix_documents])
 def test_empty_tables(spark, job):
