@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from evflow.functions.time import floor_to
 from evflow.operators.broadcast import broadcast_if_small
+from evflow.operators.ordered import prefix_fold, time_bucket
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -29,6 +30,22 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return lft.join(r, cond, "inner").drop(lft["_jb"]).drop(r["_jb"])
 
 
+def latest_before(rows: DataFrame, facts: DataFrame, key: str, at: str, fact: Column, tie: str, name: str = "latest") -> DataFrame:
+    """Attach to each row the latest fact of its key at or before its time.
+
+    Both sides have ``key`` and ``at`` (epoch ms); of facts at the same time the
+    one with the largest ``tie`` counts. ``fact`` is what is attached as
+    ``name``, null where there is none. Both sides are ordered together by time
+    bucket, so a busy key is shared by many tasks and no pair is formed.
+    """
+    columns = rows.columns
+    entry = F.struct(F.col(at), F.col(tie), fact.alias("fact"))
+    both = (facts.select(key, at, F.lit(0).alias("_kind"), entry.alias("_fact"))
+            .unionByName(rows.select(key, at, F.lit(1).alias("_kind"), F.struct(*[F.col(c) for c in columns]).alias("_row")), allowMissingColumns=True))
+    found = prefix_fold(both, [key], [at, "_kind"], time_bucket(at), {"_latest": ("max", F.col("_fact"))})
+    return found.where("_kind = 1").select(*[F.col("_row")[c].alias(c) for c in columns], F.col("_latest.fact").alias(name))
+
+
 def active_intervals(rules: DataFrame, valid_from: str = "valid_from",
                      tie: str = "rule_id") -> DataFrame:
     """Give each rule the span during which it is the newest: from its

@@ -106,10 +106,10 @@ def prefix_fold(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     for name, (op, expr) in folds.items():
         with_local = with_local.withColumn(f"_loc_{name}", _FOLDS[op](expr).over(local_w))
 
-    # Totals come from the rows already shuffled for the local window: the
-    # aggregate needs no exchange of its own and the input is computed once
-    # (both branches share one reused exchange).
-    totals = with_local.groupBy(KEY, BUCKET).agg(
+    # Totals read the input once more, but only the columns that they fold, and
+    # are combined before their shuffle: that moves far fewer rows than sharing
+    # the shuffle of whole rows would.
+    totals = base.groupBy(KEY, BUCKET).agg(
         *[_FOLDS[op](expr).alias(f"_tot_{name}") for name, (op, expr) in folds.items()])
     carry_w = (Window.partitionBy(KEY).orderBy(BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))

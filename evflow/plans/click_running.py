@@ -18,6 +18,7 @@ from evflow.functions.time import floor_avg
 from evflow.operators.ordered import (drop_frame_columns,
                                       framed_rows, id_bucket, prefix_fold,
                                       previous_row, row_number_by_key, time_bucket)
+from evflow.operators.running_top import running_top_changes
 from evflow.operators.sequential import GroupFold, fold_sorted_groups
 from evflow.sources.tables import page_clicks
 
@@ -173,6 +174,14 @@ UNION ALL SELECT click_id, '+U', user_name, n FROM c WHERE rn > 1 AND url IS NOT
 """
 
 
+def top_users_changelog(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Every change of the first ``n`` users by clicks with a URL, click by
+    click: what a dashboard needs to follow the ranking without reading it
+    anew. Applied in order, the changes end in the final ranking."""
+    changes = running_top_changes(page_clicks(spark, data_dir), "user_name", "click_id", F.col("url").isNotNull(), id_bucket("click_id"), n)
+    return changes.select(F.col("at").alias("click_id"), "op", F.col("place").alias("row_num"), F.col("key").alias("user_name"), "cnt")
+
+
 def state_ttl_last_click(spark: SparkSession, data_dir: str,
                          ttl_us: int = HOUR_US) -> DataFrame:
     """The user's previous click, read from state with a processing-time
