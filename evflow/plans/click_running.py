@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from evflow.functions.time import floor_avg
 from evflow.operators.ordered import (drop_frame_columns,
                                       framed_rows, id_bucket, prefix_fold,
                                       previous_row, row_number_by_key, time_bucket)
+from evflow.operators.periodic import periodic_reports
 from evflow.operators.running_top import running_top_changes
-from evflow.operators.sequential import GroupFold, fold_sorted_groups
 from evflow.sources.tables import page_clicks
 
 HOUR_US = 3_600_000_000
@@ -422,70 +421,8 @@ WHERE user_name IS NOT NULL
 """
 
 
-_PV_SCHEMA = StructType([StructField("user_name", StringType()),
-                         StructField("session_start_ms", LongType()),
-                         StructField("deadline", LongType()),
-                         StructField("local_cnt", LongType())])
-
-
-class _PeriodicDeadlines(GroupFold):
-    """Walk one run's times in order: the first row arms a deadline
-    ``delay`` later; the first row after a deadline reports it and re-arms.
-    State: (current deadline, rows so far in the run)."""
-
-    def __init__(self, delay_ms: int):
-        self.delay_ms = delay_ms
-
-    def start(self, key):
-        return (None, 0)
-
-    def rows(self, key, state, cols):
-        deadline, count = state
-        out = []
-        for t in cols["ts"].tolist():
-            if deadline is not None and t > deadline:
-                out.append((key[0], key[1], deadline, count))
-                deadline = None
-            if deadline is None:
-                deadline = t + self.delay_ms
-            count += 1
-        return (deadline, count), out
-
-    def finish(self, key, state):
-        deadline, count = state
-        return [(key[0], key[1], deadline, count)] if deadline is not None else []
-
-
 def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """Cumulative clicks per user reported ``delay_ms`` after the click that
-    armed the timer; the first click after a report re-arms it.
-
-    A gap longer than the delay always re-arms, so each user's clicks split
-    into independent runs at such gaps (found with skew-safe prefix folds).
-    Inside a run the arming chain is sequential; runs are folded in order
-    over sorted partitions, chunk by chunk, so a long run is streamed
-    rather than held in memory; counts before the run come from a running
-    sum over the per-run sizes.
-    """
-    clicks = (_clicks_with_user(spark, data_dir).where(F.col("ts").isNotNull())
-              .select("click_id", "user_name", "ts"))
-    order = ["ts", "click_id"]
-    bucket = time_bucket("ts")
-    prev = prefix_fold(clicks, ["user_name"], order, bucket,
-                       {"prev_ts": ("max", F.col("ts"))}, inclusive=False)
-    starts = F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > delay_ms),
-                    F.col("ts"))
-    runs = prefix_fold(prev, ["user_name"], order, bucket,
-                       {"session_start_ms": ("max", starts)})
-    runs = runs.select("user_name", "session_start_ms", "ts")
-    local = fold_sorted_groups(runs, ["user_name", "session_start_ms"], ["ts"],
-                               _PeriodicDeadlines(delay_ms), _PV_SCHEMA)
-    # The last deadline of a run covers every row of the run, so the run
-    # sizes come from the walk's own output (no second pass over the rows).
-    sizes = local.groupBy("user_name", "session_start_ms").agg(F.max("local_cnt").alias("n"))
-    before = prefix_fold(sizes, ["user_name"], ["session_start_ms"],
-                         time_bucket("session_start_ms", 3_600_000),
-                         {"before": ("sum", F.col("n"))}, inclusive=False)
-    out = local.join(before.select("user_name", "session_start_ms", "before"),
-                     ["user_name", "session_start_ms"])
-    return out.select("user_name", "deadline", (F.col("before") + F.col("local_cnt")).alias("cnt"))
+    armed the timer; the first click after a report re-arms it."""
+    clicks = _clicks_with_user(spark, data_dir).where("ts is not null").select(F.col("user_name").alias("key"), "ts")
+    return periodic_reports(clicks, delay_ms).select(F.col("key").alias("user_name"), "deadline", "cnt")

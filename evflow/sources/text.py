@@ -33,8 +33,9 @@ def write_text_files(lines: DataFrame, path: str, file_col: str = "file_name",
 
 
 def csv_options(trim: bool = True) -> dict[str, str]:
-    """Options for headerless, unquoted CSV whose fields may carry padding."""
-    return {"header": "false", "ignoreLeadingWhiteSpace": str(trim).lower(),
+    """Options for headerless CSV whose fields may carry padding. Only a line
+    feed ends a line, and a null is written as ``\\N``, apart from an empty text."""
+    return {"header": "false", "lineSep": "\n", "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": str(trim).lower(),
             "ignoreTrailingWhiteSpace": str(trim).lower(), "mode": "FAILFAST",
             "enforceSchema": "true"}
 
@@ -53,7 +54,8 @@ def read_csv_stream(spark: SparkSession, path: str, schema: StructType | str,
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Insert rows into a headerless CSV table folder (values written as
-    they are; empty strings stay distinguishable from nulls)."""
-    (df.write.mode(mode).option("header", "false")
+    they are; empty strings stay distinguishable from nulls). Texts may not
+    contain line feeds."""
+    (df.write.mode(mode).option("header", "false").option("lineSep", "\n").option("nullValue", "\\N").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))

@@ -1,5 +1,6 @@
 """Per-user sequence jobs against SQL window statements or Python models."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -57,6 +58,25 @@ def test_periodic_user_pv_matches_model(spark, request, which):
     assert spark_rows(cr.periodic_user_pv(spark, data_dir)) == periodic_model(rows)
 
 
+def test_timers_of_a_user_who_never_pauses(spark):
+    """One chain over many stretches of time, in more than one task."""
+    from pyspark.sql import functions as F
+    from evflow.operators.periodic import periodic_reports
+    pick, ts, rows = random.Random(3), -50_000, []
+    for _ in range(4000):
+        ts += pick.choice([0, 1, 7, 40, 99, 100, 101])
+        rows.append(("busy", ts))
+    rows += [("calm", t) for t in (5, 5, 105, 106, 5000)]
+    found = periodic_reports(spark.createDataFrame(rows, "key string, ts long"), delay_ms=100, width_ms=1000)
+    assert spark_rows(found) == periodic_model(rows, delay=100)
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge_small, "false")
+    try:
+        assert found.where("key = 'busy'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(merge_small, "true")
+
+
 def test_periodic_example():
     assert periodic_model([("u", 1000), ("u", 5000), ("u", 30000)]) == \
         Counter({("u", 11000, 2): 1, ("u", 40000, 3): 1})

@@ -7,7 +7,7 @@ import pytest
 
 from evflow.plans import feed
 from evflow.sources.tables import SCHEMAS
-from evflow.sources.text import read_csv_table
+from evflow.sources.text import read_csv_table, write_csv_table
 from evflow.streaming.topic import feed_url_view_count_stream
 
 
@@ -27,6 +27,15 @@ def test_damaged_csv_line_fails(spark):
         read_csv_table(spark, folder, "user_name string, n int").collect()
 
 
+def test_csv_table_gives_every_text_back(spark):
+    # Texts made up for this test.
+    rows = [("guest", text) for text in ("", None, "a\rb", "\r", 'say "x"', "c:\\d\\", "\\N?", "a,b", " padded\t", '"')]
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "table")
+    write_csv_table(spark.createDataFrame(rows, feed.USER_URL_SCHEMA), folder)
+    found = read_csv_table(spark, folder, feed.USER_URL_SCHEMA, trim=False)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_feed_stream_equals_batch(spark, small_dir):
     source, out = tempfile.mkdtemp(prefix="run-feed-"), tempfile.mkdtemp(prefix="run-feed-")
     table = spark.read.parquet(os.path.join(small_dir, "click_feed.parquet"))
