@@ -16,7 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evflow.operators.ranking import top_n
@@ -29,7 +29,7 @@ from evflow.streaming.sources import folder_stream
 Step = Callable[[DataFrame, int | None, int | None], tuple[DataFrame, DataFrame]]
 
 
-def first_times(spark: SparkSession, path: str, time_column: str = "ts") -> DataFrame:
+def first_times(spark: SparkSession, path: str, time_column: Column | str = "ts") -> DataFrame:
     """(file_path, first) of every Parquet file with timed rows in a folder."""
     return spark.read.parquet(path).groupBy("_metadata.file_path").agg(F.min(time_column).alias("first")).where("first is not null")
 
@@ -38,9 +38,9 @@ def settle_stream(rows: DataFrame, times: DataFrame, gather: Callable[[DataFrame
                   available_now: bool = False):
     """Start a stream over files whose earliest times are in ``times``.
 
-    ``rows`` has ``_metadata`` columns. ``gather`` reduces a batch to what has to
+    ``rows`` has the column ``file_path``. ``gather`` reduces a batch to what has to
     stay open. ``step`` gets all that is open, the bound before the batch and the
-    bound after it (epoch ms; null before the first batch, and once all files are
+    bound after it (in the unit of ``times``; null before the first batch, and once all files are
     read), and returns the results to write and what stays open.
     """
 
@@ -64,7 +64,7 @@ def settle_stream(rows: DataFrame, times: DataFrame, gather: Callable[[DataFrame
             batch.unpersist()
 
     times.write.mode("ignore").parquet(f"{output}/files")
-    writer = rows.select("*", "_metadata.file_path").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -143,7 +143,7 @@ def run_with_a_stop(start: Callable[[bool], object], batches: int = 1) -> None:
 def _stopped_and_resumed(spark: SparkSession, data_dir: str, name: str, order: str, job: Callable, files: int) -> DataFrame:
     path = arrival_files(spark, data_dir, name, order, files)
     output = scratch_path(spark, f"{name}-settled")
-    rows = folder_stream(spark, path, name, max_files_per_trigger=1)
+    rows = folder_stream(spark, path, name, max_files_per_trigger=1).select("*", "_metadata.file_path")
     times = first_times(spark, path)
     run_with_a_stop(lambda to_the_end: job(rows, times, output, f"{output}-checkpoint", available_now=to_the_end))
     return settled_results(spark, output)

@@ -7,7 +7,7 @@ import pytest
 from evflow.plans.click_windows import SLIDING_TOP_URLS_SQL
 from evflow.plans.patterns import LOGIN_FAIL_TRIPLES_SQL
 from evflow.sources.tables import read_table
-from evflow.streaming import settled
+from evflow.streaming import settled, visits
 from evflow.streaming.sources import folder_stream
 from tests.conftest import assert_same
 
@@ -22,13 +22,14 @@ def test_any_batches_give_the_batch_rows(spark, small_dir, tmp_path, name, job,
     rows = read_table(spark, small_dir, name).selectExpr("*", f"rand({pick.randrange(99)}) as lot")
     for i, (low, high) in enumerate(zip([0, *cuts], [*cuts, 1.01])):
         rows.where(f"lot >= {low} and lot < {high}").drop("lot").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
-    stream = folder_stream(spark, f"{tmp_path}/in", name, max_files_per_trigger=pick.choice([1, 2]))
+    stream = folder_stream(spark, f"{tmp_path}/in", name, max_files_per_trigger=pick.choice([1, 2])).select("*", "_metadata.file_path")
     times = settled.first_times(spark, f"{tmp_path}/in")
     settled.run_with_a_stop(lambda end: job(stream, times, f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=end), batches=2)
     assert_same(settled.settled_results(spark, f"{tmp_path}/out"), sql, small_dir)
 
 
-@pytest.mark.parametrize("job,sql", [(settled.stream_restart_top_urls, SLIDING_TOP_URLS_SQL), (settled.login_fail_stream, LOGIN_FAIL_TRIPLES_SQL)])
+@pytest.mark.parametrize("job,sql", [(settled.stream_restart_top_urls, SLIDING_TOP_URLS_SQL), (settled.login_fail_stream, LOGIN_FAIL_TRIPLES_SQL),
+                                     (visits.user_visit_report, visits.USER_VISIT_REPORT_SQL)])
 def test_registered_streams(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
@@ -38,7 +39,7 @@ def test_windows_are_reported_before_the_end(spark, small_dir, tmp_path):
     rows = read_table(spark, small_dir, "page_clicks").where("ts is not null")
     for day in ("<", ">="):
         rows.where(f"ts {day} 1777939200000").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
-    stream = folder_stream(spark, f"{tmp_path}/in", "page_clicks", max_files_per_trigger=1)
+    stream = folder_stream(spark, f"{tmp_path}/in", "page_clicks", max_files_per_trigger=1).select("*", "_metadata.file_path")
     settled.top_urls_stream(stream, settled.first_times(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
     written = {r.batch for r in spark.read.parquet(f"{tmp_path}/out/results").select("batch").distinct().collect()}
     assert written == {0, 1}
