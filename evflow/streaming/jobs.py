@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evflow.sinks.tables import replace_parts
 from evflow.streaming.aggregates import window_top_n, window_url_counts
 from evflow.streaming.sources import with_event_time
 
@@ -55,6 +56,33 @@ def upsert_counts_to_table(counts: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
+def upsert_parts(changes: DataFrame, key: str, path: str, checkpoint: str, parts: int = 64, available_now: bool = False):
+    """Keep the Parquet table at ``path`` equal to an updating aggregate.
+
+    Each trigger brings only the rows that changed. The table has a folder for
+    each of ``parts`` hash values of ``key``, and only folders with a changed row
+    are written anew. Rows hold full values, so a replayed batch changes nothing.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.withColumn("part", part).persist()
+        try:
+            touched = [r.part for r in batch.select("part").distinct().collect()]
+            if not touched:
+                return
+            batch.limit(0).write.mode("append").partitionBy("part").parquet(path)
+            same_key = lambda old: old[key].eqNullSafe(batch[key]) & (old["part"] == batch["part"])
+            old = spark.read.schema(batch.schema).parquet(path).where(F.col("part").isin(touched))
+            replace_parts(old.join(batch, same_key(old), "left_anti").unionByName(batch), path, "part")
+        finally:
+            batch.unpersist()
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def running_word_count_stream(lines: DataFrame) -> DataFrame:
     """Running count per word over a stream of lines (update mode)."""
     from evflow.functions.strings import split_on_space

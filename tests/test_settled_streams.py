@@ -1,13 +1,17 @@
 """Streams that lose no row: random batches and a stop give the rows of the batch jobs."""
 
+import datetime as dt
+import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from evflow.plans.click_windows import SLIDING_TOP_URLS_SQL
 from evflow.plans.patterns import LOGIN_FAIL_TRIPLES_SQL
 from evflow.sources.tables import read_table
 from evflow.streaming import settled, visits
+from evflow.streaming.jobs import upsert_parts, user_click_count_stream
 from evflow.streaming.sources import folder_stream
 from tests.conftest import assert_same
 
@@ -43,3 +47,39 @@ def test_windows_are_reported_before_the_end(spark, small_dir, tmp_path):
     settled.top_urls_stream(stream, settled.first_times(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
     written = {r.batch for r in spark.read.parquet(f"{tmp_path}/out/results").select("batch").distinct().collect()}
     assert written == {0, 1}
+
+
+def test_a_visit_ends_without_another_click(spark, tmp_path):
+    """Invented clicks: the first user never comes back, but time goes on in the second file."""
+    columns = {"page_clicks": "click_id long, user_name string, url string, ts long, ingest_ts timestamp",
+               "order_events": "event_id long, user_id string, order_id string, event_type string, ts long, ingest_ts timestamp"}
+    at = lambda minute: dt.datetime(2026, 5, 4, 9, minute)
+    rows = {"page_clicks": [[(1, "lia", "/a", 0, at(0)), (2, "lia", "/b", 0, at(2))], [(3, "oto", "/c", 0, at(30))]],
+            "order_events": [[(1, "lia", "o", "create", 0, at(4))], [(2, "lia", "p", "create", 0, at(30))]]}
+    streams, times = [], None
+    for name, files in rows.items():
+        for part in files:
+            spark.createDataFrame(part, columns[name]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        streams.append(folder_stream(spark, f"{tmp_path}/{name}", name, max_files_per_trigger=1).select("*", "_metadata.file_path"))
+        first = settled.first_times(spark, f"{tmp_path}/{name}", F.unix_micros("ingest_ts"))
+        times = first if times is None else times.unionByName(first)
+    visits.visits_stream(*streams, times, f"{tmp_path}/out", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+    found = {r.user_name: (r.batch, r.clicks, r.entry_url, r.exit_url, r.orders) for r in spark.read.parquet(f"{tmp_path}/out/results").collect()}
+    assert found == {"lia": (0, 2, "/a", "/b", 1), "oto": (1, 1, "/c", "/c", 0)}
+
+
+def test_only_changed_parts_are_written(spark, tmp_path):
+    columns = "click_id long, user_name string, url string, ts long, ingest_ts timestamp"
+    os.makedirs(f"{tmp_path}/in")
+    counts = user_click_count_stream(folder_stream(spark, f"{tmp_path}/in", "page_clicks"))
+    run = lambda: upsert_parts(counts, "user_name", f"{tmp_path}/table", f"{tmp_path}/checkpoint", parts=8, available_now=True).awaitTermination()
+    files = lambda: {f for _, _, names in os.walk(f"{tmp_path}/table") for f in names if f.endswith(".parquet")}
+    users = [None, *"abcdefghijkl"]
+    spark.createDataFrame([(i, u, "/x" if i % 2 else None, 0, None) for i, u in enumerate(users)], columns).write.mode("append").parquet(f"{tmp_path}/in")
+    run()
+    before = files()
+    spark.createDataFrame([(99, "a", "/x", 0, None)], columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    run()
+    found = {r.user_name: (r.cnt_url, r.cnt_all) for r in spark.read.parquet(f"{tmp_path}/table").collect()}
+    assert found == {u: (i % 2 + (u == "a"), 1 + (u == "a")) for i, u in enumerate(users)}
+    assert len(before - files()) <= 8 and len(before & files()) >= len(before) // 2
