@@ -59,6 +59,18 @@ def above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return sigmoid(scores[:, None] - thresholds)
 
 
+def equal_error_cut(chances: np.ndarray, good: np.ndarray) -> float:
+    """The probability from which to select, so that as large a share of the good
+    samples is lost as of the others is kept; 0.5 without samples of both."""
+    yes, no = np.sort(chances[good]), np.sort(chances[~good])
+    if not len(yes) or not len(no):
+        return 0.5
+    steps = np.unique(np.append(chances, 1.0))
+    lost, kept = np.searchsorted(yes, steps) / len(yes), 1 - np.searchsorted(no, steps) / len(no)
+    at = int(np.argmax(lost >= kept))
+    return float(steps[max(at - 1, 0)] + steps[at]) / 2
+
+
 def fit(samples: list[tuple[int, np.ndarray, np.ndarray]], passes: int = 12, batch: int = 128,
         rate: float = 0.5, grades: int = GRADES, seed: int = 5) -> dict:
     """Fit weights and thresholds on (grade, buckets, values) rows by AdaGrad.
@@ -97,7 +109,10 @@ def fit(samples: list[tuple[int, np.ndarray, np.ndarray]], passes: int = 12, bat
             step *= rate / np.sqrt(seen_cuts)
             first, gaps = first + step[0], gaps + step[1:]
     cuts = first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
-    return {"weights": weights.astype(np.float32), "thresholds": cuts}
+    scores = np.array([weights[b] @ v for _, b, v in samples])
+    best = np.array([g for g, _, _ in samples], np.int64) == grades - 1
+    cut = equal_error_cut(above(scores, cuts)[:, -1], best) if samples else 0.5
+    return {"weights": weights.astype(np.float32), "thresholds": cuts, "cut": cut}
 
 
 def training_samples(docs: DataFrame, grades: DataFrame, documents: int = 8000) -> list[tuple]:
@@ -121,10 +136,12 @@ def training_samples(docs: DataFrame, grades: DataFrame, documents: int = 8000)
             for g, b, v in zip(rows["grade"].to_pylist(), rows["buckets"].to_pylist(), rows["shares"].to_pylist()) if b]
 
 
-def grade_documents(docs: DataFrame, model: dict, wanted: int = GRADES - 1, chance: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: dict, wanted: int = GRADES - 1, chance: float | None = None) -> DataFrame:
     """doc_id, expected grade, probability of at least the wanted grade, and
-    whether that reaches ``chance``. A text without words has grade 0 and is
+    whether that reaches ``chance``, by default the model's own cut for the best
+    grade (see ``equal_error_cut``). A text without words has grade 0 and is
     not kept."""
+    chance = model["cut"] if chance is None else chance
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def grade(data, offsets):

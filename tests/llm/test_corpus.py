@@ -253,6 +253,14 @@ def test_a_rare_middle_grade_leaves_good_documents(spark):
     assert all(got[3 * i].kept == (grade(i) == 2) for i in range(400, 500) if grade(i) != 1)
 
 
+def test_cut_balances_both_errors():
+    good = np.array([True] * 5 + [False] * 5)
+    assert ordinal_quality.equal_error_cut(np.array([.9, .8, .7, .6, .5, .1, .1, .2, .2, .3]), good) == pytest.approx(.4)
+    cut = ordinal_quality.equal_error_cut(np.array([.9, .8, .7, .6, .3, .1, .1, .2, .2, .5]), good)
+    assert .3 < cut < .5
+    assert ordinal_quality.equal_error_cut(np.array([.9, .8]), np.array([True, True])) == .5
+
+
 def test_grades_of_unseen_texts(spark):
     pick = random.Random(1)
     text = lambda grade: " ".join(pick.choices(["all", "of", "this"], k=30) + [["junk", "rude", "fine"][grade]] * 3)
