@@ -34,7 +34,8 @@ def write_text_files(lines: DataFrame, path: str, file_col: str = "file_name",
 
 def csv_options(trim: bool = True) -> dict[str, str]:
     """Options for headerless CSV whose fields may carry padding. Only a line
-    feed ends a line, and a null is written as ``\\N``, apart from an empty text."""
+    feed ends a line. A null is written as ``\\N`` and an empty text in quotes; an
+    empty field without quotes is read as null."""
     return {"header": "false", "lineSep": "\n", "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": str(trim).lower(),
             "ignoreTrailingWhiteSpace": str(trim).lower(), "mode": "FAILFAST",
             "enforceSchema": "true"}

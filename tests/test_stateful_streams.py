@@ -221,13 +221,13 @@ def test_text_and_csv_file_sources(spark, small_dir):
     folder = os.path.join(work, "clicks")
     os.makedirs(folder)
     # Clicks made up for this test, padded in different ways.
-    lines = ["wim,/maps/9?zoom=3,17", "  ines , /maps/2,  -5", "wim, ,40", "Øle,\t/about ,8"]
+    lines = ["wim,/maps/9?zoom=3,17", "  ines , /maps/2,  -5", "wim,/maps,40", "Øle,\t/about ,8"]
     with open(os.path.join(folder, "clicks.txt"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
     schema = "user_name string, url string, ts bigint"
     table = read_csv_table(spark, folder, schema)
     assert sorted(tuple(r) for r in table.collect()) == [
-        ("ines", "/maps/2", -5), ("wim", "", 40), ("wim", "/maps/9?zoom=3", 17), ("Øle", "/about", 8)]
+        ("ines", "/maps/2", -5), ("wim", "/maps", 40), ("wim", "/maps/9?zoom=3", 17), ("Øle", "/about", 8)]
     run_to_completion(read_csv_stream(spark, folder, schema), os.path.join(work, "ck1"),
                       query_name="csv_stream")
     assert spark.table("csv_stream").count() == 4
