@@ -100,7 +100,7 @@ def union_click_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.unionByName(raw)
 
 
-_PARSE_SQL = """
+PARSE_SQL = """
 WITH s AS (SELECT *, string_split(value, ',') AS p FROM click_feed),
 t AS (SELECT *, regexp_replace(p[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS f1,
              regexp_replace(p[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS f2,
@@ -111,16 +111,16 @@ v AS (SELECT *, coalesce(value IS NOT NULL AND value != '' AND len(p) = 3
                          AND try_cast(f3 AS BIGINT) IS NOT NULL, false) AS ok FROM t)
 """
 
-PARSE_CLICK_LINES_SQL = _PARSE_SQL + """
+PARSE_CLICK_LINES_SQL = PARSE_SQL + """
 SELECT feed_id, ok, CASE WHEN ok THEN f1 END AS user_name, CASE WHEN ok THEN f2 END AS url,
        CASE WHEN ok THEN CAST(f3 AS BIGINT) END AS ts FROM v
 """
 
-CSV_TABLE_SCAN_SQL = _PARSE_SQL + """
+CSV_TABLE_SCAN_SQL = PARSE_SQL + """
 SELECT f1 AS user_name, f2 AS url, CAST(f3 AS BIGINT) AS ts FROM v WHERE ok
 """
 
-CLICK_CSV_TABLE_ETL_SQL = _PARSE_SQL + """
+CLICK_CSV_TABLE_ETL_SQL = PARSE_SQL + """
 SELECT f1 AS user_name, f2 AS url FROM v WHERE ok AND f1 = 'guest'
 """
 
@@ -128,7 +128,7 @@ TOPIC_SOURCE_SQL = """
 SELECT DISTINCT kafka_partition, kafka_offset, value FROM click_feed
 """
 
-FEED_URL_VIEW_COUNT_SQL = _PARSE_SQL + """,
+FEED_URL_VIEW_COUNT_SQL = PARSE_SQL + """,
 d AS (SELECT DISTINCT kafka_partition, kafka_offset, f2 AS url, CAST(f3 AS BIGINT) AS ts
       FROM v WHERE ok)
 SELECT url, epoch_ms(ts - (((ts % 10000) + 10000) % 10000)) AS window_start,
@@ -136,7 +136,7 @@ SELECT url, epoch_ms(ts - (((ts % 10000) + 10000) % 10000)) AS window_start,
 FROM d GROUP BY url, ts - (((ts % 10000) + 10000) % 10000)
 """
 
-UNION_CLICK_STREAMS_SQL = _PARSE_SQL + """
+UNION_CLICK_STREAMS_SQL = PARSE_SQL + """
 SELECT user_name, url, ts, 'page_clicks' AS origin FROM page_clicks
 UNION ALL SELECT f1, f2, CAST(f3 AS BIGINT), 'click_feed' FROM v WHERE ok
 """

@@ -26,7 +26,8 @@ from evflow.session import scratch_path
 from evflow.sources.tables import read_table, table_path
 from evflow.streaming.sources import folder_stream
 
-Step = Callable[[DataFrame, int | None, int | None], tuple[DataFrame, DataFrame]]
+Results = DataFrame | dict[str, DataFrame]
+Step = Callable[[DataFrame, int | None, int | None], tuple[Results, DataFrame]]
 
 
 def first_times(spark: SparkSession, path: str, time_column: Column | str = "ts") -> DataFrame:
@@ -41,7 +42,8 @@ def settle_stream(rows: DataFrame, times: DataFrame, gather: Callable[[DataFrame
     ``rows`` has the column ``file_path``. ``gather`` reduces a batch to what has to
     stay open. ``step`` gets all that is open, the bound before the batch and the
     bound after it (in the unit of ``times``; null before the first batch, and once all files are
-    read), and returns the results to write and what stays open.
+    read), and returns the results to write and what stays open. Several kinds of
+    results are given by name.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +59,8 @@ def settle_stream(rows: DataFrame, times: DataFrame, gather: Callable[[DataFrame
                 still_open = still_open.unionByName(spark.read.schema(still_open.schema).parquet(part("open", batch_id - 1)))
                 before = spark.read.schema("bound long").parquet(part("bound", batch_id - 1)).first()[0]
             results, still_open = step(still_open, before, bound)
-            results.write.mode("overwrite").parquet(part("results"))
+            for name, found in (results if isinstance(results, dict) else {"results": results}).items():
+                found.write.mode("overwrite").parquet(part(name))
             still_open.write.mode("overwrite").parquet(part("open"))
             spark.range(1).select(F.lit(bound).cast("long").alias("bound")).write.mode("overwrite").parquet(part("bound"))
         finally:
@@ -68,8 +71,8 @@ def settle_stream(rows: DataFrame, times: DataFrame, gather: Callable[[DataFrame
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def settled_results(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/results").drop("batch")
+def settled_results(spark: SparkSession, output: str, name: str = "results") -> DataFrame:
+    return spark.read.parquet(f"{output}/{name}").drop("batch")
 
 
 def top_urls_stream(clicks: DataFrame, times: DataFrame, output: str, checkpoint: str, size_ms: int = 10_000, slide_ms: int = 5_000, n: int = 2,
