@@ -18,7 +18,10 @@ from evflow.functions.strings import (char_length, format_event, java_string_has
 from evflow.functions.time import floor_to, truncate_to_second
 from evflow.operators.rows import (TaskLifecycle, flat_map_values, map_with_lifecycle,
                                    place_by_id, replicate, route, spread_evenly)
+from evflow.session import scratch_path
 from evflow.sources.tables import click_feed, page_clicks
+from evflow.streaming.aggregates import run_to_completion
+from evflow.streaming.sources import table_stream
 
 USER_A = "guest"
 USER_B = "lumvo0"
@@ -236,32 +239,45 @@ def udtf_split(spark: SparkSession, data_dir: str) -> DataFrame:
                          char_length("word").alias("length"))
 
 
-def event_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_second(clicks: DataFrame) -> DataFrame:
     """Clicks with the event-time attribute ``et`` (ts truncated to seconds)
     and a watermark one second behind it; rows without a time are left out.
     """
-    clicks = page_clicks(spark, data_dir).where(F.col("ts").isNotNull())
-    table = clicks.select("user_name", "url", "ts", truncate_to_second("ts").alias("et"))
+    table = clicks.where(F.col("ts").isNotNull()).select("user_name", "url", "ts", truncate_to_second("ts").alias("et"))
     return table.withWatermark("et", "1 second")
 
 
+def event_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clicks as a table with an event-time attribute, see ``with_second``."""
+    return with_second(page_clicks(spark, data_dir))
+
+
 EVENT_TIME_TABLE_SQL = """
 SELECT user_name, url, ts, epoch_ms(ts - (((ts % 1000) + 1000) % 1000)) AS et
 FROM page_clicks WHERE ts IS NOT NULL
 """
 
 
-def stream_table_view(spark: SparkSession, data_dir: str, user: str = USER_A) -> DataFrame:
-    """Expose clicks as a SQL view with a time attribute, filter through a
-    first query registered as a second view, and select from that view."""
-    suffix = uuid.uuid4().hex[:8]
+def user_clicks_view(clicks: DataFrame, user: str = USER_A) -> DataFrame:
+    """Expose clicks as a SQL view, filter them in a query registered as a second
+    view, and select from that. A stream of clicks gives a stream."""
+    spark, suffix = clicks.sparkSession, uuid.uuid4().hex[:8]
     clicks_view, user_view = f"clicks_{suffix}", f"user_clicks_{suffix}"
-    event_time_table(spark, data_dir).createOrReplaceTempView(clicks_view)
-    spark.sql(f"SELECT user_name, url FROM {clicks_view} WHERE user_name = :u",
-              args={"u": user}).createOrReplaceTempView(user_view)
+    clicks.createOrReplaceTempView(clicks_view)
+    spark.sql(f"SELECT user_name, url FROM {clicks_view} WHERE user_name = :u", args={"u": user}).createOrReplaceTempView(user_view)
     return spark.sql(f"SELECT url, user_name FROM {user_view}")
 
 
+def stream_table_view(spark: SparkSession, data_dir: str, user: str = USER_A) -> DataFrame:
+    """One user's clicks through chained SQL views over the stream of clicks,
+    appended to a table as they come. Returns the table after all that is there."""
+    clicks = with_second(table_stream(spark, data_dir, "page_clicks"))
+    output = scratch_path(spark, "user-clicks")
+    view = user_clicks_view(clicks, user)
+    run_to_completion(view, f"{output}-checkpoint", "parquet", path=output)
+    return spark.read.schema(view.schema).parquet(output)
+
+
 STREAM_TABLE_VIEW_SQL = """
 SELECT url, user_name FROM page_clicks WHERE user_name = 'guest' AND ts IS NOT NULL
 """

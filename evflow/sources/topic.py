@@ -15,10 +15,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
+def topic_columns(messages: DataFrame) -> DataFrame:
+    """Topic messages in the columns of this library: where a record stands in the
+    topic, when it arrived, and its value as text."""
+    return messages.select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+                           F.col("timestamp").alias("ingest_ts"), F.col("value").cast("string").alias("value"))
+
+
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       group_id: str | None = None, starting_offsets: str = "latest",
                       extra: dict[str, str] | None = None) -> DataFrame:
-    """Subscribe to a topic as a stream of string values.
+    """Subscribe to a topic as a stream of string values with their arrival times,
+    as ``topic_etl_stream`` takes it.
 
     ``starting_offsets`` is ``latest`` (only records written after the
     query starts) or ``earliest``; consumed offsets are recorded in the
@@ -31,9 +39,7 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option("kafka.group.id", group_id)
     for key, value in (extra or {}).items():
         reader = reader.option(key, value)
-    return reader.load().select(
-        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.col("value").cast("string").alias("value"))
+    return topic_columns(reader.load())
 
 
 def write_topic_stream(df: DataFrame, bootstrap_servers: str, topic: str,

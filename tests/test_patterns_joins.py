@@ -99,3 +99,12 @@ def test_reconciliation_fixture():
     assert list(walk_run([(0, 0, 1), (1000, 1, 11), (3000, 0, 2), (6000, 1, 12)], 5000)) == \
         [("matched", 1, 11, 0, 1000), ("missing_gateway", 2, None, 3000, None),
          ("missing_app", None, 12, None, 6000)]
+
+
+def test_only_small_sides_are_broadcast(spark):
+    """Two rows are few, but not small if one of them is long."""
+    from evflow.operators.broadcast import broadcast_if_small
+    side = spark.createDataFrame([(1, "x" * 5000), (2, None)], "id long, text string")
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(broadcast_if_small(side, 6000)) and not hinted(broadcast_if_small(side, 4000))
+    assert hinted(broadcast_if_small(side.limit(0), 10))

@@ -201,6 +201,24 @@ def test_topic_etl_stream_equals_batch(spark, small_dir):
         spark_rows(feed.topic_quarantine(spark, small_dir))
 
 
+def test_topic_messages_through_the_etl_after_a_stop(spark, small_dir, tmp_path):
+    """Files in the shape of topic messages, read as the topic reader would."""
+    from evflow.plans import feed
+    from evflow.sources.tables import click_feed
+    from evflow.sources.topic import topic_columns
+    from evflow.streaming.settled import run_with_a_stop
+    from evflow.streaming.topic import topic_etl_stream
+    messages = click_feed(spark, small_dir).select("feed_id", F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"),
+                                                   F.col("ingest_ts").alias("timestamp"), F.col("value").cast("binary").alias("value"))
+    _, src = _arrival_files(spark, messages, "feed_id")
+    stream = topic_columns(spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(src))
+    out, quarantine = f"{tmp_path}/events", f"{tmp_path}/quarantine"
+    run_with_a_stop(lambda end: topic_etl_stream(stream, out, quarantine, f"{tmp_path}/checkpoint", available_now=end))
+    columns = ["kafka_partition", "kafka_offset", "value"]
+    assert spark_rows(spark.read.parquet(out).select(columns)) == spark_rows(feed.topic_click_etl(spark, small_dir))
+    assert spark_rows(spark.read.parquet(quarantine).select(columns)) == spark_rows(feed.topic_quarantine(spark, small_dir))
+
+
 def test_changelog_and_sliding_count_streams_equal_batch(spark, small_dir):
     from evflow.plans import click_running
     from evflow.streaming.stateful import click_changelog_stream, sliding_count_window_stream
