@@ -61,9 +61,9 @@ def feed_counts(spark: SparkSession, output: str) -> DataFrame:
 def late_feed_url_count(spark: SparkSession, data_dir: str, files: int = 3) -> DataFrame:
     """Views per URL and 10-second window from raw topic lines, with how many came
     late and how many too late to count, from a stream that is stopped and resumed."""
-    path = arrival_files(spark, data_dir, "click_feed", "feed_id", files)
+    path, at_once = arrival_files(spark, data_dir, "click_feed", "feed_id", files)
     output = scratch_path(spark, "feed-counts")
-    lines = folder_stream(spark, path, "click_feed", max_files_per_trigger=1).select("*", "_metadata.file_path")
+    lines = folder_stream(spark, path, "click_feed", max_files_per_trigger=at_once).select("*", "_metadata.file_path")
     first_ids = first_times(spark, path, "feed_id")
     run_with_a_stop(lambda to_the_end: feed_counts_stream(lines, first_ids, output, f"{output}-checkpoint", available_now=to_the_end))
     return feed_counts(spark, output)

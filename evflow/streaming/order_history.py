@@ -64,9 +64,9 @@ def statuses_at(history: DataFrame, at: Column) -> DataFrame:
 def order_status_history(spark: SparkSession, data_dir: str, files: int = 3, parts: int = 8) -> DataFrame:
     """Every period in which an order had one status, from a stream of order events
     that is stopped and resumed; late events correct what was written before."""
-    path = arrival_files(spark, data_dir, "order_events", "event_id", files)
+    path, at_once = arrival_files(spark, data_dir, "order_events", "event_id", files)
     output = scratch_path(spark, "order-history")
-    events = folder_stream(spark, path, "order_events", max_files_per_trigger=1)
+    events = folder_stream(spark, path, "order_events", max_files_per_trigger=at_once)
     run_with_a_stop(lambda to_the_end: order_history_stream(events, f"{output}/table", f"{output}/checkpoint", parts, to_the_end))
     quarantine_stream(events, f"{output}/quarantine", f"{output}/quarantine-checkpoint", available_now=True).awaitTermination()
     return order_history(spark, f"{output}/table")

@@ -119,15 +119,17 @@ def login_fails_stream(attempts: DataFrame, times: DataFrame, output: str, check
     return settle_stream(attempts, times, gather, step, output, checkpoint, available_now)
 
 
-def arrival_files(spark: SparkSession, data_dir: str, name: str, order: str, files: int) -> str:
-    """Path of a table's files. A table in fewer than ``files`` files is copied
-    into so many first, each with a range of the arrival id ``order``."""
-    table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) >= files:
-        return table_path(data_dir, name)
-    path = scratch_path(spark, f"{name}-files")
-    table.repartitionByRange(files, order).write.parquet(path)
-    return path
+def arrival_files(spark: SparkSession, data_dir: str, name: str, order: str, batches: int) -> tuple[str, int]:
+    """Path of a table's files, and how many to read at once for about ``batches``
+    batches. A table in fewer files is copied into so many first, each with a
+    range of the arrival id ``order``."""
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    files = len(table.inputFiles())
+    if files < batches:
+        path = scratch_path(spark, f"{name}-files")
+        table.repartitionByRange(batches, order).write.parquet(path)
+        files = len(spark.read.parquet(path).inputFiles())
+    return path, -(-files // batches)
 
 
 def run_with_a_stop(start: Callable[[bool], object], batches: int = 1) -> None:
@@ -144,9 +146,9 @@ def run_with_a_stop(start: Callable[[bool], object], batches: int = 1) -> None:
 
 
 def _stopped_and_resumed(spark: SparkSession, data_dir: str, name: str, order: str, job: Callable, files: int) -> DataFrame:
-    path = arrival_files(spark, data_dir, name, order, files)
+    path, at_once = arrival_files(spark, data_dir, name, order, files)
     output = scratch_path(spark, f"{name}-settled")
-    rows = folder_stream(spark, path, name, max_files_per_trigger=1).select("*", "_metadata.file_path")
+    rows = folder_stream(spark, path, name, max_files_per_trigger=at_once).select("*", "_metadata.file_path")
     times = first_times(spark, path)
     run_with_a_stop(lambda to_the_end: job(rows, times, output, f"{output}-checkpoint", available_now=to_the_end))
     return settled_results(spark, output)

@@ -70,8 +70,8 @@ def user_visit_report(spark: SparkSession, data_dir: str, files: int = 3) -> Dat
     after two idle minutes, from two streams that are stopped and resumed."""
     output, streams, times = scratch_path(spark, "visits"), [], []
     for name, record in (("page_clicks", "click_id"), ("order_events", "event_id")):
-        path = arrival_files(spark, data_dir, name, record, files)
-        streams.append(folder_stream(spark, path, name, max_files_per_trigger=1).select("*", "_metadata.file_path"))
+        path, at_once = arrival_files(spark, data_dir, name, record, files)
+        streams.append(folder_stream(spark, path, name, max_files_per_trigger=at_once).select("*", "_metadata.file_path"))
         times.append(first_times(spark, path, F.unix_micros(F.col("ingest_ts").cast("timestamp"))))
     run_with_a_stop(lambda to_the_end: visits_stream(*streams, times[0].unionByName(times[1]), output, f"{output}-checkpoint", available_now=to_the_end))
     return settled_results(spark, output)
