@@ -27,7 +27,7 @@ from evflow.sources.tables import read_table, table_path
 from evflow.streaming.sources import folder_stream
 
 Results = DataFrame | dict[str, DataFrame]
-Step = Callable[[DataFrame, int | None, int | None], tuple[Results, DataFrame]]
+Step = Callable[[DataFrame, int | None, int | None], tuple[Results, DataFrame] | tuple[Results, DataFrame, DataFrame]]
 
 
 def first_times(spark: SparkSession, path: str, time_column: Column | str = "ts") -> DataFrame:
@@ -43,13 +43,14 @@ def settle_stream(rows: DataFrame, times: DataFrame, gather: Callable[[DataFrame
     stay open. ``step`` gets all that is open, the bound before the batch and the
     bound after it (in the unit of ``times``; null before the first batch, and once all files are
     read), and returns the results to write and what stays open. Several kinds of
-    results are given by name.
+    results are given by name. A third table that both come from, and that the
+    step has persisted, is released after they are written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = lambda name, n=batch_id: f"{output}/{name}/batch={n}"
-        batch = batch.persist()
+        batch, shared = batch.persist(), []
         try:
             batch.select("file_path").distinct().write.mode("overwrite").parquet(part("read"))
             read = spark.read.parquet(f"{output}/read").where(F.col("batch") <= batch_id)
@@ -58,13 +59,14 @@ def settle_stream(rows: DataFrame, times: DataFrame, gather: Callable[[DataFrame
             if batch_id:
                 still_open = still_open.unionByName(spark.read.schema(still_open.schema).parquet(part("open", batch_id - 1)))
                 before = spark.read.schema("bound long").parquet(part("bound", batch_id - 1)).first()[0]
-            results, still_open = step(still_open, before, bound)
+            results, still_open, *shared = step(still_open, before, bound)
             for name, found in (results if isinstance(results, dict) else {"results": results}).items():
                 found.write.mode("overwrite").parquet(part(name))
             still_open.write.mode("overwrite").parquet(part("open"))
             spark.range(1).select(F.lit(bound).cast("long").alias("bound")).write.mode("overwrite").parquet(part("bound"))
         finally:
-            batch.unpersist()
+            for table in [batch, *shared]:
+                table.unpersist()
 
     times.write.mode("ignore").parquet(f"{output}/files")
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -85,6 +85,10 @@ def spark_rows(df) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.select(cols).collect())
 
 
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], Counter]:
     import duckdb
     con = duckdb.connect()

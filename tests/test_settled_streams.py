@@ -13,7 +13,7 @@ from evflow.sources.tables import read_table
 from evflow.streaming import settled, visits
 from evflow.streaming.jobs import upsert_parts, user_click_count_stream
 from evflow.streaming.sources import folder_stream
-from tests.conftest import assert_same
+from tests.conftest import assert_same, plan_text, spark_rows
 
 JOBS = [("page_clicks", settled.top_urls_stream, SLIDING_TOP_URLS_SQL), ("login_attempts", settled.login_fails_stream, LOGIN_FAIL_TRIPLES_SQL)]
 
@@ -68,6 +68,21 @@ def test_a_visit_ends_without_another_click(spark, tmp_path):
     assert found == {"lia": (0, 2, "/a", "/b", 1), "oto": (1, 1, "/c", "/c", 0)}
 
 
+def test_visits_are_joined_across_stretches_of_time(spark):
+    """Invented records, in minutes. The first visit goes on from one stretch to the
+    next and takes an order there; a copied click counts once; an order too late goes."""
+    minute, stretch = 60_000_000, visits.STRETCH_US
+    click = lambda i, at, url: (visits.VISIT, "lia", i, at, at, 1, 0, url, None)
+    order = lambda i, at: (visits.ORDER, "lia", i, at, at, 0, 1, None, None)
+    rows = [click(1, stretch - 3 * minute, None), click(2, stretch - minute, "/b"), click(2, stretch - minute, "/b"), order(1, stretch + minute // 2),
+            click(3, stretch + minute, "/c"), order(2, stretch + 3 * minute), order(3, stretch + 3 * minute + 1), click(4, 2 * stretch, "/d"), order(4, 3 * stretch)]
+    columns = "kind int, user_name string, id long, start long, end long, clicks long, orders long, entry_url string, exit_url string"
+    merged = visits.merge_visits(spark.createDataFrame(rows, columns))
+    found = spark_rows(merged.select("start", "end", "clicks", "orders", "entry_url", "exit_url"))
+    assert found == {(stretch - 3 * minute, stretch + minute, 3, 2, None, "/c"): 1, (2 * stretch, 2 * stretch, 1, 0, "/d", "/d"): 1}
+    assert plan_text(merged).count("Exchange hashpartitioning") == 2, "records are moved once, and the visits once more"
+
+
 def test_only_changed_parts_are_written(spark, tmp_path):
     columns = "click_id long, user_name string, url string, ts long, ingest_ts timestamp"
     os.makedirs(f"{tmp_path}/in")
