@@ -10,11 +10,11 @@ range so that a hot user is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evflow.functions.time import floor_avg
-from evflow.operators.ordered import (drop_frame_columns,
+from evflow.operators.ordered import (BUCKET, drop_frame_columns,
                                       framed_rows, id_bucket, prefix_fold,
                                       previous_row, row_number_by_key, time_bucket)
 from evflow.operators.periodic import periodic_reports
@@ -119,14 +119,17 @@ def most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The leader after a row is the maximum of ``(count, arrival)`` over all
     rows so far, a global prefix maximum computed per id bucket with a
-    carry from the (small) table of bucket maxima.
+    carry from the (small) table of bucket maxima. These come from each user's
+    count at the end of a bucket, so the clicks are numbered only once.
     """
     clicks = _clicks_with_user(spark, data_dir).select("click_id", "user_name")
-    counted = row_number_by_key(clicks, ["user_name"], ["click_id"],
-                                id_bucket("click_id"), "c")
+    bucket = id_bucket("click_id")
+    counted = row_number_by_key(clicks, ["user_name"], ["click_id"], bucket, "c")
     leader = F.struct(F.col("c"), F.col("click_id"), F.col("user_name"))
-    out = prefix_fold(counted, [], ["click_id", "c"], id_bucket("click_id"),
-                      {"leader": ("max", leader)})
+    so_far = Window.partitionBy("user_name").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, 0)
+    ends = clicks.groupBy("user_name", bucket.alias(BUCKET)).agg(F.count(F.lit(1)).alias("n"), F.max("click_id").alias("click_id"))
+    best = ends.withColumn("c", F.sum("n").over(so_far)).groupBy(BUCKET).agg(F.max(leader).alias("leader"))
+    out = prefix_fold(counted, [], ["click_id", "c"], bucket, {"leader": ("max", leader)}, totals=best)
     return out.select("click_id", F.col("leader.user_name").alias("user_name"),
                       F.col("leader.c").alias("cnt"))
 

@@ -1,13 +1,14 @@
 """Per-user sequence jobs against SQL window statements or Python models."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from evflow.plans import click_running as cr
 from evflow.sources.tables import page_clicks
-from tests.conftest import assert_same, spark_rows
+from tests.conftest import assert_same, plan_text, spark_rows
 
 CASES = [
     (cr.running_click_count, cr.RUNNING_CLICK_COUNT_SQL),
@@ -114,3 +115,9 @@ def test_bucket_width_from_session(spark, small_dir):
     finally:
         spark.conf.unset(ID_SHIFT_CONF)
         spark.conf.unset(TIME_WIDTH_CONF)
+
+
+def test_leader_numbers_the_clicks_once(spark, small_dir):
+    plan = plan_text(cr.most_active_user(spark, small_dir))
+    per_click = re.findall(r"Window \[sum\(1\) windowspecdefinition\(_ord_key#\d+, _ord_bucket", plan)
+    assert len(per_click) == 1
