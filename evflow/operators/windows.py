@@ -8,6 +8,8 @@ timestamps only for output, so grouping happens on longs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,3 +91,34 @@ def window_counts(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
     w = assign_sliding(df, ts_ms, size_ms, slide_ms)
     agg = F.count(F.lit(1)) if count_col is None else F.count(count_col)
     return w.groupBy(*keys, START).agg(agg.alias(name))
+
+
+def window_distinct(df: DataFrame, key: str, ts_ms: str, size_ms: int, slide_ms: int,
+                    name: str = "uv") -> DataFrame:
+    """Exact number of distinct values of ``key`` in each sliding window.
+
+    Time is cut into steps that no window bound divides. A key's steps within a
+    stretch of time are the bits of one number, so a task holds one row per key
+    and stretch, not one per key and window. Windows of more than 32 steps are
+    counted from rows per key and window.
+    """
+    step = gcd(size_ms, slide_ms)
+    steps = size_ms // step
+    if steps > 32:
+        per_key = window_counts(df, [key], ts_ms, size_ms, slide_ms)
+        return per_key.groupBy(START).agg(F.count(F.lit(1)).alias(name))
+    # The windows that start in a stretch reach ``steps - 1`` steps into the next one.
+    starts = 65 - steps
+    stretch = floor_to(F.col(ts_ms), starts * step)
+    bit = ((F.col(ts_ms) - stretch) / step).cast("int")
+    seen = F.array(F.struct(stretch.alias("at"), bit.alias("bit")),
+                   F.when(bit < steps - 1, F.struct((stretch - starts * step).alias("at"),
+                                                    (bit + starts).alias("bit"))))
+    seen = df.select(key, F.explode(seen).alias("seen")).where("seen is not null").select(key, "seen.*")
+    bits = seen.groupBy(key, "at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    windows = reduce(Column.bitwiseOR, [F.shiftrightunsigned("bits", i) for i in range(steps)])
+    alike = bits.groupBy("at", windows.alias("windows")).agg(F.count(F.lit(1)).alias("keys"))
+    each = alike.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(starts - 1)))) \
+        .where("shiftrightunsigned(windows, i) & 1 = 1")
+    return each.withColumn(START, F.col("at") + F.col("i") * step).where(F.pmod(START, F.lit(slide_ms)) == 0) \
+        .groupBy(START).agg(F.sum("keys").alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from evflow.functions.time import DAY_MS, HOUR_MS, floor_avg
 from evflow.operators.ranking import global_top_n, top_n
 from evflow.operators.windows import (START, assign_cumulating, assign_sliding,
-                                      bounds, window_counts)
+                                      bounds, window_counts, window_distinct)
 from evflow.sources.tables import page_clicks
 
 # ---------------------------------------------------------------- top-N
@@ -214,9 +214,8 @@ def pv_per_uv(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
     clicks = (page_clicks(spark, data_dir)
               .where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
               .select("user_name", "ts"))
-    per_user = window_counts(clicks, ["user_name"], "ts", size_ms, slide_ms)
-    agg = per_user.groupBy(START).agg(F.sum("cnt").alias("pv"),
-                                      F.count(F.lit(1)).alias("uv"))
+    views = window_counts(clicks, [], "ts", size_ms, slide_ms, name="pv")
+    agg = views.join(window_distinct(clicks, "user_name", "ts", size_ms, slide_ms), START)
     return agg.select(*bounds(START, size_ms), "pv", "uv",
                       (F.col("pv") / F.col("uv")).cast("double").alias("pv_per_uv"))
 

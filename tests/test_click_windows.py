@@ -1,9 +1,12 @@
 """Window counts and rankings against their SQL statements."""
 
+import re
+
 import pytest
 
+from evflow.operators.windows import START, window_distinct
 from evflow.plans import click_windows as cw
-from tests.conftest import assert_same
+from tests.conftest import assert_same, plan_text
 
 CASES = [
     (cw.sliding_top_urls, cw.SLIDING_TOP_URLS_SQL),
@@ -56,3 +59,21 @@ def test_approx_top_urls_daily_exact_counts(spark, small_dir):
     FROM k WHERE rk <= 10
     """
     assert_same(cw.approx_top_urls_daily(spark, small_dir), sql, small_dir)
+
+
+@pytest.mark.parametrize("size,slide", [(10, 2), (10, 4), (7, 7), (5, 8), (32, 1), (33, 1), (64, 32)])
+def test_distinct_users_of_any_window(spark, size, slide):
+    """Invented times around the epoch, with users seen again within and beyond a window."""
+    rows = spark.range(600).selectExpr("concat('u', id % 23) as user", "id * id % 397 - 150 as ts")
+    expected = {}
+    for r in rows.collect():
+        for start in range((r.ts // slide) * slide, r.ts - size, -slide):
+            expected.setdefault(start, set()).add(r.user)
+    found = {r[START]: r.uv for r in window_distinct(rows, "user", "ts", size, slide).collect()}
+    assert found == {start: len(users) for start, users in expected.items()}
+
+
+def test_users_are_not_copied_into_every_window(spark, small_dir):
+    """Grouped by user are stretches of two minutes, not the five windows of each click."""
+    plan = plan_text(cw.pv_per_uv(spark, small_dir))
+    assert "user_name" in plan and not re.search(r"HashAggregate\(keys=\[user_name#\d+, window_start_ms", plan)
