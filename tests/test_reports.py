@@ -91,4 +91,6 @@ def test_a_rerun_replaces_its_days_only(spark, small_dir, tmp_path):
     new = reports.user_daily_activity(spark, small_dir).where(monday).limit(1)
     reports.replace_parts(new.withColumn("of_day", F.date_format("day", "yyyy-MM-dd")), table, "of_day")
     left = spark.read.schema(first.schema).parquet(table)
+    assert left.where("not of_day <=> to_date(day)").isEmpty()
+    left = left.select(first.columns)
     assert left.where(monday).count() == 1 and spark_rows(left.where(f"not {monday}")) == others
