@@ -6,10 +6,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+PACK_BYTES = 8 << 20  # Arrow bytes of the rows that are dealt out together
+
 
 def flat_map_values(df: DataFrame, keep: Sequence[str], values: Column,
                     pos: str = "pos", value: str = "value") -> DataFrame:
@@ -41,15 +46,69 @@ def split_routes(routed: DataFrame, labels: Sequence[str], name: str = "route",
     return {label: routed.where(F.col(name) == label) for label in labels}
 
 
-def spread_evenly(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
+def spread_evenly(df: DataFrame, n: int, seed: int | None = None, packed: bool = False) -> DataFrame:
     """Round-robin (or, with a seed, random) redistribution into ``n``
     partitions; rows are unchanged and partitions end up near equal whatever
-    the key skew."""
+    the key skew.
+
+    Few partitions of a large table read a lot each. ``packed`` deals the rows
+    out in compressed chunks, which take about a quarter of the bytes for
+    clicks. It takes no seed, and is for rows that come in the same order when
+    a task runs again, such as those of a stored table.
+    """
+    if packed:
+        if seed is not None:
+            raise ValueError("packed rows are dealt out in turn, not at random")
+        return _unpack_rows(place_by_id(_pack_rows(df, n), n, F.col("place")), df.schema)
     if seed is None:
         return df.repartition(n)
     return df.repartition(n, F.rand(seed))
 
 
+def _pack_rows(df: DataFrame, n: int) -> DataFrame:
+    """Chunks of rows as Parquet bytes in ``rows``, each for the partition ``place``."""
+
+    def deal(held: list[pa.RecordBatch], turn: int) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        deltas = {f.name: "DELTA_BINARY_PACKED" for f in table.schema
+                  if pa.types.is_int64(f.type) or pa.types.is_timestamp(f.type)}
+        others = [name for name in table.column_names if name not in deltas]
+        cuts = [table.num_rows * k // n for k in range(n + 1)]
+        places, chunks = [], []
+        for k, (first, last) in enumerate(zip(cuts, cuts[1:])):
+            if first < last:
+                sink = pa.BufferOutputStream()
+                pq.write_table(table.slice(first, last - first), sink, compression="zstd",
+                               use_dictionary=others, column_encoding=deltas)
+                places.append((k + turn) % n)
+                chunks.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(chunks, pa.binary())],
+                                          names=["place", "rows"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, turn = [], TaskContext.get().partitionId()
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= PACK_BYTES:
+                yield deal(held, turn)
+                held, turn = [], turn + 1
+        if held:
+            yield deal(held, turn)
+
+    return df.mapInArrow(run, "place int, rows binary")
+
+
+def _unpack_rows(packed: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of ``_pack_rows``, in the partition where their chunk is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in batch.column("rows"):
+                yield from pq.ParquetFile(pa.BufferReader(chunk.as_buffer())).iter_batches()
+
+    return packed.mapInArrow(run, schema)
+
+
 def place_by_id(df: DataFrame, n: int, partition_id: Column) -> DataFrame:
     """Put each row into the partition given by the integer ``partition_id``
     (a custom partitioner): ids outside ``[0, n)`` are rejected by Spark."""

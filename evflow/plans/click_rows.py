@@ -128,7 +128,7 @@ FROM page_clicks
 
 def repartition_even(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """All clicks, unchanged, spread round-robin over ``n`` partitions."""
-    return spread_evenly(page_clicks(spark, data_dir), n)
+    return spread_evenly(page_clicks(spark, data_dir), n, packed=True)
 
 
 REPARTITION_EVEN_SQL = "SELECT click_id, user_name, url, ts, ingest_ts FROM page_clicks"

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from evflow.operators.rows import _pack_rows, spread_evenly
 from evflow.plans import click_rows as cr
 from evflow.sources.tables import page_clicks
 from tests.conftest import assert_same, spark_rows
@@ -174,6 +175,27 @@ def test_partition_placement(spark, small_dir):
     assert len(sizes) == 4 and all(abs(r[1] - total / 4) <= total * 0.05 for r in sizes)
 
 
+def test_packed_rows_are_small_even_and_unchanged(spark):
+    """Chunks hold every kind of value as it was, and take a small part of a click's bytes."""
+    rows = spark.range(0, 40_000, numPartitions=3).selectExpr(
+        "id * 4096 + 838927947204132864 as click_id",
+        "if(id % 7 = 0, null, concat('user', id % 50)) as user_name", "concat('/p/', id % 900) as url",
+        "if(id % 11 = 0, null, id * 997 - 5000000) as ts", "timestamp_millis(id * 997 - 5000000) as ingest_ts")
+    sent = _pack_rows(rows, 4).selectExpr("sum(length(rows))").first()[0]
+    assert sent < 16 * 40_000
+    nested = rows.limit(500).selectExpr(
+        "*", "array(named_struct('a', ts, 'b', url)) as parts", "map(url, ts) as times",
+        "if(ts % 2 = 0, double('nan'), ts / 3) as share", "cast(ts as decimal(30, 3)) as exact")
+    for df in (rows, rows.union(rows), rows.repartition(12).limit(0), nested.coalesce(1)):
+        spread = spread_evenly(df, 4, packed=True)
+        assert spread.schema == df.schema and spread.rdd.getNumPartitions() == 4
+        assert Counter(map(str, spread.collect())) == Counter(map(str, df.collect()))
+    for count, tasks in ((40_000, 3), (12, 12), (2, 1)):
+        spread = spread_evenly(spark.range(0, count, numPartitions=tasks), 4, packed=True)
+        sizes = [r[1] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == count and max(sizes) - count / 4 <= 2
+
+
 def test_format_event_ignores_session_time_zone(spark):
     from evflow.functions.strings import format_event
     df = spark.createDataFrame([("u", "/x", 1777852800617), ("v", "/y", -1777854160700)],
